@@ -3,8 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A variance this small relative to the sum of squares is cancellation noise, not spread.
-_VARIANCE_NOISE = 1e-12
+# A difference this small, relative to what it was taken from, is float error.
+_NOISE = 1e-12
+
+
+def clean_difference(value: str, minus: str) -> str:
+    """SQL for a difference that is exactly 0 where its terms cancel out.
+
+    Three ratings of 0.1 do not average to 0.1 in floats, and a cosine would blow the residue up
+    into a score of ±1.
+    """
+    difference = f"({value}) - ({minus})"
+    return f"if(abs({difference}) <= {_NOISE} * abs({value}), 0, {difference})"
 
 
 def nine_decimals(value: Column) -> Column:
@@ -28,7 +38,7 @@ def pearson(
 
     def spread(total: Column, squares: Column) -> Column:
         value = n * squares - total * total
-        return F.when(value > n * squares * _VARIANCE_NOISE, value)
+        return F.when(value > n * squares * _NOISE, value)
 
     return cosine(n * sum_ab - sum_a * sum_b, spread(sum_a, sum_aa), spread(sum_b, sum_bb))
 

@@ -1,13 +1,16 @@
-"""Sets of movies that many users like together."""
+"""Sets of movies that many users like together, by pattern growth over shuffled tables.
 
+Spark's own ``FPGrowth`` keeps a recursive tree per task, which overflows the stack on one user who
+likes a few thousand movies.
+"""
+
+from functools import reduce
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.tiles import partitions_for
-from reelkin.storage.folders import materialize, materialize_measured
+from reelkin.storage.folders import discard, materialize, materialize_measured
 
 
 def frequent_sets(likes: DataFrame, users_gt: int, one_user_in: int) -> DataFrame:
@@ -16,19 +19,41 @@ def frequent_sets(likes: DataFrame, users_gt: int, one_user_in: int) -> DataFram
     A set is frequent if more than ``users_gt`` users like all of it, and at least one user in
     ``one_user_in``. Rare movies are removed first, so a basket never holds more than
     ``one_user_in`` times the mean number of likes per user.
+
+    Sets grow by one movie per pass. A *branch* is a frequent set, the higher movies that might
+    extend it (``rest``), and the number of users who have just that left in their baskets.
     """
     likes = materialize(likes)
     min_users = max(users_gt + 1, ceil(likes.select("user_id").distinct().count() / one_user_in))
     frequent = likes.groupBy("movie_id").count().where(F.col("count") >= min_users)
     baskets = likes.join(frequent, "movie_id", "semi").groupBy("user_id")
-    baskets = baskets.agg(F.collect_list("movie_id").alias("items")).where("size(items) > 1")
-    baskets, n_baskets = materialize_measured(baskets.select("items"))
-    if n_baskets < min_users:
-        return baskets.selectExpr("items AS movie_ids", "0L AS n_users").limit(0)
-    miner = FPGrowth(
-        # The miner takes the ceiling of this share times the number of baskets.
-        minSupport=(min_users - 0.5) / n_baskets,
-        numPartitions=partitions_for(likes.sparkSession, 10 * n_baskets),
+    baskets = baskets.agg(F.expr("sort_array(collect_list(movie_id)) AS rest"))
+    roots = baskets.selectExpr("CAST(array() AS array<bigint>) AS movie_ids", "rest", "1L AS n_users")
+
+    found = []
+    branches, n_branches = materialize_measured(_grow(roots))
+    while n_branches or not found:
+        extended = branches.selectExpr("movie_ids", "explode(rest) AS next_id", "n_users")
+        counts = extended.groupBy("movie_ids", "next_id").agg(F.sum("n_users").alias("n_users"))
+        sets = materialize(counts.where(F.col("n_users") >= min_users))
+        found.append(sets.selectExpr("array_append(movie_ids, next_id) AS movie_ids", "n_users"))
+
+        viable = sets.groupBy("movie_ids").agg(F.collect_list("next_id").alias("viable"))
+        pruned = branches.join(viable, "movie_ids").withColumn(
+            "rest", F.sort_array(F.array_intersect("rest", "viable"))
+        )
+        spent = branches
+        branches, n_branches = materialize_measured(_grow(pruned))
+        discard(spent)
+    return reduce(DataFrame.union, found)
+
+
+def _grow(branches: DataFrame) -> DataFrame:
+    """Extend each branch by each movie of its rest in turn, and merge the equal ones."""
+    children = branches.selectExpr("*", "posexplode(rest) AS (place, next_id)").selectExpr(
+        "array_append(movie_ids, next_id) AS movie_ids",
+        "slice(rest, place + 2, size(rest)) AS rest",
+        "n_users",
     )
-    sets = miner.fit(baskets).freqItemsets.where("size(items) > 1")
-    return sets.selectExpr("sort_array(items) AS movie_ids", "freq AS n_users")
+    growing = children.where("size(rest) > 0").groupBy("movie_ids", "rest")
+    return growing.agg(F.sum("n_users").alias("n_users"))

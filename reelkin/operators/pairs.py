@@ -14,7 +14,7 @@ ways, none of which changes the result:
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,11 +36,13 @@ class PairSums:
 
     ``cell`` aggregates the rows of one user and movie, and includes ``n``, the number of rows
     that the cell stands for. ``terms`` says what a user adds to a pair, from the cells ``a`` (the
-    lower movie id) and ``b``, and includes ``strength``.
+    lower movie id) and ``b``, and includes ``strength``. ``relative`` adds columns to a cell that
+    depend on ``mean_rating``, the mean of all its user's rows; it needs the cell's rating ``total``.
     """
 
     cell: Mapping[str, str]
     terms: Mapping[str, str]
+    relative: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -70,20 +72,17 @@ def pair_sums(
 
     The ratings are read more than once, first to size the join.
     """
-    if strength_gt >= _PRUNE_FROM:
-        ratings = ratings.join(supported_movies(ratings, strength_gt), "movie_id", "semi")
-    light, heavy = _split_by_activity(ratings, pairing)
-    terms = _terms(_pair_in_place(collapse(light, sums)), sums.terms)
+    light, heavy = _light_and_heavy_cells(ratings, sums, (), strength_gt, pairing)
+    terms = _terms(_pair_in_place(light), sums.terms)
     strong = F.col("strength") > strength_gt
     if heavy is None:
         return _totals(terms).where(strong)
 
-    cells = materialize(collapse(heavy, sums))
-    deferred = _deferrable_cells(cells, int(strength_gt * pairing.deferred_share))
-    paired = cells if deferred is None else cells.join(deferred, RATING_KEY, "anti")
+    deferred = _deferrable_cells(heavy, int(strength_gt * pairing.deferred_share))
+    paired = heavy if deferred is None else heavy.join(deferred, RATING_KEY, "anti")
     totals = _totals(terms.union(_terms(_pair_in_tiles(paired, ["movie_id"], pairing), sums.terms)))
     if deferred is not None:
-        totals = _add_deferred(totals, deferred, cells, sums, strength_gt)
+        totals = _add_deferred(totals, deferred, heavy, sums, strength_gt)
     return totals.where(strong)
 
 
@@ -94,12 +93,11 @@ def co_rated_cells(
 
     Rows that differ in one of the columns ``apart`` stay in separate cells.
     """
-    light, heavy = _split_by_activity(ratings, pairing)
-    joined = _pair_in_place(collapse(light, sums, apart))
+    light, heavy = _light_and_heavy_cells(ratings, sums, apart, 0, pairing)
+    joined = _pair_in_place(light)
     if heavy is None:
         return joined
-    cells = materialize(collapse(heavy, sums, apart))
-    return joined.union(_pair_in_tiles(cells, ["movie_id", *apart], pairing))
+    return joined.union(_pair_in_tiles(heavy, ["movie_id", *apart], pairing))
 
 
 def co_raters_of(pairs: DataFrame, cells: DataFrame) -> DataFrame:
@@ -160,18 +158,48 @@ def in_id_order(rows: DataFrame, one: str, other: str) -> DataFrame:
     )
 
 
-def _split_by_activity(ratings: DataFrame, pairing: Pairing) -> tuple[DataFrame, DataFrame | None]:
-    """The light users' rows, partitioned by user, and the heavy users' rows if there are any."""
+def _light_and_heavy_cells(
+    ratings: DataFrame, sums: PairSums, apart: Sequence[str], strength_gt: int, pairing: Pairing
+) -> tuple[DataFrame, DataFrame | None]:
+    """The light users' cells, partitioned by user, and the heavy users' if there are any."""
     activity = ratings.groupBy("user_id").agg(F.count("*").alias("n_rows"))
     light_work, most_rows = activity.selectExpr(
         f"sum(n_rows / 2 * n_rows) FILTER (WHERE n_rows <= {pairing.heavy_rows})", "max(n_rows)"
     ).first()
+    if strength_gt >= _PRUNE_FROM:
+        ratings = _without_weak_movies(ratings, strength_gt, keep_for_means=bool(sums.relative))
+
+    heavy = None
+    if (most_rows or 0) > pairing.heavy_rows:
+        heavy_users = materialize(activity.where(F.col("n_rows") > pairing.heavy_rows))
+        heavy = collapse(ratings.join(heavy_users, "user_id", "semi"), sums, apart)
+        if sums.relative:
+            means = heavy.groupBy("user_id").agg(F.expr("sum(total) / sum(n) AS mean_rating"))
+            heavy = _with_relative(heavy.join(means, "user_id"), sums)
+        heavy = materialize(heavy.where("movie_id IS NOT NULL"))
+        ratings = ratings.join(heavy_users, "user_id", "anti")
+
     partitions = pairing.partitions or partitions_for(ratings.sparkSession, light_work or 0)
-    if (most_rows or 0) <= pairing.heavy_rows:
-        return ratings.repartition(partitions, "user_id"), None
-    heavy_users = materialize(activity.where(F.col("n_rows") > pairing.heavy_rows))
-    light = ratings.join(heavy_users, "user_id", "anti").repartition(partitions, "user_id")
-    return light, ratings.join(heavy_users, "user_id", "semi")
+    light = collapse(ratings.repartition(partitions, "user_id"), sums, apart)
+    if sums.relative:
+        mean = F.expr("sum(total) OVER (PARTITION BY user_id) / sum(n) OVER (PARTITION BY user_id)")
+        light = _with_relative(light.withColumn("mean_rating", mean), sums)
+    return light, heavy
+
+
+def _with_relative(cells: DataFrame, sums: PairSums) -> DataFrame:
+    """Trade the ``mean_rating`` of cells for the columns that depend on it."""
+    relative = {name: F.expr(sql) for name, sql in sums.relative.items()}
+    return cells.withColumns(relative).drop("mean_rating")
+
+
+def _without_weak_movies(ratings: DataFrame, strength_gt: int, keep_for_means: bool) -> DataFrame:
+    """Rows kept for their user's mean get a null ``movie_id``, which pairs with nothing."""
+    supported = supported_movies(ratings, strength_gt)
+    if not keep_for_means:
+        return ratings.join(supported, "movie_id", "semi")
+    marked = ratings.join(supported, "movie_id", "left")
+    return marked.withColumn("movie_id", F.expr("if(reach IS NULL, NULL, movie_id)")).drop("reach")
 
 
 def _pair_in_place(cells: DataFrame) -> DataFrame:

@@ -19,21 +19,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.scores import cosine, pearson
-from reelkin.operators.pairs import (
-    PAIR_KEY,
-    Pairing,
-    PairSums,
-    collapse,
-    in_id_order,
-    pair_sums,
-    sum_by_pair,
-)
-from reelkin.operators.ratings import center_ratings
+from reelkin.functions.scores import clean_difference, cosine, pearson
+from reelkin.operators.pairs import PAIR_KEY, Pairing, PairSums, in_id_order, pair_sums, sum_by_pair
+from reelkin.operators.ratings import RATING_KEY
 
 # What one row adds to its cell.
-_RAW_MOMENTS = {"n": "1L", "total": "rating", "squares": "rating * rating"}
-_CENTERED_MOMENTS = {"dev": "centered", "dev_squares": "centered * centered"}
+_MOMENTS = {"n": "1L", "total": "rating", "squares": "rating * rating"}
+
+# A cell's sum of deviations from the user's mean, and of their squares.
+_DEVIATION = clean_difference("total", "n * mean_rating")
+_DEVIATIONS = {
+    "dev": _DEVIATION,
+    "dev_squares": f"{clean_difference('squares', 'total * total / n')} + pow({_DEVIATION}, 2) / n",
+}
 
 _TERMS = {
     "strength": "a.n * b.n",
@@ -69,8 +67,9 @@ def sums_for(metrics: Sequence[str]) -> PairSums:
     """The additive sums from which these metrics follow."""
     needed = {"strength"}.union(*(_metric(name).sums for name in metrics))
     return PairSums(
-        cell={name: f"sum({sql})" for name, sql in _moments(metrics).items()},
+        cell={name: f"sum({sql})" for name, sql in _MOMENTS.items()},
         terms={name: sql for name, sql in _TERMS.items() if name in needed},
+        relative=_DEVIATIONS if any(_metric(name).needs_user_means for name in metrics) else {},
     )
 
 
@@ -87,8 +86,7 @@ def pair_scores(
     pairing: Pairing = Pairing(),
 ) -> DataFrame:
     """Every pair stronger than ``strength_gt``: its ``strength`` and a column per metric."""
-    totals = pair_sums(_prepared(ratings, metrics), sums_for(metrics), strength_gt, pairing)
-    return _scored(totals, metrics)
+    return _scored(pair_sums(ratings, sums_for(metrics), strength_gt, pairing), metrics)
 
 
 def similarities(
@@ -108,14 +106,21 @@ def target_sums(ratings: DataFrame, target: int, metrics: Sequence[str]) -> Data
 
     Each user has one cell for the target, so joining it to their other rows multiplies nothing.
     """
-    sums, moments = sums_for(metrics), _moments(metrics)
-    rows = _prepared(ratings, metrics)
-    own = collapse(rows.where(F.col("movie_id") == target), sums)
-    own = own.select("user_id", F.struct("movie_id", *moments).alias("own"))
-    single_row = [F.expr(f"{sql} AS {name}") for name, sql in moments.items()]
-    others = rows.where(F.col("movie_id") != target)
-    others = others.select("user_id", F.struct("movie_id", *single_row).alias("other"))
-    return sum_by_pair(in_id_order(others.join(own, "user_id"), "own", "other"), sums.terms)
+    sums = sums_for(metrics)
+    is_target = f"movie_id = {target:d}"
+    # One aggregation gives both a user's cell for the target and, where needed, their mean.
+    raters = (ratings if sums.relative else ratings.where(is_target)).groupBy("user_id")
+    raters = raters.agg(
+        F.expr(f"{target:d}L AS movie_id"),
+        *(F.expr(f"{sql} FILTER (WHERE {is_target}) AS {name}") for name, sql in sums.cell.items()),
+        F.avg("rating").alias("mean_rating"),
+    ).where("n > 0")
+    fields = ", ".join([*sums.cell, *(f"{sql} AS {name}" for name, sql in sums.relative.items())])
+    own = raters.selectExpr("user_id", "mean_rating", f"struct(movie_id, {fields}) AS own")
+    single_rows = [f"{sql} AS {name}" for name, sql in _MOMENTS.items()]
+    others = ratings.where(f"NOT {is_target}").selectExpr(*RATING_KEY, *single_rows)
+    met = others.join(own, "user_id").withColumn("other", F.expr(f"struct(movie_id, {fields})"))
+    return sum_by_pair(in_id_order(met, "own", "other"), sums.terms)
 
 
 def under_metric(scores: DataFrame, metric: str) -> DataFrame:
@@ -136,17 +141,5 @@ def _metric(name: str) -> _Metric:
     return _METRICS[name]
 
 
-def _needs_user_means(metrics: Sequence[str]) -> bool:
-    return any(_metric(name).needs_user_means for name in metrics)
-
-
-def _moments(metrics: Sequence[str]) -> dict[str, str]:
-    return _RAW_MOMENTS | _CENTERED_MOMENTS if _needs_user_means(metrics) else _RAW_MOMENTS
-
-
-def _prepared(ratings: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    return center_ratings(ratings) if _needs_user_means(metrics) else ratings
-
-
 def _scored(totals: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return totals.select(*PAIR_KEY, "strength", *(score(name).alias(name) for name in metrics))

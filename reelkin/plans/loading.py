@@ -135,7 +135,9 @@ def validate_inputs(
     counts = checked.groupBy("source").agg(
         F.expr("count_if(fault IS NULL) AS n_good"), F.count("fault").alias("n_bad")
     )
-    store(counts, f"{output_dir}/line_counts")
+    names = F.explode(F.lit([line_format.table for line_format in paths]))
+    sources = spark.range(1).select(names.alias("source"))
+    store(sources.join(counts, "source", "left").fillna(0), f"{output_dir}/line_counts")
     if strict:
         require_well_formed(malformed)
     return malformed

@@ -29,9 +29,12 @@ def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[
 
     Unlike ``repartition``, this leaves adaptive execution free to split a skewed partition.
     """
+    if partitions is None:
+        yield
+        return
     setting = "spark.sql.shuffle.partitions"
     before = spark.conf.get(setting)
-    spark.conf.set(setting, partitions or before)
+    spark.conf.set(setting, partitions)
     try:
         yield
     finally:

@@ -37,10 +37,14 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir.rstrip("/") if output_dir else new_folder(spark, job)
 
 
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would take brackets or stars in it as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def finished_subfolders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` into which a Spark write has completed, sorted."""
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", parent)
-    file_system, pattern = _resolve(spark, f"{literal}/*/_SUCCESS")
+    file_system, pattern = _resolve(spark, f"{literal_path(parent)}/*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkin.storage.folders import finished_subfolders
+from reelkin.storage.folders import finished_subfolders, literal_path
 
 DELETED = "deleted"
 
@@ -123,6 +123,8 @@ class StoredTable:
         ]
         if not upserts:
             return base
+        if not self.keys:
+            raise ValueError(f"{self.path} holds upserts, so reading it needs its keys")
         changes = narrowed(reduce(DataFrame.unionByName, upserts))
         age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("commit_no")))
         newest = _without_deleted(changes.withColumn("age", age).where("age = 1"))
@@ -159,9 +161,9 @@ class StoredTable:
             if commits[0].kind == _UPSERT:
                 schema.add(DELETED, "boolean")
             reader = reader.schema(schema)
-        if self._partition_by:
-            reader = reader.option("ignoreInvalidPartitionPaths", "true")
-        return reader.load([commit.path for commit in commits])
+        # Each write is a root of its own, so partition folders are not all under one parent.
+        reader = reader.option("ignoreInvalidPartitionPaths", "true")
+        return reader.load([literal_path(commit.path) for commit in commits])
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
