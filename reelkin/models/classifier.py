@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import dot
+from reelkin.operators.frames import literal_rows
 from reelkin.storage.folders import materialize
 
 
@@ -30,7 +31,8 @@ def fit_classifier(
         intercepts, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
         classes = list(zip(labels, intercepts.tolist(), weights.tolist()))
     schema = "label int, intercept double, weights array<double>"
-    return examples.sparkSession.createDataFrame(classes, schema).coalesce(1)
+    rows = [dict(zip(("label", "intercept", "weights"), values)) for values in classes]
+    return literal_rows(examples.sparkSession, schema, rows).coalesce(1)
 
 
 def with_class_scores(rows: DataFrame, model: DataFrame) -> DataFrame:

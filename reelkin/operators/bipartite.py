@@ -18,7 +18,7 @@ def restarting_walk(links: DataFrame, origin: int, iterations: int, damping: flo
     for kind in ("movie", "user"):
         degrees = _degrees(links, kind).withColumnRenamed("degree", f"{kind}_degree")
         links = links.join(degrees, f"{kind}_id")
-    links = materialize(links)
+    links = materialize(_by_user(links))
     to_user = F.expr("sum(probability / movie_degree) AS probability")
     to_movie = F.expr(
         f"{damping}D * sum(probability / user_degree) "
@@ -40,7 +40,7 @@ def fit_biases(ratings: DataFrame, iterations: int, shrinkage: float) -> tuple[D
     ``shrinkage`` is added to each count, which pulls thinly rated ones towards 0.
     """
     cells = ratings.groupBy(RATING_KEY).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    cells, mean = materialize_measured(cells, "coalesce(sum(total) / sum(n), 0D)")
+    cells, mean = materialize_measured(_by_user(cells), "coalesce(sum(total) / sum(n), 0D)")
     left_over = F.col("total") - F.col("n") * (F.col("bias") + mean)
     fitted = (
         F.sum("n").alias("n_ratings"),
@@ -67,7 +67,7 @@ def dense_core(links: DataFrame, min_degree: int) -> DataFrame:
             links = links.join(dense, f"{kind}_id", "semi")
         return links.select(RATING_KEY)
 
-    links, n_links = materialize_measured(links)
+    links, n_links = materialize_measured(_by_user(links))
     while True:
         peeled, n_left = materialize_measured(peel(links))
         discard(links)
@@ -82,6 +82,14 @@ def node_degrees(links: DataFrame) -> DataFrame:
     return ends.groupBy("kind", "id").agg(F.count("*").alias("degree"))
 
 
+def _by_user(links: DataFrame) -> DataFrame:
+    """Put each user's links side by side, so that every later sum by user shrinks before its shuffle.
+
+    Unlike ``repartition``, the hint lets Spark split the partition of a very active user.
+    """
+    return links.hint("rebalance", "user_id").sortWithinPartitions("user_id")
+
+
 def _degrees(links: DataFrame, kind: str) -> DataFrame:
     return links.groupBy(f"{kind}_id").agg(F.count("*").alias("degree"))
 

@@ -4,12 +4,12 @@ Spark's own ``FPGrowth`` keeps a recursive tree per task, which overflows the st
 likes a few thousand movies.
 """
 
-from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.frames import union_all
 from reelkin.storage.folders import discard, materialize, materialize_measured
 
 
@@ -45,7 +45,7 @@ def frequent_sets(likes: DataFrame, users_gt: int, one_user_in: int) -> DataFram
         spent = branches
         branches, n_branches = materialize_measured(_grow(pruned))
         discard(spent)
-    return reduce(DataFrame.union, found)
+    return union_all(found)
 
 
 def _grow(branches: DataFrame) -> DataFrame:

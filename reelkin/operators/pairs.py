@@ -73,14 +73,14 @@ def pair_sums(
     The ratings are read more than once, first to size the join.
     """
     light, heavy = _light_and_heavy_cells(ratings, sums, (), strength_gt, pairing)
-    terms = _terms(_pair_in_place(light), sums.terms)
+    terms = pair_terms(_pair_in_place(light), sums.terms)
     strong = F.col("strength") > strength_gt
     if heavy is None:
-        return _totals(terms).where(strong)
+        return pair_totals(terms).where(strong)
 
     deferred = _deferrable_cells(heavy, int(strength_gt * pairing.deferred_share))
     paired = heavy if deferred is None else heavy.join(deferred, RATING_KEY, "anti")
-    totals = _totals(terms.union(_terms(_pair_in_tiles(paired, ["movie_id"], pairing), sums.terms)))
+    totals = pair_totals(terms.union(pair_terms(_pair_in_tiles(paired, ["movie_id"], pairing), sums.terms)))
     if deferred is not None:
         totals = _add_deferred(totals, deferred, heavy, sums, strength_gt)
     return totals.where(strong)
@@ -126,7 +126,19 @@ def collapse(ratings: DataFrame, sums: PairSums, apart: Sequence[str] = ()) -> D
 
 def sum_by_pair(co_rated: DataFrame, terms: Mapping[str, str]) -> DataFrame:
     """Add up SQL terms over rows of cells ``a`` and ``b``, per movie pair."""
-    return _totals(_terms(co_rated, terms))
+    return pair_totals(pair_terms(co_rated, terms))
+
+
+def pair_terms(co_rated: DataFrame, terms: Mapping[str, str]) -> DataFrame:
+    """The movie pair and the value of each SQL term, for each row of cells ``a`` and ``b``."""
+    named = [f"{sql} AS {name}" for name, sql in terms.items()]
+    return co_rated.selectExpr("a.movie_id AS movie_a", "b.movie_id AS movie_b", *named)
+
+
+def pair_totals(terms: DataFrame) -> DataFrame:
+    """Add up every other column per movie pair."""
+    totals = [F.expr(f"sum({name}) AS {name}") for name in terms.columns if name not in PAIR_KEY]
+    return terms.groupBy(PAIR_KEY).agg(*totals)
 
 
 def supported_movies(ratings: DataFrame, strength_gt: int) -> DataFrame:
@@ -251,7 +263,7 @@ def _add_deferred(
     one_side = ends.join(_as_struct(cells.join(deferred, RATING_KEY, "semi")), "movie_id")
     # A user who is deferred for both movies is found from both ends.
     missed = _with_other_cell(one_side, cells).distinct()
-    return _totals(candidates.union(_terms(missed, sums.terms)))
+    return pair_totals(candidates.union(pair_terms(missed, sums.terms)))
 
 
 def _as_struct(cells: DataFrame, name: str = "cell") -> DataFrame:
@@ -263,13 +275,3 @@ def _with_other_cell(one_side: DataFrame, cells: DataFrame) -> DataFrame:
     """From rows of a pair and a user's ``cell`` for one of its movies, find that for the other."""
     wanted = one_side.withColumn("movie_id", F.expr("if(movie_id = movie_a, movie_b, movie_a)"))
     return in_id_order(wanted.join(_as_struct(cells, "other"), RATING_KEY), "cell", "other")
-
-
-def _terms(co_rated: DataFrame, terms: Mapping[str, str]) -> DataFrame:
-    named = [f"{sql} AS {name}" for name, sql in terms.items()]
-    return co_rated.selectExpr("a.movie_id AS movie_a", "b.movie_id AS movie_b", *named)
-
-
-def _totals(terms: DataFrame) -> DataFrame:
-    totals = [F.expr(f"sum({name}) AS {name}") for name in terms.columns if name not in PAIR_KEY]
-    return terms.groupBy(PAIR_KEY).agg(*totals)

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 TILE_SIDE = 1024
 
-_MOST_ROWS_PER_TASK = 4_000_000
+_MOST_ROWS_PER_TASK = 2_000_000
 _FEWEST_ROWS_PER_TASK = 100_000
 
 
 def partitions_for(spark: SparkSession, output_rows: float) -> int:
     """How many tasks should share a join that makes this many rows."""
     cores = spark.sparkContext.defaultParallelism
-    worth_starting = min(cores, ceil(output_rows / _FEWEST_ROWS_PER_TASK))
-    return max(1, worth_starting, ceil(output_rows / _MOST_ROWS_PER_TASK))
+    whole_waves = cores * ceil(output_rows / _MOST_ROWS_PER_TASK / cores)
+    return max(1, min(whole_waves, ceil(output_rows / _FEWEST_ROWS_PER_TASK)))
 
 
 def tiled_join(

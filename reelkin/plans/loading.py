@@ -1,11 +1,10 @@
 """Jobs that turn text exports into typed tables, check them and link them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.catalog import collapse_catalog, match_by_title
+from reelkin.operators.frames import union_all
 from reelkin.sources.formats import (
     COLON_RATINGS,
     FLAG_CATALOG,
@@ -129,7 +128,7 @@ def validate_inputs(
         place = "if(reason IS NULL, NULL, struct(file_name, line_no, line, reason)) AS fault"
         return parsed.selectExpr(f"'{line_format.table}' AS source", place)
 
-    checked = materialize(reduce(DataFrame.union, map(verdicts, paths)))
+    checked = materialize(union_all(map(verdicts, paths)))
     faults = checked.where("fault IS NOT NULL").select("source", "fault.*")
     malformed = store(faults, f"{output_dir}/malformed")
     counts = checked.groupBy("source").agg(

@@ -1,5 +1,7 @@
 """Jobs that go from raw text to the movies most like one movie, or like each movie."""
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from reelkin.plans.loading import ingest
 from reelkin.plans.presets import Preset
 from reelkin.session import concurrently, shuffle_partitions
 from reelkin.sources.formats import as_catalog_entries
-from reelkin.sources.tables import table_path
+from reelkin.sources.tables import read_ratings, read_table, table_path
 from reelkin.storage.folders import output_folder
 from reelkin.storage.table import StoredTable, for_lookups, label_of, store
 
@@ -129,6 +131,15 @@ def similar_movies_cosine_tags(
     return _on_tables(report_similar_movies, spark, data_dir, output_dir, presets.COSINE_TAGS)
 
 
+def similar_movies_from_tables(
+    spark: SparkSession, data_dir: str, *, target: int = presets.DEFAULT_TARGET
+) -> DataFrame:
+    """The cosine top ten of one movie, re-ranked by genre flags, straight from the typed tables."""
+    preset = replace(presets.COSINE_FLAGS, target=target)
+    entries = read_table(spark, data_dir, "movies")
+    return similar_movies(read_ratings(spark, data_dir), entries, preset)
+
+
 def publish_flag_reranked_neighbors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -144,7 +155,11 @@ def publish_tag_reranked_neighbors(
 
 
 def _on_tables(
-    job, spark: SparkSession, data_dir: str, output_dir: str | None, preset: Preset
+    job: Callable[..., DataFrame],
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    preset: Preset,
 ) -> DataFrame:
     ratings_path = table_path(data_dir, preset.rating_format.table)
     catalog_path = table_path(data_dir, preset.catalog_format.table)

@@ -1,6 +1,6 @@
 """What the text-to-neighbours jobs return, in DuckDB SQL."""
 
-from reelkin.plans.common_sql import flag_product, tag_matches, top_ten
+from reelkin.plans.common_sql import CATALOG, USABLE, flag_product, tag_matches, top_ten
 from reelkin.plans.loading_sql import COLON, FLAG_MOVIES, SPACED, TAG_MOVIES
 
 _FOR_TARGET = "n.neighbor_id AS movie_id, theirs.title, own.title AS target_title"
@@ -46,6 +46,13 @@ WITH {COLON}, {TAG_MOVIES}, {top_ten("colon", "cosine", 0.96, 1000, target=260)}
 {_listed(_FOR_TARGET, "tag_movies", _SHARED_TAGS)}
 """
 
+TYPED_COSINE_FLAGS_SQL = f"""
+WITH {USABLE}, {CATALOG}, {top_ten("usable", "cosine", 0.97, 50, target=50)}
+SELECT * EXCLUDE (title, neighbor_title), title, neighbor_title FROM (
+  {_listed(f"{_FOR_ALL}, own.title, theirs.title AS neighbor_title", "catalog", _shared_flags(0, 17))}
+)
+"""
+
 FLAG_RERANKED_NEIGHBORS_SQL = f"""
 WITH {SPACED}, {FLAG_MOVIES}, {top_ten("spaced", "cosine", 0.97, 50)}
 {_listed(_FOR_ALL, "flag_movies", _shared_flags(0, 17))}

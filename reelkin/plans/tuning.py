@@ -15,8 +15,8 @@ from reelkin.operators.evaluation import (
     ranking_quality,
     recommend_from_lists,
     rolling_periods,
-    union_all,
 )
+from reelkin.operators.frames import literal_rows, union_all
 from reelkin.operators.neighbors import best_first, both_directions
 from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import links
@@ -51,7 +51,7 @@ LIST_GRID = (
     ListSettings("centered", 0.5, 10),
     ListSettings("half_centered", 0.0, 50),
 )
-FACTOR_GRID = (FactorSettings(rank=8, confidence=3.0), FactorSettings(rank=16, confidence=10.0))
+FACTOR_GRID = (FactorSettings(rank=4, confidence=20.0), FactorSettings(rank=10, confidence=40.0))
 
 _TRIAL_SCHEMA = (
     "trial int, family string, metric string, score_gt double, strength_gt int, list_length int, "
@@ -101,7 +101,7 @@ def tune_recommender(
         }
         for trial, (settings, result) in enumerate(results.items(), start=1)
     ]
-    return store(spark.createDataFrame(trials, _TRIAL_SCHEMA).coalesce(1), f"{folder}/trials")
+    return store(literal_rows(spark, _TRIAL_SCHEMA, trials).coalesce(1), f"{folder}/trials")
 
 
 def _search_lists(

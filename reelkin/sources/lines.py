@@ -7,6 +7,7 @@ A path that ends in ``.parquet`` is such a table, with ``line_no``, ``line`` and
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelkin.operators.frames import literal_rows
 from reelkin.storage.folders import literal_path, materialize
 from reelkin.storage.table import label_of
 
@@ -23,7 +24,7 @@ def read_lines(spark: SparkSession, path: str, skip_files: DataFrame | None = No
     # Skipped files are never opened. The names are a part of the listing that Spark holds anyway.
     unread = _list_files(spark, path).join(skip_files, "file_name", "anti").select("file_name")
     paths = [literal_path(row.file_name) for row in unread.collect()]
-    return _number_lines(spark, paths) if paths else spark.createDataFrame([], LINES_SCHEMA)
+    return _number_lines(spark, paths) if paths else literal_rows(spark, LINES_SCHEMA)
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:

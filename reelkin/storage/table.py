@@ -8,13 +8,14 @@ half-way leaves the earlier contents readable. A table has one writer at a time.
 import hashlib
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelkin.operators.frames import literal_rows, union_all
+from reelkin.operators.ranking import top_k
 from reelkin.storage.folders import finished_subfolders, literal_path
 
 DELETED = "deleted"
@@ -108,7 +109,7 @@ class StoredTable:
         if not commits:
             if self._schema is None:
                 raise FileNotFoundError(f"no finished table in {self.path}")
-            return self.spark.createDataFrame([], self._schema).limit(0)
+            return literal_rows(self.spark, self._schema)
 
         def narrowed(rows: DataFrame) -> DataFrame:
             if matching is None:
@@ -125,11 +126,11 @@ class StoredTable:
             return base
         if not self.keys:
             raise ValueError(f"{self.path} holds upserts, so reading it needs its keys")
-        changes = narrowed(reduce(DataFrame.unionByName, upserts))
-        age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("commit_no")))
-        newest = _without_deleted(changes.withColumn("age", age).where("age = 1"))
+        changes = narrowed(union_all(upserts))
         untouched = base.join(changes, self.keys, "anti")
-        return untouched.select(base.columns).union(newest.select(base.columns))
+        if len(upserts) > 1:
+            changes = top_k(changes, self.keys, [F.desc("commit_no")], 1, "age")
+        return untouched.select(base.columns).union(_without_deleted(changes).select(base.columns))
 
     def written(self, label: str) -> DataFrame:
         """The rows that were written under ``label``, deletions included."""
