@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import jaccard, nine_decimals
+from reelkin.operators.frames import lookup
 from reelkin.operators.pairs import (
     CO_RATINGS,
     PAIR_KEY,
@@ -40,7 +41,7 @@ def audience_estimates(ratings: DataFrame, precision: int = 12) -> DataFrame:
     """
     cells = materialize(collapse(ratings, CO_RATINGS))
     histories = cells.groupBy("user_id").agg(F.hll_sketch_agg("movie_id", precision).alias("seen"))
-    by_movie = cells.join(histories, "user_id").groupBy("movie_id")
+    by_movie = lookup(cells, histories, "user_id").groupBy("movie_id")
     return by_movie.agg(
         F.sum("n").alias("n_ratings"),
         F.count("*").alias("n_raters"),
@@ -59,7 +60,8 @@ def sampled_similarities(
     """
     sums = sums_for([metric])
     chance = F.expr(f"least({raters_per_movie} / reach * n * n, 1)")
-    cells = collapse(ratings.join(supported_movies(ratings, strength_gt), "movie_id"), sums, ["reach"])
+    supported = lookup(ratings, supported_movies(ratings, strength_gt), "movie_id")
+    cells = collapse(supported, sums, apart=["reach"])
     cells = materialize(cells.withColumn("chance", chance).drop("reach"))
     met = tiled_join(cells.where(f"{_DRAW} < chance"), cells, ["user_id"], ["movie_id"])
     once = met.where("a.chance > b.chance OR (a.chance = b.chance AND a.movie_id < b.movie_id)")
@@ -150,7 +152,7 @@ def whole_vector_cosines(
     """
     means = materialize(mean_per_link(ratings, "value"))
     norms = means.groupBy("movie_id").agg(F.expr("sqrt(sum(value * value)) AS norm"))
-    units = means.join(norms.where("norm > 0"), "movie_id")
+    units = lookup(means, norms.where("norm > 0"), "movie_id")
     units = materialize(units.selectExpr(*RATING_KEY, "value / norm AS value"))
     sample = units.where(f"{_DRAW} < {raters_per_movie} * value * value")
     chance = f"least({raters_per_movie} * least(a.value * a.value, b.value * b.value), 1)"

@@ -7,6 +7,7 @@ combined before its shuffle, and adaptive execution splits the join partition of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.frames import lookup
 from reelkin.operators.iteration import repeat
 from reelkin.operators.ratings import RATING_KEY
 from reelkin.storage.folders import discard, materialize, materialize_measured
@@ -17,7 +18,7 @@ def restarting_walk(links: DataFrame, origin: int, iterations: int, damping: flo
     links = materialize(links)
     for kind in ("movie", "user"):
         degrees = _degrees(links, kind).withColumnRenamed("degree", f"{kind}_degree")
-        links = links.join(degrees, f"{kind}_id")
+        links = lookup(links, degrees, f"{kind}_id")
     links = materialize(_by_user(links))
     to_user = F.expr("sum(probability / movie_degree) AS probability")
     to_movie = F.expr(
@@ -26,8 +27,8 @@ def restarting_walk(links: DataFrame, origin: int, iterations: int, damping: flo
     )
 
     def walk(movies: DataFrame) -> DataFrame:
-        users = links.join(movies, "movie_id").groupBy("user_id").agg(to_user)
-        return links.join(users, "user_id").groupBy("movie_id").agg(to_movie)
+        users = lookup(links, movies, "movie_id").groupBy("user_id").agg(to_user)
+        return lookup(links, users, "user_id").groupBy("movie_id").agg(to_movie)
 
     start = links.sparkSession.range(1).selectExpr(f"{origin:d}L AS movie_id", "1D AS probability")
     return repeat(start, walk, iterations).where("probability > 0")
@@ -48,10 +49,10 @@ def fit_biases(ratings: DataFrame, iterations: int, shrinkage: float) -> tuple[D
     )
 
     def fit_users(movies: DataFrame) -> DataFrame:
-        return cells.join(movies, "movie_id").groupBy("user_id").agg(*fitted)
+        return lookup(cells, movies, "movie_id").groupBy("user_id").agg(*fitted)
 
     def refit_movies(movies: DataFrame) -> DataFrame:
-        return cells.join(fit_users(movies), "user_id").groupBy("movie_id").agg(*fitted)
+        return lookup(cells, fit_users(movies), "user_id").groupBy("movie_id").agg(*fitted)
 
     first = cells.withColumn("bias", F.lit(0.0)).groupBy("movie_id").agg(*fitted)
     movies = repeat(first, refit_movies, iterations - 1)
@@ -64,7 +65,7 @@ def dense_core(links: DataFrame, min_degree: int) -> DataFrame:
     def peel(links: DataFrame) -> DataFrame:
         for kind in ("user", "movie"):
             dense = _degrees(links, kind).where(F.col("degree") >= min_degree)
-            links = links.join(dense, f"{kind}_id", "semi")
+            links = lookup(links, dense, f"{kind}_id", "semi")
         return links.select(RATING_KEY)
 
     links, n_links = materialize_measured(_by_user(links))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.genres import clean_tags, flagged_genres
 from reelkin.functions.text import ascii_only, strip
+from reelkin.operators.frames import lookup
 
 
 def collapse_catalog(entries: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def with_titles(neighbors: DataFrame, entries: DataFrame) -> DataFrame:
 def with_both_ends(neighbors: DataFrame, per_movie: DataFrame, column: str) -> DataFrame:
     """Add the movie's ``column`` and the neighbour's, as ``neighbor_<column>``; null if absent."""
     theirs = per_movie.selectExpr("movie_id AS neighbor_id", f"{column} AS neighbor_{column}")
-    joined = neighbors.join(per_movie, "movie_id", "left").join(theirs, "neighbor_id", "left")
+    joined = lookup(lookup(neighbors, per_movie, "movie_id", "left"), theirs, "neighbor_id", "left")
     return joined.select(*neighbors.columns, column, f"neighbor_{column}")
 
 
@@ -76,7 +77,7 @@ def match_by_title(flag_entries: DataFrame, tag_entries: DataFrame) -> DataFrame
         F.expr("min(movie_id) FILTER (WHERE source = 'tag') AS tag_id"),
     )
     unique = "n_flag = 1 AND n_tag = 1"
-    return movies.join(names, "name", "left").selectExpr(
+    return lookup(movies, names, "name", "left").selectExpr(
         "source",
         "movie_id",
         f"CASE WHEN {unique} THEN 'matched' WHEN n_flag > 0 AND n_tag > 0 THEN 'ambiguous' "

@@ -9,6 +9,7 @@ of tags holds every answer. Movies with too many tags to list their subsets are
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.frames import lookup
 from reelkin.operators.ranking import top_k
 from reelkin.operators.tiles import tiled_join
 from reelkin.storage.folders import materialize
@@ -23,7 +24,7 @@ def tag_neighbors(tags: DataFrame, k: int, most_indexed_tags: int = 6) -> DataFr
     Ties go to the neighbour with more ratings, then to the lower id.
     """
     widths = tags.groupBy("movie_id").agg(F.count("*").alias("n_tags"))
-    tags = materialize(tags.join(widths, "movie_id"))
+    tags = materialize(lookup(tags, widths, "movie_id"))
     narrow = F.col("n_tags") <= most_indexed_tags
     bag = F.sort_array(F.collect_list(F.struct("tag", "copies"))).alias("bag")
     bags = tags.where(narrow).groupBy("movie_id", "n_ratings", "wanted").agg(bag)
@@ -39,7 +40,7 @@ def tag_neighbors(tags: DataFrame, k: int, most_indexed_tags: int = 6) -> DataFr
     lists = top_k(matches, ["asker"], best_first, k + 1, "place")
     members = ["movie_id", "asker"]
     askers = bags.where("wanted").select(members).union(wide.where("wanted").select(members))
-    others = askers.distinct().join(lists, "asker").where("movie_id != neighbor_id")
+    others = lookup(askers.distinct(), lists, "asker").where("movie_id != neighbor_id")
     ranked = top_k(others, ["movie_id"], ["place"], k)
     return ranked.select("movie_id", "neighbor_id", "content_score", "n_ratings", "rank")
 

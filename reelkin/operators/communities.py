@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.frames import lookup
 from reelkin.operators.iteration import until_settled
 from reelkin.operators.neighbors import both_directions
 from reelkin.operators.pairs import PAIR_KEY
@@ -34,7 +35,7 @@ def find_communities(
             modularity += gain
             movies = movies.withColumnRenamed("community", "node").join(members, "node").drop("node")
     names = movies.groupBy("community").agg(F.min("movie_id").alias("community_id"))
-    return movies.join(names, "community").select("movie_id", "community_id", "degree"), modularity
+    return lookup(movies, names, "community").select("movie_id", "community_id", "degree"), modularity
 
 
 def _singletons(edges: DataFrame) -> DataFrame:
@@ -50,16 +51,15 @@ def _move_nodes(edges: DataFrame, total_weight: int, nodes: DataFrame, sweep_no:
     free = edges.where(f"node != other AND pmod(xxhash64(node, {sweep_no}), 4) != 0")
     homes = nodes.selectExpr("node AS other", "community")
     ties = (
-        free.join(homes, "other")
+        lookup(free, homes, "other")
         .select("node", "community", "weight")
         .union(nodes.selectExpr("node", "community", "0L"))
         .groupBy("node", "community")
         .agg(F.sum("weight").alias("weight"))
     )
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    options = ties.join(volumes, "community").join(
-        nodes.selectExpr("node", "degree", "community AS home"), "node"
-    )
+    own = nodes.selectExpr("node", "degree", "community AS home")
+    options = lookup(lookup(ties, own, "node"), volumes, "community")
     loss = f"degree / {total_weight} * (volume - if(community = home, degree, 0)) - weight"
     best = F.expr(f"min(struct({loss}, community != home, community)).community AS community")
     chosen = options.groupBy("node", "degree", "home").agg(best)

@@ -5,10 +5,33 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, in which one key may be very common, to a table with few rows per key.
+
+    Spark broadcasts the table if it is small. Otherwise adaptive execution splits the partition of
+    the common key over many tasks, but only if no grouping before or after the join shares its
+    partitioning. Joining on a computed copy of the key rules that sharing out.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    names = [f"lookup_{key}" for key in keys]
+    copies = [f"greatest({key}, {key}) AS {name}" for key, name in zip(keys, names)]
+    values = [column for column in table.columns if column not in keys]
+    joined = rows.selectExpr("*", *copies).join(table.selectExpr(*copies, *values), names, how)
+    return joined.drop(*names)
+
+
+def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all of its columns."""
+    return lookup(rows, keys.distinct(), keys.columns, "semi")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all the parts, matched by column name."""
     return reduce(DataFrame.unionByName, parts)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.frames import lookup
 from reelkin.operators.iteration import repeat, until_settled
 from reelkin.operators.neighbors import both_directions
 from reelkin.operators.pairs import PAIR_KEY
@@ -21,12 +22,12 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     def contract(edges: DataFrame, _: int) -> DataFrame:
         # Large star: a movie hands its higher neighbours on to its lowest neighbour.
         lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-        edges = edges.join(lowest, "low", "left").selectExpr(
+        edges = lookup(edges, lowest, "low", "left").selectExpr(
             "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS active"
         )
         # Small star: it does the same with its lower neighbours.
         lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-        edges = edges.join(lowest, "high").selectExpr(
+        edges = lookup(edges, lowest, "high").selectExpr(
             "if(low = lowest, high, low) AS high", "lowest AS low", "active OR low != lowest AS active"
         )
         return edges.groupBy("high", "low").agg(F.max("active").alias("active"))

@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.frames import union_all
+from reelkin.operators.frames import lookup, union_all
 from reelkin.storage.folders import discard, materialize, materialize_measured
 
 
@@ -26,7 +26,7 @@ def frequent_sets(likes: DataFrame, users_gt: int, one_user_in: int) -> DataFram
     likes = materialize(likes)
     min_users = max(users_gt + 1, ceil(likes.select("user_id").distinct().count() / one_user_in))
     frequent = likes.groupBy("movie_id").count().where(F.col("count") >= min_users)
-    baskets = likes.join(frequent, "movie_id", "semi").groupBy("user_id")
+    baskets = lookup(likes, frequent, "movie_id", "semi").groupBy("user_id")
     baskets = baskets.agg(F.expr("sort_array(collect_list(movie_id)) AS rest"))
     roots = baskets.selectExpr("CAST(array() AS array<bigint>) AS movie_ids", "rest", "1L AS n_users")
 
@@ -39,7 +39,7 @@ def frequent_sets(likes: DataFrame, users_gt: int, one_user_in: int) -> DataFram
         found.append(sets.selectExpr("array_append(movie_ids, next_id) AS movie_ids", "n_users"))
 
         viable = sets.groupBy("movie_ids").agg(F.collect_list("next_id").alias("viable"))
-        pruned = branches.join(viable, "movie_ids").withColumn(
+        pruned = lookup(branches, viable, "movie_ids").withColumn(
             "rest", F.sort_array(F.array_intersect("rest", "viable"))
         )
         spent = branches

@@ -54,7 +54,10 @@ def partners_of(pairs: DataFrame, target: int) -> DataFrame:
 def top_neighbors(pairs: DataFrame, rule: NeighborRule, target: int | None = None) -> DataFrame:
     """The neighbours, with ``rank``, of every movie or of one, from a table of similarities."""
     kept = passing(pairs, rule)
-    partners = both_directions(kept) if target is None else partners_of(kept, target)
+    if target is None:
+        partners = both_directions(kept)
+    else:
+        partners = partners_of(kept, target).orderBy(best_first()).limit(rule.k)
     return top_k(partners, ["movie_id"], best_first(), rule.k)
 
 

@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkin.operators.frames import lookup
 from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import RATING_KEY
 from reelkin.operators.tiles import partitioned_join, partitions_for, tiled_join
@@ -78,11 +79,14 @@ def pair_sums(
     if heavy is None:
         return pair_totals(terms).where(strong)
 
-    deferred = _deferrable_cells(heavy, int(strength_gt * pairing.deferred_share))
+    allowance = int(strength_gt * min(pairing.deferred_share, 1))
+    deferred = _deferrable_cells(heavy, allowance)
     paired = heavy if deferred is None else heavy.join(deferred, RATING_KEY, "anti")
-    totals = pair_totals(terms.union(pair_terms(_pair_in_tiles(paired, ["movie_id"], pairing), sums.terms)))
+    tiled = pair_terms(_pair_in_tiles(paired, ["movie_id"], pairing), sums.terms)
+    totals = pair_totals(terms.union(tiled))
     if deferred is not None:
-        totals = _add_deferred(totals, deferred, heavy, sums, strength_gt)
+        hopeful = totals.where(F.col("strength") > strength_gt - allowance)
+        totals = _add_deferred(hopeful, deferred, heavy, sums, strength_gt)
     return totals.where(strong)
 
 
@@ -148,9 +152,9 @@ def supported_movies(ratings: DataFrame, strength_gt: int) -> DataFrame:
     The sum of that over a movie's rows, its ``reach``, bounds the strength of all its pairs.
     """
     repeated = collapse(ratings, CO_RATINGS).where("n > 1")
-    repeaters = repeated.groupBy("user_id").agg(F.max("n").alias("most"))
+    repeaters = materialize(repeated.groupBy("user_id").agg(F.max("n").alias("most")))
     reach = F.expr("sum(coalesce(most, 1)) AS reach")
-    movies = ratings.join(repeaters, "user_id", "left").groupBy("movie_id").agg(reach)
+    movies = lookup(ratings, repeaters, "user_id", "left").groupBy("movie_id").agg(reach)
     return materialize(movies.where(F.col("reach") > strength_gt))
 
 
@@ -158,7 +162,7 @@ def attach_to_both(pairs: DataFrame, per_movie: DataFrame, column: str) -> DataF
     """Look ``column`` up for both movies, as ``<column>_a`` and ``<column>_b``; null if absent."""
     for side in "ab":
         values = per_movie.selectExpr(f"movie_id AS movie_{side}", f"{column} AS {column}_{side}")
-        pairs = pairs.join(values, f"movie_{side}", "left")
+        pairs = lookup(pairs, values, f"movie_{side}", "left")
     return pairs
 
 
@@ -184,12 +188,12 @@ def _light_and_heavy_cells(
     heavy = None
     if (most_rows or 0) > pairing.heavy_rows:
         heavy_users = materialize(activity.where(F.col("n_rows") > pairing.heavy_rows))
-        heavy = collapse(ratings.join(heavy_users, "user_id", "semi"), sums, apart)
+        heavy = collapse(lookup(ratings, heavy_users, "user_id", "semi"), sums, apart)
         if sums.relative:
             means = heavy.groupBy("user_id").agg(F.expr("sum(total) / sum(n) AS mean_rating"))
-            heavy = _with_relative(heavy.join(means, "user_id"), sums)
+            heavy = _with_relative(lookup(heavy, means, "user_id"), sums)
         heavy = materialize(heavy.where("movie_id IS NOT NULL"))
-        ratings = ratings.join(heavy_users, "user_id", "anti")
+        ratings = lookup(ratings, heavy_users, "user_id", "anti")
 
     partitions = pairing.partitions or partitions_for(ratings.sparkSession, light_work or 0)
     light = collapse(ratings.repartition(partitions, "user_id"), sums, apart)
@@ -209,8 +213,8 @@ def _without_weak_movies(ratings: DataFrame, strength_gt: int, keep_for_means: b
     """Rows kept for their user's mean get a null ``movie_id``, which pairs with nothing."""
     supported = supported_movies(ratings, strength_gt)
     if not keep_for_means:
-        return ratings.join(supported, "movie_id", "semi")
-    marked = ratings.join(supported, "movie_id", "left")
+        return lookup(ratings, supported, "movie_id", "semi")
+    marked = lookup(ratings, supported, "movie_id", "left")
     return marked.withColumn("movie_id", F.expr("if(reach IS NULL, NULL, movie_id)")).drop("reach")
 
 
@@ -242,7 +246,7 @@ def _deferrable_cells(cells: DataFrame, allowance: int) -> DataFrame | None:
         return None
     users = cells.groupBy("user_id").agg(F.count("*").alias("n_movies"), F.max("n").alias("most"))
     heaviest = top_k(
-        cells.join(users, "user_id"), ["movie_id"], [F.desc("n_movies"), "user_id"], allowance
+        lookup(cells, users, "user_id"), ["movie_id"], [F.desc("n_movies"), "user_id"], allowance
     )
     slack = F.sum(F.expr("double(n) * most")).over(Window.partitionBy("movie_id").orderBy("rank"))
     chosen = heaviest.select(*RATING_KEY, slack.alias("slack")).where(F.col("slack") <= allowance)

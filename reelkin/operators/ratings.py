@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.text import is_finite
+from reelkin.operators.frames import lookup
 from reelkin.operators.ranking import top_k
 
 RATING_KEY = ["user_id", "movie_id"]
@@ -39,7 +40,7 @@ def center_ratings(ratings: DataFrame) -> DataFrame:
 
     This is a join and not a window, so that Spark can split the rows of a very active user.
     """
-    with_means = ratings.join(user_means(ratings).drop("n_ratings"), "user_id")
+    with_means = lookup(ratings, user_means(ratings).drop("n_ratings"), "user_id")
     return with_means.withColumn("centered", F.expr("rating - mean_rating"))
 
 

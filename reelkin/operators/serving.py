@@ -7,6 +7,7 @@ A request has a ``request_id``, a ``movie_id``, a ``metric``, the thresholds ``s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.frames import lookup
 from reelkin.operators.neighbors import best_first, both_directions
 from reelkin.operators.ranking import top_k
 from reelkin.operators.similarity import METRICS
@@ -45,7 +46,7 @@ def answer_requests(valid: DataFrame, scores: DataFrame) -> DataFrame:
     lists = _ranked_lists(questions.where(shallow), scores, shallow_depth or 1)
     if depth != shallow_depth:
         lists = lists.union(_ranked_lists(questions.where(~shallow), scores, depth))
-    answers = requests.join(lists, _QUESTION).where("rank <= top_k AND score > score_gt")
+    answers = lookup(requests, lists, _QUESTION).where("rank <= top_k AND score > score_gt")
     return answers.select("request_id", "neighbor_id", "score", "strength", "rank")
 
 

@@ -20,8 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import clean_difference, cosine, pearson
-from reelkin.operators.pairs import PAIR_KEY, Pairing, PairSums, in_id_order, pair_sums, sum_by_pair
-from reelkin.operators.ratings import RATING_KEY
+from reelkin.operators.frames import lookup
+from reelkin.operators.pairs import PAIR_KEY, Pairing, PairSums, collapse, pair_sums
+from reelkin.operators.ratings import RATING_KEY, user_means
+from reelkin.storage.folders import materialize_measured
+
+_MOST_BROADCAST_RATERS = 250_000
 
 # What one row adds to its cell.
 _MOMENTS = {"n": "1L", "total": "rating", "squares": "rating * rating"}
@@ -33,17 +37,18 @@ _DEVIATIONS = {
     "dev_squares": f"{clean_difference('squares', 'total * total / n')} + pow({_DEVIATION}, 2) / n",
 }
 
-_TERMS = {
-    "strength": "a.n * b.n",
-    "sum_a": "a.total * b.n",
-    "sum_b": "a.n * b.total",
-    "sum_aa": "a.squares * b.n",
-    "sum_bb": "a.n * b.squares",
-    "sum_ab": "a.total * b.total",
-    "dev_aa": "a.dev_squares * b.n",
-    "dev_bb": "a.n * b.dev_squares",
-    "dev_ab": "a.dev * b.dev",
-    "raw_a_dev_b": "a.total * b.dev",
+# Each sum over a pair's co-ratings adds, per user, a value of cell a times a value of cell b.
+_FACTORS = {
+    "strength": ("n", "n"),
+    "sum_a": ("total", "n"),
+    "sum_b": ("n", "total"),
+    "sum_aa": ("squares", "n"),
+    "sum_bb": ("n", "squares"),
+    "sum_ab": ("total", "total"),
+    "dev_aa": ("dev_squares", "n"),
+    "dev_bb": ("n", "dev_squares"),
+    "dev_ab": ("dev", "dev"),
+    "raw_a_dev_b": ("total", "dev"),
 }
 
 
@@ -68,7 +73,7 @@ def sums_for(metrics: Sequence[str]) -> PairSums:
     needed = {"strength"}.union(*(_metric(name).sums for name in metrics))
     return PairSums(
         cell={name: f"sum({sql})" for name, sql in _MOMENTS.items()},
-        terms={name: sql for name, sql in _TERMS.items() if name in needed},
+        terms={name: f"a.{x} * b.{y}" for name, (x, y) in _FACTORS.items() if name in needed},
         relative=_DEVIATIONS if any(_metric(name).needs_user_means for name in metrics) else {},
     )
 
@@ -105,22 +110,32 @@ def target_sums(ratings: DataFrame, target: int, metrics: Sequence[str]) -> Data
     """The sums of the pairs that hold ``target``, in time linear in the ratings.
 
     Each user has one cell for the target, so joining it to their other rows multiplies nothing.
+    Those cells are counted first. Unless the target is a hit they are few enough to broadcast, and
+    the ratings of everyone else are dropped before any shuffle.
     """
     sums = sums_for(metrics)
-    is_target = f"movie_id = {target:d}"
-    # One aggregation gives both a user's cell for the target and, where needed, their mean.
-    raters = (ratings if sums.relative else ratings.where(is_target)).groupBy("user_id")
-    raters = raters.agg(
-        F.expr(f"{target:d}L AS movie_id"),
-        *(F.expr(f"{sql} FILTER (WHERE {is_target}) AS {name}") for name, sql in sums.cell.items()),
-        F.avg("rating").alias("mean_rating"),
-    ).where("n > 0")
-    fields = ", ".join([*sums.cell, *(f"{sql} AS {name}" for name, sql in sums.relative.items())])
-    own = raters.selectExpr("user_id", "mean_rating", f"struct(movie_id, {fields}) AS own")
-    single_rows = [f"{sql} AS {name}" for name, sql in _MOMENTS.items()]
-    others = ratings.where(f"NOT {is_target}").selectExpr(*RATING_KEY, *single_rows)
-    met = others.join(own, "user_id").withColumn("other", F.expr(f"struct(movie_id, {fields})"))
-    return sum_by_pair(in_id_order(met, "own", "other"), sums.terms)
+    is_target = F.col("movie_id") == target
+    raters, n_raters = materialize_measured(collapse(ratings.where(is_target), sums).drop("movie_id"))
+    few_raters = n_raters <= _MOST_BROADCAST_RATERS
+    if few_raters:
+        ratings = ratings.join(F.broadcast(raters), "user_id", "semi")
+    if sums.relative:
+        raters = raters.join(user_means(ratings), "user_id")
+
+    deviations = [f"{sql} AS {name}" for name, sql in sums.relative.items()]
+    own = F.expr(f"struct({', '.join([*sums.cell, *deviations])})")
+    raters = raters.withColumn("own", own).drop(*sums.cell)
+    moments = [f"{sql} AS {name}" for name, sql in _MOMENTS.items()]
+    others = ratings.where(~is_target).selectExpr(*RATING_KEY, *moments)
+    met = lookup(others, F.broadcast(raters) if few_raters else raters, "user_id")
+    met = met.selectExpr("*", *deviations)
+    totals = [
+        F.expr(f"sum(if(movie_id > {target:d}, own.{x} * {y}, {x} * own.{y})) AS {name}")
+        for name, (x, y) in _FACTORS.items()
+        if name in sums.terms
+    ]
+    pair = [f"least(movie_id, {target:d}) AS movie_a", f"greatest(movie_id, {target:d}) AS movie_b"]
+    return met.groupBy("movie_id").agg(*totals).selectExpr(*pair, *sums.terms)
 
 
 def under_metric(scores: DataFrame, metric: str) -> DataFrame:

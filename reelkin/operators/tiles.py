@@ -10,6 +10,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.storage.folders import materialize
+
 TILE_SIDE = 1024
 
 _MOST_ROWS_PER_TASK = 2_000_000
@@ -51,7 +53,7 @@ def tiled_join(
     if (longest or 0) <= tile_side:
         return partitioned_join(left, right, keys, partitions)
 
-    large = sizes.where(F.col("longer_side") > tile_side)
+    large = materialize(sizes.where(F.col("longer_side") > tile_side))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         own_blocks, other_blocks = (

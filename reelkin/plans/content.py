@@ -7,6 +7,7 @@ from reelkin.functions.genres import flag_overlap
 from reelkin.functions.scores import nine_decimals
 from reelkin.operators.catalog import movie_flags, movie_genres, movie_tags
 from reelkin.operators.cold_start import tag_neighbors
+from reelkin.operators.frames import lookup
 from reelkin.operators.pairs import attach_to_both
 from reelkin.operators.ratings import RATING_KEY, movie_counts, user_means
 from reelkin.operators.similarity import similarities
@@ -71,4 +72,4 @@ def user_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     overall = user_means(ratings).selectExpr("user_id", "mean_rating AS overall")
     affinity = nine_decimals(F.expr("mean_rating - overall"))
-    return per_tag.join(overall, "user_id").withColumn("affinity", affinity).drop("overall")
+    return lookup(per_tag, overall, "user_id").withColumn("affinity", affinity).drop("overall")

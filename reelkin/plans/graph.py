@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelkin.operators.bipartite import dense_core, fit_biases, node_degrees, restarting_walk
 from reelkin.operators.catalog import movie_genres
 from reelkin.operators.communities import find_communities
+from reelkin.operators.frames import lookup
 from reelkin.operators.graph import centrality, connected_components, hops_from, spread_genres
 from reelkin.operators.itemsets import frequent_sets
 from reelkin.operators.neighbors import PEARSON_RULE, NeighborRule, all_neighbors, strong_pairs
@@ -23,13 +24,10 @@ def similarity_components(
     ratings = read_ratings(spark, data_dir)
     members = connected_components(strong_pairs(ratings, rule))
     sizes = members.groupBy("component_id").agg(F.expr("count(*) + 1 AS component_size"))
-    return (
-        ratings.select("movie_id")
-        .distinct()
-        .join(members, "movie_id", "left")
-        .withColumn("component_id", F.coalesce("component_id", "movie_id"))
-        .join(sizes, "component_id", "left")
-        .selectExpr("movie_id", "component_id", "coalesce(component_size, 1) AS component_size")
+    movies = ratings.select("movie_id").distinct().join(members, "movie_id", "left")
+    movies = movies.withColumn("component_id", F.coalesce("component_id", "movie_id"))
+    return lookup(movies, sizes, "component_id", "left").selectExpr(
+        "movie_id", "component_id", "coalesce(component_size, 1) AS component_size"
     )
 
 

@@ -24,7 +24,7 @@ from reelkin.storage.table import StoredTable, for_lookups, label_of, store
 
 
 def similar_movies(ratings: DataFrame, entries: DataFrame, preset: Preset) -> DataFrame:
-    """The titled and re-ranked neighbours of the preset's target, as one lazy query."""
+    """The titled and re-ranked neighbours of the preset's target."""
     neighbors = target_neighbors(ratings, preset.target, preset.rule)
     if preset.overlap:
         neighbors = rerank(neighbors, entries, preset.overlap)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkin.operators.frames import literal_rows, union_all
+from reelkin.operators.frames import literal_rows, matching_rows, union_all
 from reelkin.operators.ranking import top_k
 from reelkin.storage.folders import finished_subfolders, literal_path
 
@@ -112,9 +112,7 @@ class StoredTable:
             return literal_rows(self.spark, self._schema)
 
         def narrowed(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            return rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
+            return rows if matching is None else matching_rows(rows, matching)
 
         base = narrowed(self._load([commit for commit in commits if commit.kind != _UPSERT]))
         upserts = [
