@@ -21,6 +21,7 @@ from reelkin.plans.similar_movies import publish_neighbors, report_similar_movie
 from reelkin.session import create_session
 from reelkin.sources import formats
 from reelkin.storage.table import StoredTable, store
+from reelkin.streaming.batches import Pace
 
 Job = Callable[..., DataFrame]
 
@@ -113,6 +114,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         option, default = "--" + name.replace("_", "-"), parameter.default
         if isinstance(default, NeighborRule):
             _add_rule_options(command)
+        elif isinstance(default, Pace):
+            command.add_argument("--files-per-batch", type=_positive)
+            command.add_argument("--poll-seconds", type=_positive, help="keep running at this pace")
         elif isinstance(default, bool):
             command.add_argument(option, action="store_true")
         elif isinstance(default, datetime):
@@ -156,8 +160,8 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_job(job: Job, spark: SparkSession, args: argparse.Namespace) -> None:
     parameters = inspect.signature(job).parameters
     options = _given(args, list(parameters))
-    if "rule" in parameters:
-        options["rule"] = _changed(parameters["rule"].default, args)
+    for name in parameters.keys() & {"rule", "pace"}:
+        options[name] = _changed(parameters[name].default, args)
     if "output_dir" in parameters:
         options["output_dir"] = args.output
     store(job(spark, args.data, **options), f"{args.output}/result").show()

@@ -4,7 +4,6 @@ All sampling is by a hash of the user id, so results repeat and a retried task m
 """
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +71,9 @@ def sampled_similarities(
     return estimates.where(F.col("strength") > strength_gt)
 
 
-def score_quantiles(scores: DataFrame, percents: Sequence[int], accuracy: int = 10_000) -> DataFrame:
+def score_quantiles(
+    scores: DataFrame, percents: Sequence[int], accuracy: int = 10_000
+) -> DataFrame:
     """``metric``, ``pct``, ``score`` and ``n_pairs``, with ranks right to ``1 / accuracy``."""
     fractions = [percent / 100 for percent in percents]
     sketches = [F.percentile_approx(name, fractions, accuracy).alias(name) for name in METRICS]
@@ -128,16 +129,19 @@ def strongest_pairs(ratings: DataFrame, one_in: int) -> DataFrame:
     reach their share of it are paired, and their counts are exact.
     """
     total = user_volumes(ratings).agg(F.sum("n_co_ratings")).first()[0] or 0
-    strongest = pair_sums(ratings, CO_RATINGS, strength_gt=max(ceil(total / one_in) - 1, 0))
+    strongest = pair_sums(ratings, CO_RATINGS, strength_gt=max(total - 1, 0) // one_in)
     return strongest.withColumn("total_strength", F.lit(total).cast("bigint"))
 
 
 def user_volumes(ratings: DataFrame) -> DataFrame:
     """Each user's ``n_ratings`` and ``n_co_ratings``, counted without making any pair."""
+    # Pairs of a huge number of copies overflow 64 bits before they are subtracted again.
+    all_pairs = "CAST(sum(n) AS decimal(18)) * (sum(n) - 1)"
+    of_one_movie = "coalesce(sum(CAST(n AS decimal(18)) * (n - 1)) FILTER (WHERE n > 1), 0)"
     by_user = collapse(ratings, CO_RATINGS).groupBy("user_id")
     return by_user.agg(
         F.sum("n").alias("n_ratings"),
-        F.expr("(sum(n) * sum(n) - sum(n * n)) DIV 2 AS n_co_ratings"),
+        F.expr(f"({all_pairs} - {of_one_movie}) DIV 2 AS n_co_ratings"),
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.operators.frames import lookup
-from reelkin.operators.ranking import top_k
+from reelkin.operators.ranking import LARGEST_EARLY_LIMIT, top_k
 from reelkin.operators.ratings import RATING_KEY
 from reelkin.operators.tiles import partitioned_join, partitions_for, tiled_join
 from reelkin.storage.folders import materialize, materialize_measured
@@ -38,7 +38,7 @@ class PairSums:
     ``cell`` aggregates the rows of one user and movie, and includes ``n``, the number of rows
     that the cell stands for. ``terms`` says what a user adds to a pair, from the cells ``a`` (the
     lower movie id) and ``b``, and includes ``strength``. ``relative`` adds columns to a cell that
-    depend on ``mean_rating``, the mean of all its user's rows; it needs the cell's rating ``total``.
+    depend on ``mean_rating``, the mean of all its user's rows, taken from the cells' ``total``.
     """
 
     cell: Mapping[str, str]
@@ -79,7 +79,7 @@ def pair_sums(
     if heavy is None:
         return pair_totals(terms).where(strong)
 
-    allowance = int(strength_gt * min(pairing.deferred_share, 1))
+    allowance = min(int(strength_gt * pairing.deferred_share), strength_gt, LARGEST_EARLY_LIMIT)
     deferred = _deferrable_cells(heavy, allowance)
     paired = heavy if deferred is None else heavy.join(deferred, RATING_KEY, "anti")
     tiled = pair_terms(_pair_in_tiles(paired, ["movie_id"], pairing), sums.terms)

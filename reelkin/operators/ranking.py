@@ -5,14 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The largest limit that Spark applies before the shuffle, unless told otherwise by
+# spark.sql.optimizer.windowGroupLimitThreshold.
+LARGEST_EARLY_LIMIT = 1000
+
 
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank"
 ) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered from 1 in column ``name``.
 
-    Because the limit is a literal, Spark applies it in every map task before the shuffle (up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``), so a huge group never reaches one task.
+    Because the limit is a literal, Spark applies it in every map task before the shuffle, so a
+    huge group never reaches one task. That holds for ``k`` up to ``LARGEST_EARLY_LIMIT``.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, position).where(F.col(name) <= k)

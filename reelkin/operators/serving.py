@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.frames import lookup
 from reelkin.operators.neighbors import best_first, both_directions
-from reelkin.operators.ranking import top_k
+from reelkin.operators.ranking import LARGEST_EARLY_LIMIT, top_k
 from reelkin.operators.similarity import METRICS
 
 # Requests that agree in these columns share one ranked list. The score threshold is not among
 # them, because it only cuts that list short.
 _QUESTION = ["movie_id", "metric", "strength_gt", "depth"]
 
-# The longest list that Spark trims before the shuffle under its default settings.
-_SHALLOW = 1000
-
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add ``reason``: ``missing_parameter``, ``unknown_metric``, ``bad_length``, or null."""
@@ -39,7 +36,7 @@ def answer_requests(valid: DataFrame, scores: DataFrame) -> DataFrame:
     """
     requests = valid.withColumn("depth", F.expr("bigint(pow(10, greatest(ceil(log10(top_k)), 1)))"))
     questions = requests.groupBy(_QUESTION).agg(F.min("score_gt").alias("lowest_score_gt"))
-    shallow = F.col("depth") <= _SHALLOW
+    shallow = F.col("depth") <= LARGEST_EARLY_LIMIT
     shallow_depth, depth = requests.select(
         F.max(F.when(shallow, F.col("depth"))), F.max("depth")
     ).first()

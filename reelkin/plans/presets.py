@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass, replace
 
-from reelkin.operators.content import FlagOverlap, Overlap, TagOverlap
+from pyspark.sql import DataFrame
+
+from reelkin.operators.content import FlagOverlap, Overlap, TagOverlap, rerank
 from reelkin.operators.neighbors import COSINE_RULE, PEARSON_RULE, NeighborRule
 from reelkin.operators.report import CONTENT, SCORES, TITLES, Listing
 from reelkin.sources.formats import (
@@ -29,6 +31,10 @@ class Preset:
     target: int = DEFAULT_TARGET
     partitions: int | None = None
 
+    def rerank(self, neighbors: DataFrame, entries: DataFrame) -> DataFrame:
+        """Neighbour lists with this preset's genre re-rank added, if it has one."""
+        return rerank(neighbors, entries, self.overlap) if self.overlap else neighbors
+
     def with_rule(self, **changes: object) -> "Preset":
         """This preset with some fields of its rule, such as the thresholds, changed."""
         return replace(self, rule=replace(self.rule, **changes))

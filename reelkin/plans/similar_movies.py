@@ -8,27 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.catalog import movie_titles, with_titles
-from reelkin.operators.content import rerank
+from reelkin.operators.frames import union_all
 from reelkin.operators.neighbors import target_neighbors, top_neighbors
 from reelkin.operators.pairs import Pairing
 from reelkin.operators.report import report_lines, write_report
-from reelkin.operators.similarity import similarities
+from reelkin.operators.similarity import similarities, target_scores, under_metric
 from reelkin.plans import presets
 from reelkin.plans.loading import ingest
 from reelkin.plans.presets import Preset
 from reelkin.session import concurrently, shuffle_partitions
 from reelkin.sources.formats import as_catalog_entries
 from reelkin.sources.tables import read_ratings, read_table, table_path
-from reelkin.storage.folders import output_folder
+from reelkin.storage.folders import materialize, output_folder
 from reelkin.storage.table import StoredTable, for_lookups, label_of, store
 
 
 def similar_movies(ratings: DataFrame, entries: DataFrame, preset: Preset) -> DataFrame:
     """The titled and re-ranked neighbours of the preset's target."""
     neighbors = target_neighbors(ratings, preset.target, preset.rule)
-    if preset.overlap:
-        neighbors = rerank(neighbors, entries, preset.overlap)
-    return with_titles(neighbors, entries)
+    return with_titles(preset.rerank(neighbors, entries), entries)
 
 
 def report_similar_movies(
@@ -48,9 +46,7 @@ def report_similar_movies(
     ratings, entries = _ingest_both(spark, ratings_path, catalog_path, output_dir, preset, strict)
     with shuffle_partitions(spark, preset.partitions):
         found = store(similar_movies(ratings, entries, preset), f"{output_dir}/similar_movies")
-    listed = movie_titles(entries.where(F.col("movie_id") == preset.target))
-    subject = listed.selectExpr(f"{preset.target:d}L AS movie_id", "max(title) AS title")
-    lines = report_lines(subject, found, preset.listings, preset.rule.k)
+    lines = report_lines(_subject(entries, preset.target), found, preset.listings, preset.rule.k)
     write_report(lines, f"{output_dir}/report")
     return found.selectExpr(
         "neighbor_id AS movie_id",
@@ -87,10 +83,7 @@ def publish_neighbors(
     )
 
     def ranked() -> DataFrame:
-        neighbors = top_neighbors(pairs, rule)
-        if preset.overlap:
-            neighbors = rerank(neighbors, entries, preset.overlap)
-        return for_lookups(neighbors, "movie_id")
+        return for_lookups(preset.rerank(top_neighbors(pairs, rule), entries), "movie_id")
 
     label = label_of(ratings_label, catalog_label, rule, preset.overlap)
     return StoredTable(spark, f"{output_dir}/neighbors").ensure(label, ranked)
@@ -140,6 +133,22 @@ def similar_movies_from_tables(
     return similar_movies(read_ratings(spark, data_dir), entries, preset)
 
 
+def preset_reports(
+    spark: SparkSession, data_dir: str, *, target: int = presets.DEFAULT_TARGET
+) -> DataFrame:
+    """The lines of every preset's report on one movie, from one pass over the typed ratings."""
+    entries = read_table(spark, data_dir, "movies")
+    scores = materialize(target_scores(read_ratings(spark, data_dir), target))
+
+    def report(name: str, preset: Preset) -> DataFrame:
+        neighbors = top_neighbors(under_metric(scores, preset.rule.metric), preset.rule, target)
+        shown = with_titles(preset.rerank(neighbors, entries), entries)
+        lines = report_lines(_subject(entries, target), shown, preset.listings, preset.rule.k)
+        return lines.select(F.lit(name).alias("preset"), "line_no", "line")
+
+    return union_all(report(name, preset) for name, preset in presets.PRESETS.items())
+
+
 def publish_flag_reranked_neighbors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -154,6 +163,12 @@ def publish_tag_reranked_neighbors(
     return _on_tables(publish_neighbors, spark, data_dir, output_dir, presets.COSINE_TAGS_WIDE)
 
 
+def _subject(entries: DataFrame, target: int) -> DataFrame:
+    """One row for the target, with a null title if it is not listed."""
+    listed = movie_titles(entries.where(F.col("movie_id") == target))
+    return listed.selectExpr(f"{target:d}L AS movie_id", "max(title) AS title")
+
+
 def _on_tables(
     job: Callable[..., DataFrame],
     spark: SparkSession,

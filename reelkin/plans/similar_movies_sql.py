@@ -5,6 +5,7 @@ from reelkin.plans.loading_sql import COLON, FLAG_MOVIES, SPACED, TAG_MOVIES
 
 _FOR_TARGET = "n.neighbor_id AS movie_id, theirs.title, own.title AS target_title"
 _FOR_ALL = "n.movie_id, n.neighbor_id"
+_TITLED = f"{_FOR_ALL}, own.title, theirs.title AS neighbor_title"
 _SHARED_TAGS = tag_matches("own.tags", "theirs.tags")
 
 
@@ -49,7 +50,7 @@ WITH {COLON}, {TAG_MOVIES}, {top_ten("colon", "cosine", 0.96, 1000, target=260)}
 TYPED_COSINE_FLAGS_SQL = f"""
 WITH {USABLE}, {CATALOG}, {top_ten("usable", "cosine", 0.97, 50, target=50)}
 SELECT * EXCLUDE (title, neighbor_title), title, neighbor_title FROM (
-  {_listed(f"{_FOR_ALL}, own.title, theirs.title AS neighbor_title", "catalog", _shared_flags(0, 17))}
+  {_listed(_TITLED, "catalog", _shared_flags(0, 17))}
 )
 """
 
@@ -62,3 +63,39 @@ TAG_RERANKED_NEIGHBORS_SQL = f"""
 WITH {COLON}, {TAG_MOVIES}, {top_ten("colon", "cosine", 0.96, 10)}
 {_listed(_FOR_ALL, "tag_movies", _SHARED_TAGS)}
 """
+
+# The order of each kind of report listing, and its line.
+_SCORES = "rank, concat_ws(chr(9), name, printf('score: %.9f', score), 'strength: ' || strength)"
+_TITLES = "content_rank, name"
+_CONTENT = "content_rank, name || ' ' || content_score"
+
+
+def _report(preset: str, rule: tuple[str, float, int], overlap: str | None, *listings: str) -> str:
+    name = "coalesce(theirs.title, n.neighbor_id::TEXT) AS name"
+    sections = " UNION ALL ".join(
+        f"SELECT {section}, {listing} FROM shown" for section, listing in enumerate(listings, 1)
+    )
+    return f"""(
+WITH {USABLE}, {CATALOG}, {top_ten("usable", *rule, target=50)},
+shown AS ({_listed(name, "catalog", overlap)}),
+lines(section, place, line) AS (
+  SELECT 0, 0, 'Top 10 similar movies for ' || coalesce(max(title), '50')
+  FROM catalog WHERE movie_id = 50
+  UNION ALL {sections}
+)
+SELECT '{preset}' AS preset, row_number() OVER (ORDER BY section, place)::INT AS line_no, line
+FROM lines
+)"""
+
+
+PRESET_REPORTS_SQL = " UNION ALL ".join(
+    _report(*preset)
+    for preset in [
+        ("cosine_flags", ("cosine", 0.97, 50), _shared_flags(0, 17), _TITLES),
+        ("usernorm_flags", ("half_centered", 0.7, 50), _shared_flags(1, 17), _SCORES, _CONTENT),
+        ("centered_flags", ("centered", 0.7, 50), _shared_flags(0, 18), _SCORES, _CONTENT),
+        ("pearson", ("pearson", 0.5, 10), None, _SCORES),
+        ("cosine_tags", ("cosine", 0.96, 1000), _SHARED_TAGS, _CONTENT),
+        ("cosine_tags_wide", ("cosine", 0.96, 10), _SHARED_TAGS, _CONTENT),
+    ]
+)

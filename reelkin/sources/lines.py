@@ -39,26 +39,30 @@ def _list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _number_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Number each file's lines from 1 while the file is read in parallel splits.
+    """Number each file's lines from 1, although the file is read in parallel splits.
 
-    A first pass counts the lines of each split. Their running total, one row per split, then
-    turns a line's place in its split into its place in the file; the lines are never sorted.
+    The running total of the splits' line counts turns a line's place in its split into its place
+    in the file, so the lines are never sorted. The files are read once, into a stored copy, since
+    a second read could be split differently after executors have come or gone.
     """
     latin_1 = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
-    # The metadata column is a URI, in which a plus sign stands for itself.
-    file_name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
-        file_name.alias("file_name"),
         F.monotonically_increasing_id().alias("place"),
         F.coalesce(F.try_validate_utf8("value"), latin_1).alias("line"),
     )
-    splits = text.groupBy("uri", "split", "file_name").agg(
+    text = materialize(text)
+    splits = text.groupBy("uri", "split").agg(
         F.count("*").alias("n_lines"), F.min("place").alias("first_place")
     )
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split"))
-    shift = lines_so_far - F.col("n_lines") - F.col("first_place") + 1
-    shifts = materialize(splits.select("uri", "split", "file_name", shift.alias("shift")))
-    numbered = text.drop("file_name").join(shifts, ["uri", "split"])
+    shifts = splits.withColumns(
+        {
+            "shift": lines_so_far - F.col("n_lines") - F.col("first_place") + 1,
+            # In a URI, unlike a web form, a plus sign stands for itself.
+            "file_name": F.expr("url_decode(replace(uri, '+', '%2B'))"),
+        }
+    )
+    numbered = text.join(materialize(shifts), ["uri", "split"])
     return numbered.selectExpr("file_name", "place + shift AS line_no", "line")

@@ -1,37 +1,47 @@
 """Running a stream batch by batch."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from reelkin.storage.folders import discard, materialize
 
-FILES_PER_BATCH = 1000
-
 Handler = Callable[[DataFrame, str], None]
 
 
-def drain(stream: DataFrame, folder: str, handle: Handler) -> None:
-    """Call ``handle(rows, label)`` for each batch that has arrived, keeping track in ``folder``.
+@dataclass(frozen=True)
+class Pace:
+    """A batch holds up to ``files_per_batch`` files.
+
+    A stream ends once it has caught up, unless it is to look for more every ``poll_seconds``.
+    """
+
+    files_per_batch: int = 1000
+    poll_seconds: int | None = None
+
+
+def run_batches(stream: DataFrame, folder: str, pace: Pace, handle: Handler) -> None:
+    """Call ``handle(rows, label)`` for each batch of the stream, keeping track in ``folder``.
 
     After a failure Spark repeats the last batch with the same rows and the same label, so a handler
     that writes under that label takes effect exactly once.
     """
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(availableNow=True)
-        .foreachBatch(lambda rows, batch_id: handle(rows, f"batch_{batch_id}"))
-        .start()
-    )
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
+    if pace.poll_seconds:
+        writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda rows, batch_id: handle(rows, f"batch_{batch_id}"))
+    query = writer.start(outputMode="update")
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def drain_stateful(stream: DataFrame, folder: str, handle: Handler) -> None:
-    """``drain`` for an aggregating stream, whose batches are the groups that changed.
+def run_stateful_batches(stream: DataFrame, folder: str, pace: Pace, handle: Handler) -> None:
+    """``run_batches`` for an aggregating stream, whose batches are the groups that changed.
 
     Spark commits the state only as a batch is computed. So each is computed exactly once here,
     whether the handler reads it twice or, on a repeat, not at all.
@@ -42,4 +52,4 @@ def drain_stateful(stream: DataFrame, folder: str, handle: Handler) -> None:
         handle(rows, label)
         discard(rows)
 
-    drain(stream, folder, handle_computed)
+    run_batches(stream, folder, pace, handle_computed)

@@ -9,8 +9,8 @@ from reelkin.sources.formats import COLON_RATINGS, SPACED_RATINGS, LineFormat, p
 from reelkin.sources.tables import stream_table
 from reelkin.storage.folders import output_folder
 from reelkin.storage.quarantine import screened_table, with_status
-from reelkin.storage.table import StoredTable
-from reelkin.streaming.batches import FILES_PER_BATCH, drain
+from reelkin.storage.table import StoredTable, store
+from reelkin.streaming.batches import Pace, run_batches
 
 _CATALOG_SCHEMA = (
     "movie_id bigint, title string, flags array<int>, first_entry bigint, last_entry bigint, "
@@ -19,46 +19,36 @@ _CATALOG_SCHEMA = (
 
 
 def stream_load_rating_lines(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Parse arriving rating lines of both formats into one table with a quarantine.
 
-    Returns totals per source and file of what has been written.
+    Once it has caught up, it stores and returns the totals per source and file.
     """
     folder = output_folder(spark, output_dir, "rating_line_stream")
 
     def parsed(line_format: LineFormat) -> DataFrame:
-        lines = stream_table(spark, data_dir, line_format.table, files_per_batch)
+        lines = stream_table(spark, data_dir, line_format.table, pace.files_per_batch)
         return parse_lines(lines.withColumn("source", F.lit(line_format.name)), line_format)
 
     lines = parsed(SPACED_RATINGS).union(parsed(COLON_RATINGS))
     table = screened_table(spark, f"{folder}/ratings", lines.schema)
-    drain(with_status(lines), folder, table.append)
+    run_batches(with_status(lines), folder, pace, table.append)
 
     loaded = "FILTER (WHERE reason IS NULL)"
-    return (
-        table.read()
-        .groupBy("source", "file_name")
-        .agg(
-            F.expr(f"count(*) {loaded} AS n_loaded"),
-            F.count("reason").alias("n_quarantined"),
-            F.expr(f"count(DISTINCT user_id) {loaded} AS n_users"),
-            F.expr(f"count(DISTINCT movie_id) {loaded} AS n_movies"),
-            F.expr(f"coalesce(sum(rating) {loaded}, 0) AS rating_sum"),
-        )
+    files = table.read().groupBy("source", "file_name")
+    totals = files.agg(
+        F.expr(f"count(*) {loaded} AS n_loaded"),
+        F.count("reason").alias("n_quarantined"),
+        F.expr(f"count(DISTINCT user_id) {loaded} AS n_users"),
+        F.expr(f"count(DISTINCT movie_id) {loaded} AS n_movies"),
+        F.expr(f"coalesce(sum(rating) {loaded}, 0) AS rating_sum"),
     )
+    return store(totals, f"{folder}/file_totals")
 
 
 def stream_catalog_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Merge arriving catalogue entries into one row per movie: last title, first flags, all tags.
 
@@ -66,7 +56,7 @@ def stream_catalog_upsert(
     """
     folder = output_folder(spark, output_dir, "catalog_stream")
     catalog = StoredTable(spark, f"{folder}/catalog", keys=["movie_id"], schema=_CATALOG_SCHEMA)
-    entries = stream_table(spark, data_dir, "movies", files_per_batch).select(
+    entries = stream_table(spark, data_dir, "movies", pace.files_per_batch).select(
         "movie_id",
         ascii_only("title").alias("title"),
         "flags",
@@ -88,7 +78,7 @@ def stream_catalog_upsert(
         )
         catalog.upsert(movies, label)
 
-    drain(entries, folder, merge)
+    run_batches(entries, folder, pace, merge)
     return catalog.read().selectExpr(
         "movie_id", "title", "flags", "flatten(entry_tags.tags) AS tags", "n_entries"
     )

@@ -14,7 +14,7 @@ from reelkin.plans.presets import DEFAULT_TARGET
 from reelkin.sources.tables import read_table, stream_ratings, stream_table
 from reelkin.storage.folders import discard, materialize, output_folder
 from reelkin.storage.table import StoredTable
-from reelkin.streaming.batches import FILES_PER_BATCH, drain
+from reelkin.streaming.batches import Pace, run_batches
 
 
 def stream_similarity_table(
@@ -24,12 +24,13 @@ def stream_similarity_table(
     *,
     metric: str = "cosine",
     strength_gt: int = 10,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the scores of all movie pairs current as ratings arrive, and return the strong ones."""
     folder = output_folder(spark, output_dir, "similarity_stream")
     table = SimilarityStore(spark, folder, metric)
-    drain(stream_ratings(spark, data_dir, files_per_batch), folder, table.add)
+    arriving = stream_ratings(spark, data_dir, pace.files_per_batch)
+    run_batches(arriving, folder, pace, table.add)
     return table.similarities(strength_gt)
 
 
@@ -40,7 +41,7 @@ def stream_target_neighbors(
     *,
     target: int = DEFAULT_TARGET,
     rule: NeighborRule = PEARSON_RULE,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep a live, titled top ten for one movie, replacing the published list after each batch."""
     folder = output_folder(spark, output_dir, "target_stream")
@@ -61,7 +62,8 @@ def stream_target_neighbors(
         table.add(ratings, label)
         published.ensure(label, top_movies)
 
-    drain(stream_ratings(spark, data_dir, files_per_batch), folder, update)
+    arriving = stream_ratings(spark, data_dir, pace.files_per_batch)
+    run_batches(arriving, folder, pace, update)
     return published.read()
 
 
@@ -72,7 +74,7 @@ def stream_same_sitting_pairs(
     *,
     within_seconds: int = 3600,
     strength_gt: int = 10,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Count, as ratings arrive, the movie pairs that users rate within an hour of each other."""
     folder = output_folder(spark, output_dir, "sitting_stream")
@@ -100,16 +102,13 @@ def stream_same_sitting_pairs(
         history.append(arrived, label)
         discard(arrived)
 
-    drain(stream_ratings(spark, data_dir, files_per_batch), folder, count_pairs)
+    arriving = stream_ratings(spark, data_dir, pace.files_per_batch)
+    run_batches(arriving, folder, pace, count_pairs)
     return pairs.read().where(F.col("strength") > strength_gt)
 
 
 def stream_serve_requests(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Answer a stream of similar-movie requests from stored scores, each request exactly once."""
     folder = output_folder(spark, output_dir, "request_stream")
@@ -126,7 +125,8 @@ def stream_serve_requests(
         answers.append(answer_lists(check_requests(fresh), scores), label)
         discard(fresh)
 
-    drain(stream_table(spark, data_dir, "similar_requests", files_per_batch), folder, answer)
+    arriving = stream_table(spark, data_dir, "similar_requests", pace.files_per_batch)
+    run_batches(arriving, folder, pace, answer)
     return answers.read()
 
 

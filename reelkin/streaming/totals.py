@@ -9,26 +9,22 @@ from reelkin.operators.ranking import top_k
 from reelkin.sources.tables import read_ratings, stream_ratings, stream_table
 from reelkin.storage.folders import output_folder
 from reelkin.storage.table import DELETED, StoredTable
-from reelkin.streaming.batches import FILES_PER_BATCH, drain, drain_stateful
+from reelkin.streaming.batches import Pace, run_batches, run_stateful_batches
 
 
 def stream_user_means(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep every user's rating count, mean and latest rating time current as ratings arrive."""
     folder = output_folder(spark, output_dir, "user_mean_stream")
-    ratings = stream_ratings(spark, data_dir, files_per_batch)
+    ratings = stream_ratings(spark, data_dir, pace.files_per_batch)
     users = ratings.groupBy("user_id").agg(
         F.count("*").alias("n_ratings"),
         F.avg("rating").alias("mean_rating"),
         F.max("rated_at").alias("last_rated_at"),
     )
     table = StoredTable(spark, f"{folder}/user_means", keys=["user_id"], schema=users.schema)
-    drain_stateful(users, folder, table.upsert)
+    run_stateful_batches(users, folder, pace, table.upsert)
     return table.read()
 
 
@@ -38,7 +34,7 @@ def stream_trending_movies(
     output_dir: str | None = None,
     *,
     k: int = 10,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep each UTC week's most rated movies current, correcting old weeks as late rows arrive.
 
@@ -51,7 +47,7 @@ def stream_trending_movies(
         keys=["week_start", "rank"],
         schema="week_start date, movie_id bigint, n_ratings bigint, mean_rating double, rank int",
     )
-    dated = stream_ratings(spark, data_dir, files_per_batch).where("rated_at IS NOT NULL")
+    dated = stream_ratings(spark, data_dir, pace.files_per_batch).where("rated_at IS NOT NULL")
     counts = dated.groupBy(utc_week_start("rated_at").alias("week_start"), "movie_id").agg(
         F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
     )
@@ -61,16 +57,12 @@ def stream_trending_movies(
         contenders = listed.join(changed, ["week_start", "movie_id"], "anti").unionByName(changed)
         lists.upsert(top_k(contenders, ["week_start"], [F.desc("n_ratings"), "movie_id"], k), label)
 
-    drain_stateful(counts, folder, rerank_weeks)
+    run_stateful_batches(counts, folder, pace, rerank_weeks)
     return lists.read()
 
 
 def stream_rating_changes(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Apply a stream of edits and deletes to the current ratings, keeping movie totals right."""
     folder = output_folder(spark, output_dir, "rating_change_stream")
@@ -99,5 +91,6 @@ def stream_rating_changes(
         add_to_totals(current.merge(valid, label), label)
 
     add_to_totals(current.start(read_ratings(spark, data_dir)), "start")
-    drain(stream_table(spark, data_dir, "rating_changes", files_per_batch), folder, apply_changes)
+    arriving = stream_table(spark, data_dir, "rating_changes", pace.files_per_batch)
+    run_batches(arriving, folder, pace, apply_changes)
     return totals.read().selectExpr("movie_id", "n_raters", "rating_sum / n_raters AS mean_rating")

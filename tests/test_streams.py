@@ -1,12 +1,15 @@
 """Streams give the batch answer, however rows are batched and wherever a run is stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from reelkin.plans.loading_sql import COLLAPSED_CATALOG_SQL
 from reelkin.storage.quarantine import quarantined
 from reelkin.streaming import loading, results_sql, similarity, totals
+from reelkin.streaming.batches import Pace
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_sql,
@@ -64,7 +67,7 @@ def test_shuffled_batches_with_a_stop(spark, tmp_path, job, sql, streamed, stopp
         write_tables(data_dir, **{name: rows[part::3] for name, rows in arriving.items()})
 
     def run():
-        return job(spark, data_dir, str(output_dir), files_per_batch=1)
+        return job(spark, data_dir, str(output_dir), pace=Pace(files_per_batch=1))
 
     deliver(0)
     deliver(1)
@@ -95,3 +98,21 @@ def test_a_late_upsert_does_not_undo_a_delete(spark, tmp_path):
     assert tuples(totals.stream_rating_changes(spark, data_dir, output_dir)) == [(10, 1, 4.0)]
     log = stored(spark, output_dir, "changes")
     assert tuples(quarantined(log).select("change_id", "reason")) == [(4, "unknown_op")]
+
+
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", ratings=[(1, 10, 2.0)])
+    write_tables(tmp_path / "staged", ratings=[(1, 20, 5.0)])
+    (staged,) = (tmp_path / "staged").glob("*/*")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(totals.stream_user_means, spark, data_dir, pace=Pace(poll_seconds=1))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "in" / "ratings.parquet" / "later.parquet").hardlink_to(staged)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert tuples(running.result()) == [(1, 2, 3.5, None)]
