@@ -1,4 +1,4 @@
-"""Logistic regression whose model is a table: a ``label``, ``intercept`` and ``weights`` per class."""
+"""Logistic regression as a table of each class's ``label``, ``intercept`` and ``weights``."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -13,7 +13,7 @@ from reelkin.storage.folders import materialize
 def fit_classifier(
     examples: DataFrame, regularization: float = 0.01, iterations: int = 20
 ) -> DataFrame:
-    """Learn a small whole-number ``label`` from the array ``features``, with a ``weight`` per row."""
+    """Learn one of a few integer labels from rows of ``label``, ``features`` and ``weight``."""
     examples = materialize(examples.selectExpr("int(label) AS label", "features", "weight"))
     labels = examples.agg(F.sort_array(F.collect_set("label"))).first()[0]
     if len(labels) < 2:
@@ -36,7 +36,7 @@ def fit_classifier(
 
 
 def with_class_scores(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``class_scores``, an array of each class's ``margin`` and ``label``, from ``features``."""
+    """Add ``class_scores``, each class's ``margin`` and ``label``, from the ``features``."""
     classes = model.agg(F.collect_list(F.struct("label", "intercept", "weights"))).scalar()
 
     def scored(one: Column) -> Column:

@@ -84,7 +84,7 @@ def node_degrees(links: DataFrame) -> DataFrame:
 
 
 def _by_user(links: DataFrame) -> DataFrame:
-    """Put each user's links side by side, so that every later sum by user shrinks before its shuffle.
+    """Put each user's links side by side, so that later sums by user shrink before the shuffle.
 
     Unlike ``repartition``, the hint lets Spark split the partition of a very active user.
     """

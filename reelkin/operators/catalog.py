@@ -13,7 +13,10 @@ from reelkin.operators.frames import lookup
 
 
 def collapse_catalog(entries: DataFrame) -> DataFrame:
-    """One row per movie: ``title``, whichever of ``flags`` and ``tags`` exist, and ``n_entries``."""
+    """One row per movie: ``title``, ``flags`` and ``tags`` where given, and ``n_entries``.
+
+    A movie's tags all end up in its one row. Jobs that only compare tags use ``movie_tags``.
+    """
     columns = [_last_title()]
     if "flags" in entries.columns:
         columns.append(_first_flags())

@@ -1,4 +1,4 @@
-"""Densely linked groups of movies, by a parallel form of the Louvain method (Blondel et al. 2008)."""
+"""Densely linked groups of movies, by a parallel Louvain method (Blondel et al. 2008)."""
 
 from functools import partial
 
@@ -24,18 +24,19 @@ def find_communities(
     ends = both_directions(pairs.select(PAIR_KEY)).toDF("node", "other")
     edges, total_weight = materialize_measured(ends.selectExpr("*", "1L AS weight"))
     movies = _singletons(edges).selectExpr("node AS movie_id", "community", "degree")
-    modularity = 0.0 if not total_weight else -1.0
-    gain = least_gain
+    modularity, gain = _modularity(edges, total_weight), least_gain
     while total_weight and gain >= least_gain:
         move = partial(_move_nodes, edges, total_weight)
-        members = until_settled(_singletons(edges), move, at_most=sweeps).select("node", "community")
+        members = until_settled(_singletons(edges), move, at_most=sweeps).drop("degree")
         edges = materialize(_merge_nodes(edges, members))
         gain = _modularity(edges, total_weight) - modularity
         if gain > 0:
             modularity += gain
-            movies = movies.withColumnRenamed("community", "node").join(members, "node").drop("node")
+            movies = movies.withColumnRenamed("community", "node")
+            movies = lookup(movies, members, "node").drop("node")
     names = movies.groupBy("community").agg(F.min("movie_id").alias("community_id"))
-    return lookup(movies, names, "community").select("movie_id", "community_id", "degree"), modularity
+    named = lookup(movies, names, "community")
+    return named.select("movie_id", "community_id", "degree"), modularity
 
 
 def _singletons(edges: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ def _merge_nodes(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _modularity(merged: DataFrame, total_weight: int) -> float:
+    """The modularity of a graph in which each node is one community."""
     inside = f"sum(if(node = other, weight, 0)) / {total_weight}"
     expected = f"pow(sum(weight) / {total_weight}, 2)"
     terms = merged.groupBy("node").agg(F.expr(f"{inside} - {expected} AS term"))
-    return terms.agg(F.sum("term")).first()[0]
+    return terms.agg(F.sum("term")).first()[0] or 0.0

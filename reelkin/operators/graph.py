@@ -28,7 +28,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         # Small star: it does the same with its lower neighbours.
         lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
         edges = lookup(edges, lowest, "high").selectExpr(
-            "if(low = lowest, high, low) AS high", "lowest AS low", "active OR low != lowest AS active"
+            "if(low = lowest, high, low) AS high",
+            "lowest AS low",
+            "active OR low != lowest AS active",
         )
         return edges.groupBy("high", "low").agg(F.max("active").alias("active"))
 

@@ -28,7 +28,9 @@ def frequent_sets(likes: DataFrame, users_gt: int, one_user_in: int) -> DataFram
     frequent = likes.groupBy("movie_id").count().where(F.col("count") >= min_users)
     baskets = lookup(likes, frequent, "movie_id", "semi").groupBy("user_id")
     baskets = baskets.agg(F.expr("sort_array(collect_list(movie_id)) AS rest"))
-    roots = baskets.selectExpr("CAST(array() AS array<bigint>) AS movie_ids", "rest", "1L AS n_users")
+    roots = baskets.selectExpr(
+        "CAST(array() AS array<bigint>) AS movie_ids", "rest", "1L AS n_users"
+    )
 
     found = []
     branches, n_branches = materialize_measured(_grow(roots))

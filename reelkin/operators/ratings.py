@@ -31,8 +31,8 @@ def check_ratings(rows: DataFrame) -> DataFrame:
 def user_means(ratings: DataFrame) -> DataFrame:
     """Each user's ``n_ratings`` and ``mean_rating``."""
     # Three ratings of 0.1 do not average to 0.1 in floats, yet must centre to exactly 0.
-    mean = F.expr("if(min(rating) = max(rating), min(rating), avg(rating))")
-    return ratings.groupBy("user_id").agg(F.count("*").alias("n_ratings"), mean.alias("mean_rating"))
+    mean = F.expr("if(min(rating) = max(rating), min(rating), avg(rating)) AS mean_rating")
+    return ratings.groupBy("user_id").agg(F.count("*").alias("n_ratings"), mean)
 
 
 def center_ratings(ratings: DataFrame) -> DataFrame:
@@ -78,6 +78,6 @@ def recent_history(ratings: DataFrame, length: int) -> DataFrame:
 
 
 def split_by_time(ratings: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The rows rated before ``cutoff`` and those rated from then on. Undated rows are in neither."""
+    """The rows rated before ``cutoff`` and those from then on. Undated rows are in neither."""
     rated_at = F.col("rated_at")
     return ratings.where(rated_at < cutoff), ratings.where(rated_at >= cutoff)

@@ -115,7 +115,8 @@ def target_sums(ratings: DataFrame, target: int, metrics: Sequence[str]) -> Data
     """
     sums = sums_for(metrics)
     is_target = F.col("movie_id") == target
-    raters, n_raters = materialize_measured(collapse(ratings.where(is_target), sums).drop("movie_id"))
+    raters = collapse(ratings.where(is_target), sums).drop("movie_id")
+    raters, n_raters = materialize_measured(raters)
     few_raters = n_raters <= _MOST_BROADCAST_RATERS
     if few_raters:
         ratings = ratings.join(F.broadcast(raters), "user_id", "semi")

@@ -56,6 +56,8 @@ def approx_audience_and_partners(spark: SparkSession, data_dir: str) -> DataFram
     return audience_estimates(read_ratings(spark, data_dir))
 
 
-def approx_strongest_pairs(spark: SparkSession, data_dir: str, *, one_in: int = 10_000) -> DataFrame:
+def approx_strongest_pairs(
+    spark: SparkSession, data_dir: str, *, one_in: int = 10_000
+) -> DataFrame:
     """The most co-rated movie pairs, without keeping a count for every pair."""
     return strongest_pairs(read_ratings(spark, data_dir), one_in)

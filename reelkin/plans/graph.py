@@ -70,7 +70,7 @@ def target_random_walk(
     iterations: int = 10,
     damping: float = 0.85,
 ) -> DataFrame:
-    """Movies related to one movie directly or indirectly, by a restarting walk over their raters."""
+    """Movies related to one movie, even indirectly, by a restarting walk over their raters."""
     return restarting_walk(links(read_ratings(spark, data_dir)), target, iterations, damping)
 
 
@@ -105,7 +105,7 @@ def user_movie_biases(
 def dense_rating_core(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_degree: int = 10
 ) -> DataFrame:
-    """Prune light users and thinly rated movies until all are well supported; store what is left."""
+    """Prune light users and thinly rated movies until all are well supported; store the rest."""
     ratings = read_ratings(spark, data_dir)
     core = dense_core(links(ratings), min_degree)
     folder = output_folder(spark, output_dir, "dense_core")

@@ -99,7 +99,7 @@ users_{step} AS MATERIALIZED (
 
 BIASES_SQL = f"""
 WITH {USABLE},
-excesses AS MATERIALIZED (SELECT *, rating - (SELECT avg(rating) FROM usable) AS excess FROM usable),
+excesses AS MATERIALIZED (SELECT *, rating - avg(rating) OVER () AS excess FROM usable),
 users_0 AS (SELECT DISTINCT user_id, 0 AS bias FROM usable),
 {_BIAS_STEPS}
 SELECT 'user' AS kind, user_id AS id, n_ratings, bias FROM users_10

@@ -46,7 +46,12 @@ def well_formed(spark: SparkSession, data_dir: str, line_format: LineFormat) ->
 
 
 def load_ratings(
-    spark: SparkSession, path: str, line_format: LineFormat, output_dir: str, *, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    line_format: LineFormat,
+    output_dir: str,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """Add the rating files at ``path`` that are new by name to ``<output_dir>/ratings``.
 
@@ -64,9 +69,14 @@ def load_ratings(
 
 
 def load_catalog(
-    spark: SparkSession, path: str, line_format: LineFormat, output_dir: str, *, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    line_format: LineFormat,
+    output_dir: str,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
-    """Replace ``<output_dir>/catalog`` by one row per movie from the catalogue files at ``path``."""
+    """Replace ``<output_dir>/catalog`` by one row per movie from the files at ``path``."""
     lines = ingest(spark, path, line_format, f"{output_dir}/catalog_lines", strict=strict)
     movies = collapse_catalog(as_catalog_entries(lines)).withColumnRenamed("n_entries", "n_lines")
     return store(movies, f"{output_dir}/catalog")

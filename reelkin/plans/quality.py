@@ -58,12 +58,16 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("rating").alias("mean_rating"),
     )
     both = listed.withColumnRenamed("count", "n_entries").join(rated, "movie_id", "full")
-    status = "CASE WHEN n_entries = 0 THEN 'unlisted' WHEN n_ratings = 0 THEN 'unrated' ELSE 'ok' END"
-    return both.fillna(0, ["n_entries", "n_ratings", "n_raters"]).withColumn("status", F.expr(status))
+    status = F.expr(
+        "CASE WHEN n_entries = 0 THEN 'unlisted' WHEN n_ratings = 0 THEN 'unrated' ELSE 'ok' END"
+    )
+    return both.fillna(0, ["n_entries", "n_ratings", "n_raters"]).withColumn("status", status)
 
 
-def repeat_inflated_pairs(spark: SparkSession, data_dir: str, *, strength_gt: int = 10) -> DataFrame:
-    """The pairs that pass the strength threshold only because repeats multiply, and who did most."""
+def repeat_inflated_pairs(
+    spark: SparkSession, data_dir: str, *, strength_gt: int = 10
+) -> DataFrame:
+    """The pairs that pass the strength threshold only through repeats, and who adds most."""
     ratings = read_ratings(spark, data_dir)
     counts = PairSums(CO_RATINGS.cell, {**CO_RATINGS.terms, "n_users": "1L"})
     strong = pair_sums(ratings, counts, strength_gt)

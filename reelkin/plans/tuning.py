@@ -30,7 +30,7 @@ from reelkin.storage.table import for_lookups, store
 
 @dataclass(frozen=True)
 class ListSettings:
-    """Neighbour lists of ``list_length``, ordered by score plus ``genre_weight`` per shared genre."""
+    """Lists of ``list_length``, ordered by score plus ``genre_weight`` per shared genre."""
 
     metric: str
     score_gt: float
@@ -76,7 +76,8 @@ def tune_recommender(
 
     Metrics and thresholds are tried first, and list lengths and genre weights then on the winner.
     The trial with the highest NDCG at ``k`` over all splits is retrained on all ratings.
-    ``output_dir`` gets its ``model``, every user's ``recommendations``, and the returned ``trials``.
+    ``output_dir`` gets its ``model``, every user's ``recommendations`` and the ``trials``, which
+    are also returned.
     """
     folder = output_folder(spark, output_dir, "tuning")
     ratings, entries = read_ratings(spark, data_dir), read_table(spark, data_dir, "movies")

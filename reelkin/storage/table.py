@@ -171,7 +171,7 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def for_lookups(lists: DataFrame, key: str) -> DataFrame:
-    """Lay out short ranked lists so that Parquet statistics let a lookup by ``key`` skip the rest."""
+    """Sort short ranked lists, so that Parquet statistics let a lookup by ``key`` skip pages."""
     return lists.repartition(key).sortWithinPartitions(key, "rank")
 
 

@@ -33,11 +33,13 @@ def _opinions(draw: random.Random) -> list[tuple[int, int, float]]:
     for user in [LARGEST, SMALLEST, *range(200)]:
         generosity = draw.choice([2, 3, 4.5])
         shelf = MOVIES[6 + user % 4 * 9 :][:9]
-        watched = draw.sample(HITS, 5) + draw.sample(shelf, draw.randint(0, 8)) + draw.sample(MOVIES, 1)
+        watched = draw.sample(HITS, 5) + draw.sample(shelf, draw.randint(0, 8))
+        watched += draw.sample(MOVIES, 1)
         rows += [(user, movie, generosity + draw.choice([-0.5, 0, 0, 0.5])) for movie in watched]
     # A few users have seen most of the catalogue, and largely agree on it.
     for user in range(300, 306):
-        rows += [(user, movie, movie % 4 + draw.choice([1, 1.5])) for movie in draw.sample(MOVIES, 42)]
+        watched = draw.sample(MOVIES, 42)
+        rows += [(user, movie, movie % 4 + draw.choice([1, 1.5])) for movie in watched]
     # The hits are better liked than the rest, so that centred scores are high too.
     return [(user, movie, rating + 2 * (movie in HITS)) for user, movie, rating in rows]
 
@@ -161,7 +163,8 @@ def _flag_lines(draw: random.Random) -> list[tuple]:
         flags = draw.choices(["0", "1", " 2 "], [10, 6, 1], k=18)
         return "|".join([str(movie), title, "01-Jan-1999", "", "link", *flags, str(last_flag)])
 
-    lines = [line(movie, _title(draw, movie)) + draw.choice(["", "\r", "|x"]) for movie in _listed(draw)]
+    endings = ["", "\r", "|x"]
+    lines = [line(movie, _title(draw, movie)) + draw.choice(endings) for movie in _listed(draw)]
     lines += ["", "300|Title Only", "300", line("m1", "Bad Id"), line(-3, "Split|Title")]
     lines += [line(50, "Bad Flag", "x"), line(50, "Huge Flag", 2**31)]
     return list(enumerate(lines))[::-1]
@@ -169,5 +172,6 @@ def _flag_lines(draw: random.Random) -> list[tuple]:
 
 def _tag_lines(draw: random.Random) -> list[tuple]:
     lines = [f"{movie}::{_title(draw, movie)}::{'|'.join(_tags(draw))}" for movie in _listed(draw)]
-    lines += ["", "300::No Tags", "x::Bad Id::Farce", " 0100 ::Ends In:::Farce::extra", "101::A|B::"]
+    lines += ["", "300::No Tags", "x::Bad Id::Farce"]
+    lines += [" 0100 ::Ends In:::Farce::extra", "101::A|B::"]
     return list(enumerate(lines))[::-1]

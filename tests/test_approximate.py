@@ -85,7 +85,8 @@ def test_score_quantiles(spark, data_dir):
 
 def test_audiences_and_partners(spark, data_dir):
     counts_exact, share_close = sql_row(
-        f"""SELECT bool_and((e.n_ratings, e.n_raters) IS NOT DISTINCT FROM (f.n_ratings, f.n_raters)),
+        f"""SELECT
+               bool_and((e.n_ratings, e.n_raters) IS NOT DISTINCT FROM (f.n_ratings, f.n_raters)),
                avg((abs(e.n_partners - f.n_partners) <= greatest(2, 0.05 * e.n_partners))::INT)
         FROM ({approximate_sql.AUDIENCE_AND_PARTNERS_SQL}) e FULL JOIN found f USING (movie_id)""",
         data_dir,

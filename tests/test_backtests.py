@@ -66,7 +66,7 @@ def test_intervals_and_errors(spark):
 
 
 def test_a_backtest_credits_the_presets_whose_thresholds_let_a_good_pair_through(spark, tmp_path):
-    """Sixty users tie movies 1 and 2 together. Of twenty more who rate 1, fifteen go on to like 2."""
+    """Sixty users tie movies 1 and 2 together. Of twenty more who rate 1, fifteen then like 2."""
     ratings = [(user, movie, 3.0 + user % 3, day(0)) for user in range(60) for movie in (1, 2)]
     ratings += [(user, 1, 5.0, day(0)) for user in range(100, 120)]
     ratings += [(user, 2 if user < 115 else 3, 5.0, day(9)) for user in range(100, 120)]

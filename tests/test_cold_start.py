@@ -12,7 +12,9 @@ from tests.support import frame, tuples
 @pytest.mark.parametrize("most_indexed_tags", [0, 2, 6])
 def test_against_brute_force(spark, most_indexed_tags):
     draw = random.Random(2)
-    bags = {movie: Counter(draw.choices("AAAABBCDEFGH", k=draw.randint(1, 7))) for movie in range(400)}
+    bags = {
+        movie: Counter(draw.choices("AAAABBCDEFGH", k=draw.randint(1, 7))) for movie in range(400)
+    }
     popularity = {movie: draw.randint(0, 20) for movie in bags}
 
     def best_three(movie: int) -> list[tuple]:

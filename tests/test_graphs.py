@@ -84,7 +84,7 @@ def test_the_stored_core_is_its_own_core(spark, awkward_dir, tmp_path):
 
 
 def test_frequent_sets_with_a_user_who_likes_everything(spark):
-    couples = [(10 * movie + fan, movie + side) for movie in range(0, 2400, 2) for fan in (1, 2) for side in (0, 1)]
+    couples = [(movie // 2 * 10 + fan, movie) for movie in range(2400) for fan in (1, 2)]
     likes = frame(spark, LINKS, couples + [(-1, movie) for movie in range(2400)])
     found = frequent_sets(likes, users_gt=2, one_user_in=10_000)
     assert sorted(tuples(found)) == [([movie, movie + 1], 3) for movie in range(0, 2400, 2)]

@@ -34,7 +34,9 @@ def skewed_rows() -> list[tuple]:
     watched |= {user: draw.sample(range(40), draw.randint(15, 38)) for user in range(150, 162)}
     watched[162] = draw.choices(range(12), k=25)
     return [
-        (user, movie, draw.randint(2, 10) / 2) for user, movies in watched.items() for movie in movies
+        (user, movie, draw.randint(2, 10) / 2)
+        for user, movies in watched.items()
+        for movie in movies
     ]
 
 

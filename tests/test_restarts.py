@@ -34,7 +34,8 @@ def output_dir(tmp_path):
 
 
 def test_publishing_reuses_finished_stages_and_swaps_all_at_once(spark, awkward_dir, output_dir):
-    paths = [table_path(awkward_dir, name) for name in ("spaced_rating_lines", "flag_catalog_lines")]
+    inputs = ("spaced_rating_lines", "flag_catalog_lines")
+    paths = [table_path(awkward_dir, name) for name in inputs]
     stages = ("ratings", "catalog_lines", "similarities", "neighbors")
     publish_neighbors(spark, *paths, output_dir, COSINE_FLAGS)
 
@@ -88,7 +89,7 @@ def test_a_refreshed_table_equals_a_rebuild(spark, awkward_dir, output_dir, metr
 
 
 @pytest.mark.parametrize("stopped_in", ["similarities", "snapshots"])
-def test_a_backfill_resumes_at_the_first_unfinished_year(spark, awkward_dir, output_dir, stopped_in):
+def test_a_backfill_resumes_at_the_unfinished_year(spark, awkward_dir, output_dir, stopped_in):
     with stopped_while_writing(stopped_in, after=1):
         maintenance.yearly_similarity_backfill(spark, awkward_dir, output_dir)
     assert writes_to(output_dir, "snapshots") == 1

@@ -28,7 +28,12 @@ STREAMS = [
     (loading.stream_catalog_upsert, COLLAPSED_CATALOG_SQL, ["movies"], "catalog"),
     (totals.stream_user_means, results_sql.USER_TOTALS_SQL, ["ratings"], "user_means"),
     (totals.stream_trending_movies, results_sql.TRENDING_MOVIES_SQL, ["ratings"], "trending"),
-    (totals.stream_rating_changes, results_sql.MOVIE_TOTALS_SQL, ["rating_changes"], "movie_totals"),
+    (
+        totals.stream_rating_changes,
+        results_sql.MOVIE_TOTALS_SQL,
+        ["rating_changes"],
+        "movie_totals",
+    ),
     (similarity.stream_similarity_table, results_sql.STRONG_COSINES_SQL, ["ratings"], "cells"),
     (similarity.stream_target_neighbors, results_sql.TARGET_TOP_TEN_SQL, ["ratings"], "top_movies"),
     (
@@ -94,7 +99,8 @@ def test_a_late_upsert_does_not_undo_a_delete(spark, tmp_path):
     output_dir = str(tmp_path / "out")
     assert tuples(totals.stream_rating_changes(spark, data_dir, output_dir)) == [(10, 1, 4.0)]
 
-    write_tables(data_dir, rating_changes=[(3, "upsert", 1, 10, 5.0, day), (4, "drop", 2, 10, 1.0, day)])
+    late = [(3, "upsert", 1, 10, 5.0, day), (4, "drop", 2, 10, 1.0, day)]
+    write_tables(data_dir, rating_changes=late)
     assert tuples(totals.stream_rating_changes(spark, data_dir, output_dir)) == [(10, 1, 4.0)]
     log = stored(spark, output_dir, "changes")
     assert tuples(quarantined(log).select("change_id", "reason")) == [(4, "unknown_op")]

@@ -109,7 +109,8 @@ def test_a_catalog_is_ordered_by_file_and_then_by_line(spark, inbox, output_dir)
     movies = load_catalog(spark, str(inbox), TAG_CATALOG, output_dir)
     assert tuples(movies) == [(1, "Lst", ["A", "B", "A", "C"], 3)]
     set_aside = quarantined(stored(spark, output_dir, "catalog_lines"))
-    assert tuples(set_aside.select("line_no", "line", "reason")) == [(2, "broken", "too_few_fields")]
+    findings = set_aside.select("line_no", "line", "reason")
+    assert tuples(findings) == [(2, "broken", "too_few_fields")]
 
 
 def test_no_text_file_is_loaded_twice(spark, inbox, output_dir):

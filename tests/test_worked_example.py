@@ -23,7 +23,7 @@ RATINGS = [(user, *rated) for user, history in HISTORIES.items() for rated in hi
 
 TAG_OF_FLAG = {0: "unknown", 1: "Action", 5: "Comedy", 8: "Drama", 15: "Sci-Fi", 18: "Western"}
 MOVIES = [
-    (movie, title, [int(flag in flags) for flag in range(19)], [TAG_OF_FLAG[flag] for flag in flags])
+    (movie, title, [int(i in flags) for i in range(19)], [TAG_OF_FLAG[i] for i in flags])
     for movie, title, flags in [
         (10, "Alpha (1990)", [18]),
         (20, "Café Beta (1991)", [1, 15]),
@@ -100,7 +100,8 @@ def test_scores(ratings):
     ],
 )
 def test_genre_overlap(spark, entries, overlap, expected):
-    pairs = frame(spark, "movie_id bigint, neighbor_id bigint", [(30, m) for m in range(10, 90, 10)])
+    rows = [(30, movie) for movie in range(10, 90, 10)]
+    pairs = frame(spark, "movie_id bigint, neighbor_id bigint", rows)
     assert [row[-1] for row in tuples(overlap.score(pairs, entries))] == expected
 
 
@@ -172,4 +173,5 @@ def test_a_report_shows_the_id_of_an_unlisted_movie(run_on_text):
 def test_publishing_from_text_files(spark, run_on_text, tmp_path):
     run_on_text("publish", "cosine_flags", "--strength-gt=1", "--partitions=3")
     lists = stored(spark, tmp_path / "out", "neighbors").where("movie_id = 30")
-    assert tuples(lists.select("content_rank", "neighbor_id")) == [(1, 20), (2, 60), (3, 40), (4, 10)]
+    in_order = tuples(lists.select("content_rank", "neighbor_id"))
+    assert in_order == [(1, 20), (2, 60), (3, 40), (4, 10)]
