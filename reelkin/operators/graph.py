@@ -19,7 +19,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     polylogarithmically many passes even on a long chain, and never add edges.
     """
 
-    def contract(edges: DataFrame, _: int) -> DataFrame:
+    def flatten(edges: DataFrame, _: int) -> DataFrame:
         # Large star: a movie hands its higher neighbours on to its lowest neighbour.
         lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
         edges = lookup(edges, lowest, "low", "left").selectExpr(
@@ -35,7 +35,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         return edges.groupBy("high", "low").agg(F.max("active").alias("active"))
 
     edges = materialize(pairs.selectExpr("movie_b AS high", "movie_a AS low"))
-    return until_settled(edges, contract).toDF("movie_id", "component_id")
+    return until_settled(edges, flatten).toDF("movie_id", "component_id")
 
 
 def centrality(neighbors: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Similarity of movies, judged by the users who rated both.
+"""Similarity of movies, from the ratings of the users who rated both.
 
 With ``a`` the rating of the lower movie id and ``b`` that of the higher, the metrics are:
 

@@ -3,10 +3,13 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_shuffle_setting_lock = RLock()
+
 
 def create_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and credentials come from ``spark-submit``."""
@@ -15,6 +18,8 @@ def create_session(app_name: str, settings: dict[str, str] | None = None) -> Spa
         "spark.sql.adaptive.enabled": "true",
         # Split the partition of a hit movie even where that costs one more shuffle afterwards.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Iterative jobs and streams run the same stages again and again; compile each only once.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording a Python call site for every column expression slows down plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
@@ -27,18 +32,20 @@ def create_session(app_name: str, settings: dict[str, str] | None = None) -> Spa
 def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Run the enclosed actions with this many shuffle partitions, or the session's if ``None``.
 
-    Unlike ``repartition``, this leaves adaptive execution free to split a skewed partition.
+    Unlike ``repartition``, this leaves adaptive execution free to split a skewed partition. The
+    setting is the session's, so threads that each want their own take turns.
     """
     if partitions is None:
         yield
         return
     setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    with _shuffle_setting_lock:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:

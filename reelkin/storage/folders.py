@@ -60,7 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     file_system, path = _resolve(spark, folder)
     file_system.deleteOnExit(path)
-    stored = spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(literal_path(folder))
     _own_folders[stored] = folder
     return stored
 

@@ -6,6 +6,7 @@ half-way leaves the earlier contents readable. A table has one writer at a time.
 """
 
 import hashlib
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -21,6 +22,7 @@ from reelkin.storage.folders import finished_subfolders, literal_path
 DELETED = "deleted"
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
+_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>[a-z]+)-(?P<attempt>[0-9a-f]+)-(?P<label>.+)")
 
 
 class _Commit(NamedTuple):
@@ -140,16 +142,18 @@ class StoredTable:
         return [commit.path for commit in commits[: len(commits) - len(_in_force(commits))]]
 
     def _commits(self) -> list[_Commit]:
-        commits = []
-        for name in finished_subfolders(self.spark, self.path):
-            number, kind, _, label = name.split("-", 3)
-            commits.append(_Commit(int(number), kind, label, f"{self.path}/{name}"))
-        return commits
+        names = map(_FOLDER_NAME.fullmatch, finished_subfolders(self.spark, self.path))
+        return [
+            _Commit(int(name["number"]), name["kind"], name["label"], f"{self.path}/{name[0]}")
+            for name in names
+            if name
+        ]
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> _Commit:
         number = max((commit.number for commit in self._commits()), default=0) + 1
         path = f"{self.path}/{number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
-        rows.write.save(path, format=self._file_format, partitionBy=self._partition_by or None)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(path, format=self._file_format, partitionBy=self._partition_by or None)
         self._schema = StructType([field for field in rows.schema if field.name != DELETED])
         return _Commit(number, kind, label, path)
 

@@ -81,7 +81,7 @@ def stream_same_sitting_pairs(
     history = StoredTable(
         spark,
         f"{folder}/history",
-        schema="user_id bigint, movie_id bigint, rated_at timestamp, n bigint",
+        schema="user_id bigint, movie_id bigint, rated_at timestamp, n bigint, batch string",
     )
     pairs = StoredTable(
         spark,
@@ -91,16 +91,14 @@ def stream_same_sitting_pairs(
     )
 
     def count_pairs(ratings: DataFrame, label: str) -> None:
-        arrived = materialize(timed_cells(ratings))
-        # The history is written last, so a repeated batch never finds itself in it unpaired.
-        if label not in pairs.labels():
-            earlier = history.read(matching=arrived.select("user_id"))
-            added = materialize(_sum_sittings(close_co_ratings(arrived, earlier, within_seconds)))
-            stored = pairs.read(matching=added.select(PAIR_KEY))
-            pairs.upsert(_sum_sittings(added.union(stored)), label)
-            discard(added)
-        history.append(arrived, label)
-        discard(arrived)
+        history.append(timed_cells(ratings).withColumn("batch", F.lit(label)), label)
+        arrived = history.written(label).drop("batch")
+        known = history.read(matching=arrived.select("user_id"))
+        earlier = known.where(F.col("batch") != label).drop("batch")
+        added = materialize(_sum_sittings(close_co_ratings(arrived, earlier, within_seconds)))
+        stored = pairs.read(matching=added.select(PAIR_KEY))
+        pairs.upsert(_sum_sittings(added.union(stored)), label)
+        discard(added)
 
     arriving = stream_ratings(spark, data_dir, pace.files_per_batch)
     run_batches(arriving, folder, pace, count_pairs)

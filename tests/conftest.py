@@ -18,6 +18,10 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            # These three only trim fixed costs that add up over thousands of tiny stages.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
             "spark.ui.showConsoleProgress": "false",
         },
     )

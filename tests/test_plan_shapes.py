@@ -1,16 +1,36 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelkin.operators import similarity
 from reelkin.operators.neighbors import PEARSON_RULE, all_neighbors
 from reelkin.operators.pairs import Pairing, co_rated_cells
-from reelkin.operators.similarity import sums_for
+from reelkin.operators.ratings import center_ratings
 from reelkin.plans.presets import PRESETS
 from reelkin.plans.similar_movies import similar_movies
 from reelkin.sources.tables import read_ratings, read_table
+from reelkin.storage.folders import materialize_measured
+from tests.support import assert_same_rows
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Make small tables too large to broadcast, and small skew worth splitting."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
 
 
 @pytest.fixture
@@ -31,11 +51,31 @@ def test_a_lookup_stays_in_the_jvm_and_joins_only_on_keys(spark, sample_dir, exp
 
 
 def test_the_target_reaches_the_scan(spark, sample_dir, explain):
-    entries = read_table(spark, sample_dir, "movies")
-    plan = explain(similar_movies(read_ratings(spark, sample_dir), entries, PRESETS["pearson"]))
+    with mock.patch.object(similarity, "materialize_measured", wraps=materialize_measured) as step:
+        similarity.target_scores(read_ratings(spark, sample_dir), 50)
+    plan = explain(step.call_args.args[0])
     assert re.search(r"PushedFilters: .*[ \[]EqualTo\(movie_id,50\).*\nReadSchema: .*rating", plan)
 
 
+def test_a_large_audience_is_not_broadcast(spark, awkward_dir, explain, as_if_large):
+    ratings = read_ratings(spark, awkward_dir)
+    few = similarity.target_scores(ratings, 50)
+    with mock.patch.object(similarity, "_MOST_BROADCAST_RATERS", 10):
+        many = similarity.target_scores(ratings, 50)
+    assert "Broadcast" in explain(few)
+    assert "Broadcast" not in explain(many)
+    assert_same_rows(many, few)
+
+
+def test_a_lookup_splits_a_user_who_holds_a_third_of_the_rows(spark, explain, as_if_large):
+    ratings = spark.range(0, 90_000, numPartitions=16).selectExpr(
+        "if(id % 3 = 0, -1, id) AS user_id", "id AS movie_id", "double(id % 5) AS rating"
+    )
+    cells = center_ratings(ratings).groupBy("user_id", "movie_id").sum("centered")
+    assert cells.toArrow().num_rows == 90_000
+    assert "SortMergeJoin(skew=true)" in explain(cells, "simple")
+
+
 def test_all_lists_shuffle_the_ratings_once_and_cut_before_ranking(spark, sample_dir, explain):
     neighbors = all_neighbors(read_ratings(spark, sample_dir), PEARSON_RULE)
     neighbors.collect()
@@ -48,5 +88,5 @@ def test_all_lists_shuffle_the_ratings_once_and_cut_before_ranking(spark, sample
 @pytest.mark.parametrize("metric", ["cosine", "centered"])
 def test_the_fan_out_is_not_coalesced_into_few_tasks(spark, sample_dir, metric):
     ratings = read_ratings(spark, sample_dir)
-    met = co_rated_cells(ratings, sums_for([metric]), pairing=Pairing(partitions=8))
+    met = co_rated_cells(ratings, similarity.sums_for([metric]), pairing=Pairing(partitions=8))
     assert met.select(F.spark_partition_id()).distinct().count() == 8
