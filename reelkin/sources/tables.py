@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators.ratings import usable_ratings
 from reelkin.sources.lines import input_fingerprint
+from reelkin.storage.folders import is_file
 
 _RATING_LINES = "line_no bigint, file_name string, line string"
 _CATALOG_LINES = "line_no bigint, line string"
@@ -47,8 +48,10 @@ def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """A table as a stream of the files that arrive in it."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # The file source insists on a folder or a pattern; braces make a pattern of a single file.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    if is_file(spark, table_path(data_dir, name)):
+        # The file source insists on a folder or a pattern; braces make a pattern of one file.
+        name = "{" + name + "}"
+    return reader.parquet(table_path(data_dir, name))
 
 
 def stream_ratings(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:

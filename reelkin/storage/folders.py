@@ -42,6 +42,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a path is that of a single file."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
 def finished_subfolders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` into which a Spark write has completed, sorted."""
     file_system, pattern = _resolve(spark, f"{literal_path(parent)}/*/_SUCCESS")

@@ -74,15 +74,20 @@ def test_a_backtest_credits_the_presets_whose_thresholds_let_a_good_pair_through
     data_dir = write_tables(tmp_path, ratings=ratings, movies=[(n, n) for n in range(1, 5)])
 
     rows = preset_backtest(spark, data_dir, train_shares=(0.95,)).collect()
-    values = {(row.preset, row.measure): row.value for row in rows}
-    assert {row.cutoff for row in rows} == {day(9).date()}
-    assert all(row.ci_low <= row.value <= row.ci_high for row in rows)
+    values, pooled = (
+        {(row.preset, row.measure): row.value for row in rows if row.cutoff == cutoff}
+        for cutoff in (day(9).date(), None)
+    )
+    assert len(rows) == 2 * len(values) == 40
+    assert pooled == pytest.approx(values)
+    assert all(row.ci_low <= row.value <= row.ci_high for row in rows if row.n)
     for preset in ("cosine_flags", "pearson"):
         assert values[preset, "hit_rate"] == values[preset, "ndcg"] == 0.75
         assert values[preset, "coverage"] == 0.25
         assert values[preset, "novelty"] == pytest.approx(log2(140 / 60))
     for preset in ("usernorm_flags", "cosine_tags"):
         assert values[preset, "hit_rate"] == values[preset, "coverage"] == 0
+        assert values[preset, "novelty"] is None
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ from reelkin.operators.changes import CurrentRatings, check_changes, winning_cha
 from reelkin.operators.incremental import SimilarityStore
 from reelkin.operators.neighbors import PEARSON_RULE, all_neighbors
 from reelkin.operators.ratings import RATING_KEY, latest_ratings
-from reelkin.operators.similarity import similarities
+from reelkin.operators.similarity import METRICS, similarities
 from reelkin.plans import maintenance, maintenance_sql, neighbors
 from reelkin.plans.presets import COSINE_FLAGS
 from reelkin.plans.similar_movies import publish_neighbors
@@ -67,7 +67,7 @@ def test_a_stopped_merge_leaves_the_table_and_a_repeat_changes_nothing(spark, tm
     assert_same_rows(maintenance.merge_rating_changes(spark, data_dir, output_dir), merged)
 
 
-@pytest.mark.parametrize("metric", ["cosine", "pearson"])
+@pytest.mark.parametrize("metric", METRICS)
 def test_a_refreshed_table_equals_a_rebuild(spark, awkward_dir, output_dir, metric):
     def refresh():
         return maintenance.refresh_similarity_table(spark, awkward_dir, output_dir, metric=metric)

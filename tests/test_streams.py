@@ -5,8 +5,10 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelkin.plans.loading_sql import COLLAPSED_CATALOG_SQL
+from reelkin.sources.tables import read_table
 from reelkin.storage.quarantine import quarantined
 from reelkin.streaming import loading, results_sql, similarity, totals
 from reelkin.streaming.batches import Pace
@@ -122,3 +124,11 @@ def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
         finally:
             query.stop()
         assert tuples(running.result()) == [(1, 2, 3.5, None)]
+
+
+def test_a_table_may_be_partitioned_by_load_date(spark, awkward_dir, tmp_path):
+    ratings = read_table(spark, awkward_dir, "ratings")
+    by_year = ratings.withColumn("load_date", F.trunc("load_date", "year"))
+    by_year.write.parquet(str(tmp_path / "ratings.parquet"), partitionBy="load_date")
+    means = totals.stream_user_means(spark, str(tmp_path))
+    assert_matches_sql(means, results_sql.USER_TOTALS_SQL, awkward_dir)
