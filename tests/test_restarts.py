@@ -67,35 +67,52 @@ def test_a_stopped_merge_leaves_the_table_and_a_repeat_changes_nothing(spark, tm
     assert_same_rows(maintenance.merge_rating_changes(spark, data_dir, output_dir), merged)
 
 
-@pytest.mark.parametrize("metric", METRICS)
-def test_a_refreshed_table_equals_a_rebuild(spark, awkward_dir, output_dir, metric):
-    def refresh():
-        return maintenance.refresh_similarity_table(spark, awkward_dir, output_dir, metric=metric)
+def valid_changes(spark, data_dir: str):
+    return check_changes(read_table(spark, data_dir, "rating_changes")).where("reason IS NULL")
 
-    with stopped_while_writing("cells", after=1):
-        refresh()
-    changed = refresh()
 
-    valid = check_changes(read_table(spark, awkward_dir, "rating_changes")).where("reason IS NULL")
-    winners = winning_changes(valid).select(*RATING_KEY, "rating")
-    untouched = read_ratings(spark, awkward_dir).join(winners, RATING_KEY, "anti")
-    rebuilt = similarities(untouched.select(winners.columns).union(winners.dropna()), metric)
+def rebuilt_similarities(spark, data_dir: str, metric: str):
+    winners = winning_changes(valid_changes(spark, data_dir)).select(*RATING_KEY, "rating")
+    untouched = read_ratings(spark, data_dir).join(winners, RATING_KEY, "anti")
+    return similarities(untouched.select(winners.columns).union(winners.dropna()), metric)
+
+
+@pytest.mark.parametrize("metric", METRICS)
+def test_a_refreshed_table_equals_a_rebuild(spark, awkward_dir, output_dir, metric):
+    changed = maintenance.refresh_similarity_table(spark, awkward_dir, output_dir, metric=metric)
     table = SimilarityStore(spark, output_dir, metric)
-    assert_same_rows(table.similarities(), rebuilt)
-    assert 0 < changed.count() < rebuilt.count() / 2
+    assert_same_rows(table.similarities(), rebuilt_similarities(spark, awkward_dir, metric))
+    assert 0 < changed.count() < table.similarities().count() / 2
 
-    table.apply(valid, "same_changes_again")
+    table.apply(valid_changes(spark, awkward_dir), "same_changes_again")
     assert table.changed_by("same_changes_again").isEmpty()
 
 
-@pytest.mark.parametrize("stopped_in", ["similarities", "snapshots"])
+@pytest.mark.parametrize("first_delivery", [None, 100])
+def test_a_stopped_refresh_counts_no_change_twice(spark, tmp_path, output_dir, first_delivery):
+    """The second run sees either the same feed or one that has grown in the meantime."""
+    tables = awkward_tables()
+    changes = tables.pop("rating_changes")
+    data_dir = write_tables(tmp_path / "in", **tables, rating_changes=changes[:first_delivery])
+    with stopped_while_writing("cells", after=1):
+        maintenance.refresh_similarity_table(spark, data_dir, output_dir)
+    if first_delivery:
+        write_tables(data_dir, rating_changes=changes[first_delivery:])
+    maintenance.refresh_similarity_table(spark, data_dir, output_dir)
+    table = SimilarityStore(spark, output_dir, "cosine")
+    assert_same_rows(table.similarities(), rebuilt_similarities(spark, data_dir, "cosine"))
+    with pytest.raises(ValueError, match="another metric"):
+        SimilarityStore(spark, output_dir, "pearson")
+
+
+@pytest.mark.parametrize("stopped_in", ["pearson_pairs", "snapshots"])
 def test_a_backfill_resumes_at_the_unfinished_year(spark, awkward_dir, output_dir, stopped_in):
     with stopped_while_writing(stopped_in, after=1):
         maintenance.yearly_similarity_backfill(spark, awkward_dir, output_dir)
     assert writes_to(output_dir, "snapshots") == 1
     snapshots = maintenance.yearly_similarity_backfill(spark, awkward_dir, output_dir)
     assert_matches_sql(snapshots, maintenance_sql.YEARLY_SNAPSHOTS_SQL, awkward_dir)
-    assert writes_to(output_dir, "similarities") == writes_to(output_dir, "snapshots")
+    assert writes_to(output_dir, "pearson_pairs") == writes_to(output_dir, "snapshots")
 
 
 def test_change_sets_keep_the_stored_lists_current(spark, tmp_path, output_dir):
