@@ -13,6 +13,16 @@ LEFT JOIN catalog theirs ON theirs.movie_id = n.neighbor_id
 
 TARGET_LOOKUP_SQL = f"SELECT * FROM ({TITLED_NEIGHBORS_SQL}) WHERE movie_id = 50"
 
+SHRUNK_NEIGHBORS_SQL = f"""
+WITH {USABLE}, {pair_scores("usable")}
+SELECT movie_id, neighbor_id, round(pearson * (strength / (strength + 25)), 9) AS score, strength,
+       pearson AS raw_score,
+       row_number() OVER (
+         PARTITION BY movie_id ORDER BY score DESC, strength DESC, neighbor_id)::INT AS rank
+FROM scores_both_ways WHERE score > 0.25
+QUALIFY rank <= 10
+"""
+
 REPORT_LINES_SQL = f"""
 WITH {USABLE}, {CATALOG}, {top_ten("usable", "half_centered", 0.7, 50)},
 shown AS (
@@ -66,6 +76,25 @@ FROM offers ANTI JOIN usable USING (user_id, movie_id)
 QUALIFY rank <= 10
 """
 
+FILLED_RECOMMENDATIONS_SQL = f"""
+WITH {USABLE}, personal AS ({USER_RECOMMENDATIONS_SQL}),
+chart AS (
+  SELECT movie_id, count(DISTINCT user_id) AS n_fans FROM usable WHERE rating >= 4
+  GROUP BY movie_id ORDER BY n_fans DESC, movie_id LIMIT 1000
+),
+choices AS (
+  SELECT user_id, movie_id, 'neighbors' AS source, rank AS place FROM personal
+  UNION ALL
+  SELECT user_id, movie_id, 'chart', -n_fans
+  FROM (SELECT * FROM (SELECT DISTINCT user_id FROM usable), chart)
+  ANTI JOIN usable USING (user_id, movie_id) ANTI JOIN personal USING (user_id, movie_id)
+)
+SELECT user_id, movie_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY source DESC, place, movie_id)::INT AS rank,
+       source
+FROM choices QUALIFY rank <= 10
+"""
+
 AUDIENCE_OVERLAPS = f"""{USABLE},
 links AS (
   SELECT *, count(*) OVER (PARTITION BY movie_id) AS audience

@@ -137,7 +137,10 @@ class StoredTable:
         return self._load([next(c for c in self._commits() if c.label == label)])
 
     def superseded(self) -> list[str]:
-        """The finished folders that current reads no longer need, for a retention policy."""
+        """The folders whose data files current reads no longer need, for a retention policy.
+
+        Their ``_SUCCESS`` markers must stay, as they record which labels have been applied.
+        """
         commits = self._commits()
         return [commit.path for commit in commits[: len(commits) - len(_in_force(commits))]]
 

@@ -49,7 +49,11 @@ def test_upserts_and_deletes(spark, tmp_path, compact_after):
     table.upsert(rows(spark, (3, "c"), (4, None, 1)), "third")
     table.upsert(rows(spark, (1, "sent again")), "second")
 
+    for folder in table.superseded():
+        for expired in Path(folder).glob("part-*"):
+            expired.unlink()
     reopened = StoredTable(spark, str(tmp_path), keys=["key"])
+    reopened.upsert(rows(spark, (1, "sent again")), "first")
     assert tuples(reopened.read()) == [(1, "a"), (2, "b"), (3, "c")]
     wanted = frame(spark, "key int", [(1,), (3,), (3,), (4,)])
     assert tuples(reopened.read(matching=wanted)) == [(1, "a"), (3, "c")]
