@@ -7,7 +7,7 @@ combined before its shuffle, and adaptive execution splits the join partition of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.frames import lookup
+from reelkin.operators.frames import literal_rows, lookup
 from reelkin.operators.iteration import repeat
 from reelkin.operators.ratings import RATING_KEY
 from reelkin.storage.folders import discard, materialize, materialize_measured
@@ -30,7 +30,8 @@ def restarting_walk(links: DataFrame, origin: int, iterations: int, damping: flo
         users = lookup(links, movies, "movie_id").groupBy("user_id").agg(to_user)
         return lookup(links, users, "user_id").groupBy("movie_id").agg(to_movie)
 
-    start = links.sparkSession.range(1).selectExpr(f"{origin:d}L AS movie_id", "1D AS probability")
+    certain = [{"movie_id": origin, "probability": 1.0}]
+    start = literal_rows(links.sparkSession, "movie_id bigint, probability double", certain)
     return repeat(start, walk, iterations).where("probability > 0")
 
 

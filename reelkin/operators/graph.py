@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.frames import lookup
+from reelkin.operators.frames import literal_rows, lookup
 from reelkin.operators.iteration import repeat, until_settled
 from reelkin.operators.neighbors import both_directions
 from reelkin.operators.pairs import PAIR_KEY
@@ -61,9 +61,7 @@ def centrality(neighbors: DataFrame, iterations: int, damping: float) -> DataFra
 def hops_from(neighbors: DataFrame, origin: int) -> DataFrame:
     """The fewest ``hops`` from ``origin`` along neighbour lists, and the lowest last ``via_id``."""
     edges = materialize(neighbors.select("movie_id", "neighbor_id"))
-    start = edges.sparkSession.range(1).selectExpr(
-        f"{origin:d}L AS movie_id", "bigint(NULL) AS via_id"
-    )
+    start = literal_rows(edges.sparkSession, "movie_id long, via_id long", [{"movie_id": origin}])
 
     def lowest_sender(arrivals: DataFrame) -> DataFrame:
         return arrivals.groupBy("neighbor_id").agg(F.min("movie_id"))

@@ -22,7 +22,7 @@ def partitions_for(spark: SparkSession, output_rows: float) -> int:
     """How many tasks should share a join that makes this many rows."""
     cores = spark.sparkContext.defaultParallelism
     whole_waves = cores * ceil(output_rows / _MOST_ROWS_PER_TASK / cores)
-    return max(1, min(whole_waves, ceil(output_rows / _FEWEST_ROWS_PER_TASK)))
+    return max(2, min(whole_waves, ceil(output_rows / _FEWEST_ROWS_PER_TASK)))
 
 
 def tiled_join(

@@ -47,25 +47,28 @@ def test_communities_find_cliques_joined_by_single_edges(spark):
     assert modularity == pytest.approx(61 / 64 - (2 * 31**2 + 2 * 32**2 + 2**2) / 128**2)
 
 
-def test_communities_of_the_sample_are_modular_and_connected(spark, sample_dir, tmp_path):
-    shelves = similarity_communities(spark, sample_dir, str(tmp_path))
+@pytest.mark.parametrize(("tables", "least"), [("sample_dir", 0.45), ("awkward_dir", 0.1)])
+def test_communities_are_modular_and_connected(spark, request, tmp_path, tables, least):
+    """In the awkward tables every shelf is tied to all the hits, so less modularity is on offer."""
+    data_dir = request.getfixturevalue(tables)
+    shelves = similarity_communities(spark, data_dir, str(tmp_path))
     modularity, n_ends = sql_row(
         f"""WITH {EDGES}, total AS (SELECT count(*) AS ends FROM edges)
         SELECT sum(inside / ends - pow(volume / ends, 2)), max(ends) FROM total, (
           SELECT count(*) AS volume, count_if(a.community_id = b.community_id) AS inside
           FROM edges JOIN shelves a USING (movie_id) JOIN shelves b ON b.movie_id = neighbor_id
           GROUP BY a.community_id)""",
-        sample_dir,
+        data_dir,
         shelves=shelves,
     )
-    assert modularity > 0.45
+    assert modularity > least
     assert stored(spark, tmp_path, "modularity").first().modularity == pytest.approx(modularity)
     assert shelves.groupBy().sum("degree").first()[0] == n_ends
     assert sql_row(
         f"""SELECT bool_and(sound) FROM (
           SELECT count(DISTINCT component_id) = 1 AND min(movie_id) = community_id AS sound
           FROM shelves JOIN ({COMPONENTS_SQL}) USING (movie_id) GROUP BY community_id)""",
-        sample_dir,
+        data_dir,
         shelves=shelves,
     ) == (True,)
 
