@@ -3,29 +3,30 @@
 All sampling is by a hash of the user id, so results repeat and a retried task makes the same draw.
 """
 
+import random
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import jaccard, nine_decimals
-from reelkin.operators.frames import lookup
+from reelkin.operators.frames import lookup, matching_rows
 from reelkin.operators.pairs import (
     CO_RATINGS,
     PAIR_KEY,
+    Pairing,
     PairSums,
     attach_to_both,
     co_raters_of,
     collapse,
     count_shared_users,
-    in_id_order,
     pair_sums,
     sum_by_pair,
     supported_movies,
 )
 from reelkin.operators.ratings import RATING_KEY, links, mean_per_link
 from reelkin.operators.similarity import METRICS, score, sums_for
-from reelkin.operators.tiles import tiled_join
 from reelkin.storage.folders import materialize
 
 # A user's fixed, uniform draw from [0, 1).
@@ -51,24 +52,25 @@ def audience_estimates(ratings: DataFrame, precision: int = 12) -> DataFrame:
 def sampled_similarities(
     ratings: DataFrame, metric: str, strength_gt: int, raters_per_movie: int = 4000
 ) -> DataFrame:
-    """Estimates of ``similarities`` under cosine or Pearson, from a sample of each movie's raters.
+    """Estimates of ``similarities`` that skip weak movies and use a sample of each movie's raters.
 
     A co-rating is drawn at the rate of its rarer movie and weighted by the inverse. Pairs with a
-    movie of at most ``raters_per_movie`` raters are therefore exact, and the cost of a popular
-    movie stops growing with its audience. Repeated rows raise a rater's chance with their weight.
+    movie of at most ``raters_per_movie`` raters are therefore exact, and no pair of popular movies
+    sums many more co-ratings than that. Repeated rows raise a rater's chance with their weight.
     """
-    sums = sums_for([metric])
-    chance = F.expr(f"least({raters_per_movie} / reach * n * n, 1)")
+    exact = sums_for([metric])
+    own_chance = f"least({raters_per_movie} / max(reach) * count(*) * count(*), 1)"
+    chance = "greatest(a.chance, b.chance)"
+    sampled = replace(
+        exact,
+        cell={**exact.cell, "chance": own_chance, "draw": f"max({_DRAW})"},
+        terms={name: f"{sql} / {chance}" for name, sql in exact.terms.items()},
+        where=f"a.draw < {chance}",
+    )
     supported = lookup(ratings, supported_movies(ratings, strength_gt), "movie_id")
-    cells = collapse(supported, sums, apart=["reach"])
-    cells = materialize(cells.withColumn("chance", chance).drop("reach"))
-    met = tiled_join(cells.where(f"{_DRAW} < chance"), cells, ["user_id"], ["movie_id"])
-    once = met.where("a.chance > b.chance OR (a.chance = b.chance AND a.movie_id < b.movie_id)")
-    weighted = {name: f"{sql} / greatest(a.chance, b.chance)" for name, sql in sums.terms.items()}
-    totals = sum_by_pair(in_id_order(once, "a", "b"), weighted)
+    totals = pair_sums(supported, sampled, strength_gt, Pairing(prune=False))
     strength = F.expr("bigint(rint(strength)) AS strength")
-    estimates = totals.select(*PAIR_KEY, score(metric).alias("score"), strength)
-    return estimates.where(F.col("strength") > strength_gt)
+    return totals.select(*PAIR_KEY, score(metric).alias("score"), strength)
 
 
 def score_quantiles(
@@ -92,31 +94,28 @@ def shared_audience_pairs(
     bands on average, and is missed about once in 900 times for agreeing in fewer than two of 32.
     Equal audiences agree in all.
     """
-    raters = materialize(links(ratings))
-    hashed = raters.select("movie_id", F.xxhash64("user_id").alias("user_hash"))
-    buckets = ", ".join(
-        f"xxhash64(min(hash(user_hash, {2 * band})), min(hash(user_hash, {2 * band + 1})))"
-        for band in range(bands)
-    )
+    # The low 32 bits of a hash times an odd number reorder the users, far cheaper than a new hash.
+    draw = random.Random(0)
+    minima = [f"min(hashed * {draw.getrandbits(31) | 1}L & 4294967295)" for _ in range(2 * bands)]
+    buckets = ", ".join(f"xxhash64({a}, {b})" for a, b in zip(minima[::2], minima[1::2]))
+    hashed = ratings.selectExpr("movie_id", "shiftrightunsigned(xxhash64(user_id), 32) AS hashed")
     movies = hashed.groupBy("movie_id").agg(
-        F.count("*").alias("audience"), F.expr(f"array({buckets}) AS buckets")
-    )
-    movies = materialize(movies.where(F.col("audience") > shared_gt))
-    placed = movies.selectExpr("movie_id", "audience", "posexplode(buckets) AS (band, bucket)")
-    collisions = (
-        tiled_join(placed, placed, ["band", "bucket"], ["movie_id"])
-        .where("a.movie_id < b.movie_id")
-        .where(f"least(a.audience, b.audience) >= {min_jaccard} * greatest(a.audience, b.audience)")
-        .selectExpr("a.movie_id AS movie_a", "b.movie_id AS movie_b")
+        F.count("*").alias("n_ratings"), F.expr(f"array({buckets}) AS buckets")
     )
-    enough = max(1, int(bands * min_jaccard**2 / 4))
-    candidates = collisions.groupBy(PAIR_KEY).count().where(F.col("count") >= enough)
+    # A bucket takes the place of a user, so a pair's strength is the number of its equal bands.
+    placed = materialize(movies.where(F.col("n_ratings") > shared_gt))
+    placed = placed.selectExpr("explode(buckets) AS user_id", "movie_id")
+    too_few = max(int(bands * min_jaccard**2 / 4) - 1, 0)
+    candidates = materialize(pair_sums(placed, CO_RATINGS, too_few, Pairing(deferred_share=1.0)))
+
+    raters = materialize(links(_of_movies_in(ratings, candidates)))
     shared = count_shared_users(candidates, raters).where(F.col("n_shared") > shared_gt)
-    return with_jaccard(shared, movies).where(F.col("jaccard") >= min_jaccard)
+    return with_jaccard(shared, raters).where(F.col("jaccard") >= min_jaccard)
 
 
-def with_jaccard(shared: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Add ``jaccard`` to pairs, from their ``n_shared`` and each movie's ``audience``."""
+def with_jaccard(shared: DataFrame, raters: DataFrame) -> DataFrame:
+    """Add ``jaccard`` to pairs, from their ``n_shared`` and their movies' distinct ``raters``."""
+    audiences = raters.groupBy("movie_id").agg(F.count("*").alias("audience"))
     overlap = jaccard(F.col("n_shared"), F.col("audience_a"), F.col("audience_b"))
     sized = attach_to_both(shared, audiences, "audience")
     return sized.select(*shared.columns, overlap.alias("jaccard"))
@@ -129,7 +128,7 @@ def strongest_pairs(ratings: DataFrame, one_in: int) -> DataFrame:
     reach their share of it are paired, and their counts are exact.
     """
     total = user_volumes(ratings).agg(F.sum("n_co_ratings")).first()[0] or 0
-    strongest = pair_sums(ratings, CO_RATINGS, strength_gt=max(total - 1, 0) // one_in)
+    strongest = pair_sums(ratings, CO_RATINGS, max(total - 1, 0) // one_in, Pairing(prune=True))
     return strongest.withColumn("total_strength", F.lit(total).cast("bigint"))
 
 
@@ -146,7 +145,7 @@ def user_volumes(ratings: DataFrame) -> DataFrame:
 
 
 def whole_vector_cosines(
-    ratings: DataFrame, min_score: float, raters_per_movie: int = 128
+    ratings: DataFrame, min_score: float, raters_per_movie: int = 48
 ) -> DataFrame:
     """Pairs whose whole rating vectors have a cosine, ``score``, of at least ``min_score``.
 
@@ -155,14 +154,20 @@ def whole_vector_cosines(
     user's history before any pair is made. The pairs that look close are then scored exactly.
     """
     means = materialize(mean_per_link(ratings, "value"))
-    norms = means.groupBy("movie_id").agg(F.expr("sqrt(sum(value * value)) AS norm"))
+    norms = materialize(means.groupBy("movie_id").agg(F.expr("sqrt(sum(value * value)) AS norm")))
     units = lookup(means, norms.where("norm > 0"), "movie_id")
-    units = materialize(units.selectExpr(*RATING_KEY, "value / norm AS value"))
+    units = units.selectExpr(*RATING_KEY, "value / norm AS value")
     sample = units.where(f"{_DRAW} < {raters_per_movie} * value * value")
     chance = f"least({raters_per_movie} * least(a.value * a.value, b.value * b.value), 1)"
     cell = {"n": "count(*)", "value": "sum(value)"}
     estimate = PairSums(cell, {"strength": "a.n * b.n", "dot": f"a.value * b.value / {chance}"})
-    candidates = pair_sums(sample, estimate).where(F.col("dot") >= 0.8 * min_score)
-    exact = sum_by_pair(co_raters_of(candidates, units), {"dot": "a.value * b.value"})
+    candidates = materialize(pair_sums(sample, estimate).where(F.col("dot") >= 0.65 * min_score))
+    co_rated = co_raters_of(candidates, materialize(_of_movies_in(units, candidates)))
+    exact = sum_by_pair(co_rated, {"dot": "a.value * b.value"})
     scored = exact.select(*PAIR_KEY, nine_decimals(F.col("dot")).alias("score"))
     return scored.where(F.col("score") >= min_score)
+
+
+def _of_movies_in(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    movies = pairs.select(F.explode(F.array(*PAIR_KEY)).alias("movie_id"))
+    return matching_rows(rows, movies)

@@ -27,8 +27,10 @@ from reelkin.storage.folders import materialize, materialize_measured
 
 PAIR_KEY = ["movie_a", "movie_b"]
 
-# Below this strength threshold, leaving out weak movies saves less than finding them costs.
-_PRUNE_FROM = 20
+# Below this strength threshold, or this many co-ratings, leaving out weak movies saves less than
+# finding them costs.
+_PRUNE_FROM_STRENGTH = 20
+_PRUNE_FROM_CO_RATINGS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -39,11 +41,13 @@ class PairSums:
     that the cell stands for. ``terms`` says what a user adds to a pair, from the cells ``a`` (the
     lower movie id) and ``b``, and includes ``strength``. ``relative`` adds columns to a cell that
     depend on ``mean_rating``, the mean of all its user's rows, taken from the cells' ``total``.
+    Only the cells ``a`` and ``b`` that meet the condition ``where`` are added up.
     """
 
     cell: Mapping[str, str]
     terms: Mapping[str, str]
     relative: Mapping[str, str] = field(default_factory=dict)
+    where: str = "true"
 
 
 @dataclass(frozen=True)
@@ -53,11 +57,13 @@ class Pairing:
     ``partitions`` is the number of join tasks, by default sized from the number of co-ratings.
     Users with more than ``heavy_rows`` rows are heavy. Up to ``deferred_share`` of the strength
     threshold is left to lookups: more of it pairs fewer heavy users but checks more candidates.
+    ``prune`` says whether to leave out weak movies first, by default where that is likely to pay.
     """
 
     partitions: int | None = None
     heavy_rows: int = 2048
     deferred_share: float = 0.5
+    prune: bool | None = None
 
 
 # Strength as the number of distinct users who rated both movies.
@@ -74,7 +80,7 @@ def pair_sums(
     The ratings are read more than once, first to size the join.
     """
     light, heavy = _light_and_heavy_cells(ratings, sums, (), strength_gt, pairing)
-    terms = pair_terms(_pair_in_place(light), sums.terms)
+    terms = pair_terms(_pair_in_place(light).where(sums.where), sums.terms)
     strong = F.col("strength") > strength_gt
     if heavy is None:
         return pair_totals(terms).where(strong)
@@ -82,7 +88,7 @@ def pair_sums(
     allowance = min(int(strength_gt * pairing.deferred_share), strength_gt, LARGEST_EARLY_LIMIT)
     deferred = _deferrable_cells(heavy, allowance)
     paired = heavy if deferred is None else heavy.join(deferred, RATING_KEY, "anti")
-    tiled = pair_terms(_pair_in_tiles(paired, ["movie_id"], pairing), sums.terms)
+    tiled = pair_terms(_pair_in_tiles(paired, ["movie_id"], pairing).where(sums.where), sums.terms)
     totals = pair_totals(terms.union(tiled))
     if deferred is not None:
         hopeful = totals.where(F.col("strength") > strength_gt - allowance)
@@ -166,14 +172,6 @@ def attach_to_both(pairs: DataFrame, per_movie: DataFrame, column: str) -> DataF
     return pairs
 
 
-def in_id_order(rows: DataFrame, one: str, other: str) -> DataFrame:
-    """``user_id`` and the cells named ``one`` and ``other``, with the lower movie id as ``a``."""
-    in_order = f"{one}.movie_id < {other}.movie_id"
-    return rows.selectExpr(
-        "user_id", f"if({in_order}, {one}, {other}) AS a", f"if({in_order}, {other}, {one}) AS b"
-    )
-
-
 def _light_and_heavy_cells(
     ratings: DataFrame, sums: PairSums, apart: Sequence[str], strength_gt: int, pairing: Pairing
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -182,11 +180,14 @@ def _light_and_heavy_cells(
     light_work, most_rows = activity.selectExpr(
         f"sum(n_rows / 2 * n_rows) FILTER (WHERE n_rows <= {pairing.heavy_rows})", "max(n_rows)"
     ).first()
-    if strength_gt >= _PRUNE_FROM:
+    any_heavy = (most_rows or 0) > pairing.heavy_rows
+    is_large = any_heavy or (light_work or 0) >= _PRUNE_FROM_CO_RATINGS
+    pruning_pays = is_large and strength_gt >= _PRUNE_FROM_STRENGTH
+    if pairing.prune or (pairing.prune is None and pruning_pays):
         ratings = _without_weak_movies(ratings, strength_gt, keep_for_means=bool(sums.relative))
 
     heavy = None
-    if (most_rows or 0) > pairing.heavy_rows:
+    if any_heavy:
         heavy_users = materialize(activity.where(F.col("n_rows") > pairing.heavy_rows))
         heavy = collapse(lookup(ratings, heavy_users, "user_id", "semi"), sums, apart)
         if sums.relative:
@@ -267,7 +268,7 @@ def _add_deferred(
     one_side = ends.join(_as_struct(cells.join(deferred, RATING_KEY, "semi")), "movie_id")
     # A user who is deferred for both movies is found from both ends.
     missed = _with_other_cell(one_side, cells).distinct()
-    return pair_totals(candidates.union(pair_terms(missed, sums.terms)))
+    return pair_totals(candidates.union(pair_terms(missed.where(sums.where), sums.terms)))
 
 
 def _as_struct(cells: DataFrame, name: str = "cell") -> DataFrame:
@@ -278,4 +279,8 @@ def _as_struct(cells: DataFrame, name: str = "cell") -> DataFrame:
 def _with_other_cell(one_side: DataFrame, cells: DataFrame) -> DataFrame:
     """From rows of a pair and a user's ``cell`` for one of its movies, find that for the other."""
     wanted = one_side.withColumn("movie_id", F.expr("if(movie_id = movie_a, movie_b, movie_a)"))
-    return in_id_order(wanted.join(_as_struct(cells, "other"), RATING_KEY), "cell", "other")
+    return wanted.join(_as_struct(cells, "other"), RATING_KEY).selectExpr(
+        "user_id",
+        "if(movie_id = movie_b, cell, other) AS a",
+        "if(movie_id = movie_b, other, cell) AS b",
+    )

@@ -67,6 +67,7 @@ def test_all_pairs_and_one_target_agree_with_exact_arithmetic(spark, rows):
         (10, Pairing(heavy_rows=10, deferred_share=1.0)),
         (10, Pairing(heavy_rows=4, deferred_share=1.0)),
         (22, Pairing()),
+        (22, Pairing(prune=True)),
         (22, Pairing(heavy_rows=10, deferred_share=1.0)),
     ],
 )
