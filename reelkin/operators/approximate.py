@@ -59,7 +59,7 @@ def sampled_similarities(
     sums many more co-ratings than that. Repeated rows raise a rater's chance with their weight.
     """
     exact = sums_for([metric])
-    own_chance = f"least({raters_per_movie} / max(reach) * count(*) * count(*), 1)"
+    own_chance = f"least({raters_per_movie} / max(n_rows) * count(*) * count(*), 1)"
     chance = "greatest(a.chance, b.chance)"
     sampled = replace(
         exact,

@@ -155,12 +155,12 @@ def supported_movies(ratings: DataFrame, strength_gt: int) -> DataFrame:
     """The movies that might have a pair stronger than ``strength_gt``; no other movie has one.
 
     A row adds to any one pair at most as many co-ratings as its user has rows for a single movie.
-    The sum of that over a movie's rows, its ``reach``, bounds the strength of all its pairs.
+    The sum of that over a movie's ``n_rows``, its ``reach``, bounds the strength of all its pairs.
     """
     repeated = collapse(ratings, CO_RATINGS).where("n > 1")
     repeaters = materialize(repeated.groupBy("user_id").agg(F.max("n").alias("most")))
-    reach = F.expr("sum(coalesce(most, 1)) AS reach")
-    movies = lookup(ratings, repeaters, "user_id", "left").groupBy("movie_id").agg(reach)
+    by_movie = lookup(ratings, repeaters, "user_id", "left").groupBy("movie_id")
+    movies = by_movie.agg(F.expr("count(*) AS n_rows"), F.expr("sum(coalesce(most, 1)) AS reach"))
     return materialize(movies.where(F.col("reach") > strength_gt))
 
 
@@ -212,7 +212,7 @@ def _with_relative(cells: DataFrame, sums: PairSums) -> DataFrame:
 
 def _without_weak_movies(ratings: DataFrame, strength_gt: int, keep_for_means: bool) -> DataFrame:
     """Rows kept for their user's mean get a null ``movie_id``, which pairs with nothing."""
-    supported = supported_movies(ratings, strength_gt)
+    supported = supported_movies(ratings, strength_gt).select("movie_id", "reach")
     if not keep_for_means:
         return lookup(ratings, supported, "movie_id", "semi")
     marked = lookup(ratings, supported, "movie_id", "left")

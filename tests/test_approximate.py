@@ -40,6 +40,13 @@ def test_sampling_touches_only_pairs_of_popular_movies(spark, sample_dir):
         assert sampled[pair][1] == pytest.approx(exact[pair][1], rel=0.1)
 
 
+def test_a_flood_of_copies_does_not_get_small_movies_sampled(spark):
+    rows = [(user, movie, 1.0 + (user + movie) % 5) for user in range(80) for movie in (1, 2)]
+    ratings = ratings_frame(spark, rows + [(0, 3, 4.0)] * 20_000)
+    exact = similarities(ratings, "cosine", 50)
+    assert tuples(sampled_similarities(ratings, "cosine", 50)) == tuples(exact)
+
+
 def test_whole_vector_cosine(spark, data_dir):
     n_clear, n_clear_found, n_found, n_right = sql_row(
         f"""SELECT count_if(e.score >= 0.6), count(f.score) FILTER (e.score >= 0.6),
