@@ -78,8 +78,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--preset", choices=PRESETS, required=True)
         command.add_argument("--ratings", required=True, help="path or URI of the rating lines")
         command.add_argument("--catalog", required=True, help="path or URI of the catalogue lines")
-        command.add_argument("--partitions", type=_positive, help="tasks for the join on users")
         _add_rule_options(command)
+    similar.add_argument("--partitions", type=_positive, help="least number of shuffle partitions")
+    publish.add_argument("--partitions", type=_positive, help="tasks for the join on users")
 
     load = text_command("load", _load)
     load.add_argument("--format", choices=_FORMATS, required=True)
@@ -139,7 +140,7 @@ def _similar(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every movie's neighbours, from text files."""
     paths = (args.ratings, args.catalog, args.output)
-    publish_neighbors(spark, *paths, _preset(args), strict=args.strict)
+    publish_neighbors(spark, *paths, _preset(args), strict=args.strict, partitions=args.partitions)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -21,7 +21,10 @@ DEFAULT_TARGET = 50
 
 @dataclass(frozen=True)
 class Preset:
-    """How to find neighbours, re-rank them by genre (if at all), read the input and report."""
+    """How to find neighbours, re-rank them by genre (if at all), read the input and report.
+
+    ``target`` and ``partitions``, the least number of shuffle partitions, are for one-movie runs.
+    """
 
     rule: NeighborRule
     overlap: Overlap | None

@@ -16,7 +16,7 @@ from reelkin.operators.similarity import similarities, target_scores, under_metr
 from reelkin.plans import presets
 from reelkin.plans.loading import ingest
 from reelkin.plans.presets import Preset
-from reelkin.session import concurrently, shuffle_partitions
+from reelkin.session import concurrently, min_shuffle_partitions
 from reelkin.sources.formats import as_catalog_entries
 from reelkin.sources.tables import read_ratings, read_table, table_path
 from reelkin.storage.folders import materialize, output_folder
@@ -44,7 +44,7 @@ def report_similar_movies(
     table ``similar_movies`` and the text ``report``. Paths are URIs of any Hadoop file system.
     """
     ratings, entries = _ingest_both(spark, ratings_path, catalog_path, output_dir, preset, strict)
-    with shuffle_partitions(spark, preset.partitions):
+    with min_shuffle_partitions(spark, preset.partitions):
         found = store(similar_movies(ratings, entries, preset), f"{output_dir}/similar_movies")
     lines = report_lines(_subject(entries, preset.target), found, preset.listings, preset.rule.k)
     write_report(lines, f"{output_dir}/report")
@@ -64,6 +64,7 @@ def publish_neighbors(
     preset: Preset,
     *,
     strict: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Publish every movie's re-ranked neighbours as ``<output_dir>/neighbors``, all at once.
 
@@ -79,7 +80,7 @@ def publish_neighbors(
     )
     pairs = StoredTable(spark, f"{output_dir}/similarities").ensure(
         label_of(ratings_label, rule.metric, rule.strength_gt),
-        lambda: similarities(ratings, rule.metric, rule.strength_gt, Pairing(preset.partitions)),
+        lambda: similarities(ratings, rule.metric, rule.strength_gt, Pairing(partitions)),
     )
 
     def ranked() -> DataFrame:

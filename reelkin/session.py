@@ -29,8 +29,8 @@ def create_session(app_name: str, settings: dict[str, str] | None = None) -> Spa
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Run the enclosed actions with this many shuffle partitions, or the session's if ``None``.
+def min_shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Run the enclosed actions with this many shuffle partitions, unless the session has more.
 
     Unlike ``repartition``, this leaves adaptive execution free to split a skewed partition. The
     setting is the session's, so threads that each want their own take turns.
@@ -41,7 +41,7 @@ def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[
     setting = "spark.sql.shuffle.partitions"
     with _shuffle_setting_lock:
         before = spark.conf.get(setting)
-        spark.conf.set(setting, partitions)
+        spark.conf.set(setting, max(partitions, int(before)))
         try:
             yield
         finally:

@@ -119,7 +119,8 @@ def stream_serve_requests(
 
     def answer(requests: DataFrame, label: str) -> None:
         # The answers themselves say what was asked before, so no state has to grow in memory.
-        fresh = materialize(requests.distinct().join(answers.read(), "request_id", "anti"))
+        answered = answers.read(matching=requests.select("request_id"))
+        fresh = materialize(requests.distinct().join(answered, "request_id", "anti"))
         answers.append(answer_lists(check_requests(fresh), scores), label)
         discard(fresh)
 

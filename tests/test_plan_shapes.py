@@ -12,6 +12,7 @@ from reelkin.operators.pairs import Pairing, co_rated_cells
 from reelkin.operators.ratings import center_ratings
 from reelkin.plans.presets import PRESETS
 from reelkin.plans.similar_movies import similar_movies
+from reelkin.session import min_shuffle_partitions
 from reelkin.sources.tables import read_ratings, read_table
 from reelkin.storage.folders import materialize_measured
 from tests.support import assert_same_rows
@@ -90,3 +91,10 @@ def test_the_fan_out_is_not_coalesced_into_few_tasks(spark, sample_dir, metric):
     ratings = read_ratings(spark, sample_dir)
     met = co_rated_cells(ratings, similarity.sums_for([metric]), pairing=Pairing(partitions=8))
     assert met.select(F.spark_partition_id()).distinct().count() == 8
+
+
+@pytest.mark.parametrize(("asked", "used"), [(100, "100"), (2, "8"), (None, "8")])
+def test_a_preset_never_lowers_the_parallelism_of_the_session(spark, asked, used):
+    with min_shuffle_partitions(spark, asked):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == used
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
