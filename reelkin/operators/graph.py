@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.frames import literal_rows, lookup
+from reelkin.operators.components import lowest_reachable
+from reelkin.operators.frames import literal_rows
 from reelkin.operators.iteration import repeat, until_settled
 from reelkin.operators.neighbors import both_directions
 from reelkin.operators.pairs import PAIR_KEY
@@ -13,29 +14,9 @@ from reelkin.storage.folders import materialize, materialize_measured
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
-    """``component_id``, the lowest id reachable, of each movie that is not itself that lowest.
-
-    Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014), which need
-    polylogarithmically many passes even on a long chain, and never add edges.
-    """
-
-    def flatten(edges: DataFrame, _: int) -> DataFrame:
-        # Large star: a movie hands its higher neighbours on to its lowest neighbour.
-        lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-        edges = lookup(edges, lowest, "low", "left").selectExpr(
-            "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS active"
-        )
-        # Small star: it does the same with its lower neighbours.
-        lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-        edges = lookup(edges, lowest, "high").selectExpr(
-            "if(low = lowest, high, low) AS high",
-            "lowest AS low",
-            "active OR low != lowest AS active",
-        )
-        return edges.groupBy("high", "low").agg(F.max("active").alias("active"))
-
-    edges = materialize(pairs.selectExpr("movie_b AS high", "movie_a AS low"))
-    return until_settled(edges, flatten).toDF("movie_id", "component_id")
+    """``component_id``, the lowest id reachable, of each movie that is not itself that lowest."""
+    links = pairs.selectExpr("movie_b AS high", "movie_a AS low")
+    return lowest_reachable(links).toDF("movie_id", "component_id")
 
 
 def centrality(neighbors: DataFrame, iterations: int, damping: float) -> DataFrame:

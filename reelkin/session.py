@@ -28,6 +28,18 @@ def create_session(app_name: str, settings: dict[str, str] | None = None) -> Spa
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Run the enclosed actions with one session setting changed, then put it back."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != str(value):
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def min_shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Run the enclosed actions with this many shuffle partitions, unless the session has more.
@@ -38,14 +50,9 @@ def min_shuffle_partitions(spark: SparkSession, partitions: int | None) -> Itera
     if partitions is None:
         yield
         return
-    setting = "spark.sql.shuffle.partitions"
-    with _shuffle_setting_lock:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, max(partitions, int(before)))
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, before)
+    name = "spark.sql.shuffle.partitions"
+    with _shuffle_setting_lock, setting(spark, name, max(partitions, int(spark.conf.get(name)))):
+        yield
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
