@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,10 +75,9 @@ def tune_recommender(
 ) -> DataFrame:
     """Search neighbour and factor models on rolling time splits, then retrain and publish the best.
 
-    Metrics and thresholds are tried first, and list lengths and genre weights then on the winner.
-    The trial with the highest NDCG at ``k`` over all splits is retrained on all ratings.
-    ``output_dir`` gets its ``model``, every user's ``recommendations`` and the ``trials``, which
-    are also returned.
+    Every entry of ``list_grid`` is tried with every list length and genre weight. The trial with
+    the highest NDCG at ``k`` over all splits is retrained on all ratings. ``output_dir`` gets its
+    ``model``, every user's ``recommendations`` and the ``trials``, which are also returned.
     """
     folder = output_folder(spark, output_dir, "tuning")
     ratings, entries = read_ratings(spark, data_dir), read_table(spark, data_dir, "movies")
@@ -116,20 +116,13 @@ def _search_lists(
     """All trials of a split share one pass over its co-ratings."""
     spark = entries.sparkSession
     scores = concurrently(spark, *(partial(_scores_for, fold.train, grid) for fold in folds))
-
-    def try_all(trials: Sequence[ListSettings]) -> dict[Settings, dict]:
-        lists = [_lists(fold_scores, entries, trials) for fold_scores in scores]
-        offers = [recommend_from_lists(fold.seen, own, k) for fold, own in zip(folds, lists)]
-        return _measure(folds, offers, trials, k)
-
-    results = try_all(grid)
-    variations = [
-        replace(_best(results), list_length=length, genre_weight=weight)
-        for length in list_lengths
-        for weight in genre_weights
+    trials = [
+        replace(settings, list_length=length, genre_weight=weight)
+        for settings, length, weight in product(grid, list_lengths, genre_weights)
     ]
-    untried = [settings for settings in variations if settings not in results]
-    return results | try_all(untried) if untried else results
+    lists = [materialize(_lists(fold_scores, entries, trials)) for fold_scores in scores]
+    offers = [recommend_from_lists(fold.seen, own, k) for fold, own in zip(folds, lists)]
+    return _measure(folds, offers, trials, k)
 
 
 def _try_factors(folds: list[Fold], settings: FactorSettings, k: int) -> dict[Settings, dict]:

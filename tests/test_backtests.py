@@ -105,7 +105,7 @@ def test_tuning_publishes_its_best_trial(
         factor_grid=factor_grid,
     ).collect()
     (chosen,) = [trial for trial in trials if trial.chosen]
-    assert len(trials) == 5 + len(factor_grid)
+    assert len(trials) == 2 * 2 * 2 + len(factor_grid)
     assert chosen.family == winner
     assert chosen.ndcg == max(trial.ndcg for trial in trials) > 0
 
