@@ -1,39 +1,39 @@
 """Densely linked groups of movies, by a parallel Louvain method (Blondel et al. 2008)."""
 
-from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.frames import lookup
-from reelkin.operators.iteration import until_settled
 from reelkin.operators.neighbors import both_directions
 from reelkin.operators.pairs import PAIR_KEY
 from reelkin.storage.folders import materialize, materialize_measured
 
+# A rise in modularity below this is float error.
+_NOISE = 1e-13
 
-def find_communities(
-    pairs: DataFrame, sweeps: int = 4, least_gain: float = 0.02
-) -> tuple[DataFrame, float]:
+
+def find_communities(pairs: DataFrame) -> tuple[DataFrame, float]:
     """``movie_id``, ``community_id`` (its lowest id) and ``degree``, and the modularity reached.
 
-    Nodes move to the neighbouring community that raises modularity most, ``sweeps`` times. Then
-    each community becomes one node, and this goes on while it adds at least ``least_gain``. Nodes
+    Nodes move to the neighbouring community that raises modularity most, until no move raises it.
+    Then each community becomes one node, and this goes on until none of those moves either. Nodes
     only move along edges, so no community spans two components.
     """
     ends = both_directions(pairs.select(PAIR_KEY)).toDF("node", "other")
     edges, total_weight = materialize_measured(ends.selectExpr("*", "1L AS weight"))
     movies = _singletons(edges).selectExpr("node AS movie_id", "community", "degree")
-    modularity, gain = _modularity(edges, total_weight), least_gain
-    while total_weight and gain >= least_gain:
-        move = partial(_move_nodes, edges, total_weight)
-        members = until_settled(_singletons(edges), move, at_most=sweeps).drop("degree")
+    modularity = 0.0
+    while total_weight:
+        nodes = materialize(_singletons(edges))
+        start = _modularity(edges, nodes, total_weight)
+        members, modularity = _settle(edges, nodes, total_weight, start)
+        if modularity == start:
+            break
         edges = materialize(_merge_nodes(edges, members))
-        gain = _modularity(edges, total_weight) - modularity
-        if gain > 0:
-            modularity += gain
-            movies = movies.withColumnRenamed("community", "node")
-            movies = lookup(movies, members, "node").drop("node")
+        movies = movies.withColumnRenamed("community", "node")
+        movies = lookup(movies, members.drop("degree"), "node").drop("node")
     names = movies.groupBy("community").agg(F.min("movie_id").alias("community_id"))
     named = lookup(movies, names, "community")
     return named.select("movie_id", "community_id", "degree"), modularity
@@ -44,15 +44,38 @@ def _singletons(edges: DataFrame) -> DataFrame:
     return degrees.withColumn("community", F.col("node"))
 
 
-def _move_nodes(edges: DataFrame, total_weight: int, nodes: DataFrame, sweep_no: int) -> DataFrame:
-    """Let nodes pick their best community.
+def _settle(
+    edges: DataFrame, nodes: DataFrame, total_weight: int, modularity: float
+) -> tuple[DataFrame, float]:
+    """Sweep until no node can gain by moving; return the nodes and their modularity.
 
-    A changing quarter of the nodes sits each sweep out, or neighbours would swap places for ever.
+    Neighbours that move at once can undo each other's gain. So only a changing share of the willing
+    nodes moves, and a sweep that does not raise modularity is tried again with fewer of them. The
+    node that gains most always moves, and alone it cannot fail.
     """
-    free = edges.where(f"node != other AND pmod(xxhash64(node, {sweep_no}), 4) != 0")
+    for sweep_no in count():
+        wishes, (n_willing, keenest) = materialize_measured(
+            _best_moves(edges, nodes, total_weight),
+            f"struct(count_if(gain > {_NOISE}), max(struct(gain, node)).node)",
+        )
+        if not n_willing:
+            return nodes, modularity
+        share, reached = 0.75, modularity
+        while reached <= modularity + _NOISE:
+            if share * n_willing < 1e-3:
+                return nodes, modularity
+            is_drawn = f"abs(xxhash64(node, {sweep_no}) / pow(2, 63)) < {share}"
+            moves = f"gain > {_NOISE} AND ({is_drawn} OR node = {keenest})"
+            moved = wishes.selectExpr("node", "degree", f"if({moves}, wish, home) AS community")
+            share, reached = share / 3, _modularity(edges, moved, total_weight)
+        nodes, modularity = moved, reached
+
+
+def _best_moves(edges: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
+    """Each node's ``home``, its ``wish`` and the ``gain`` in modularity if it alone moved there."""
     homes = nodes.selectExpr("node AS other", "community")
     ties = (
-        lookup(free, homes, "other")
+        lookup(edges.where("node != other"), homes, "other")
         .select("node", "community", "weight")
         .union(nodes.selectExpr("node", "community", "0L"))
         .groupBy("node", "community")
@@ -62,21 +85,30 @@ def _move_nodes(edges: DataFrame, total_weight: int, nodes: DataFrame, sweep_no:
     own = nodes.selectExpr("node", "degree", "community AS home")
     options = lookup(lookup(ties, own, "node"), volumes, "community")
     loss = f"degree / {total_weight} * (volume - if(community = home, degree, 0)) - weight"
-    best = F.expr(f"min(struct({loss}, community != home, community)).community AS community")
-    chosen = options.groupBy("node", "degree", "home").agg(best)
-    return chosen.selectExpr("node", "degree", "community", "community != home AS active")
+    chosen = options.groupBy("node", "degree", "home").agg(
+        F.expr(f"min(struct({loss} AS loss, community)) AS best"),
+        F.expr(f"min({loss}) FILTER (WHERE community = home) AS loss_at_home"),
+    )
+    gain = f"2 * (loss_at_home - best.loss) / {total_weight} AS gain"
+    return chosen.selectExpr("node", "degree", "home", "best.community AS wish", gain)
+
+
+def _between_communities(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    for end in ("node", "other"):
+        homes = nodes.selectExpr(f"node AS {end}", "community")
+        edges = lookup(edges, homes, end).withColumn(end, F.col("community")).drop("community")
+    return edges
 
 
-def _merge_nodes(edges: DataFrame, members: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The graph of communities. Edges inside one become its loop."""
-    joined = edges.join(members, "node").join(members.toDF("other", "other_community"), "other")
-    merged = joined.groupBy("community", "other_community").agg(F.sum("weight"))
-    return merged.toDF("node", "other", "weight")
+    merged = _between_communities(edges, nodes).groupBy("node", "other")
+    return merged.agg(F.sum("weight").alias("weight"))
 
 
-def _modularity(merged: DataFrame, total_weight: int) -> float:
-    """The modularity of a graph in which each node is one community."""
+def _modularity(edges: DataFrame, nodes: DataFrame, total_weight: int) -> float:
     inside = f"sum(if(node = other, weight, 0)) / {total_weight}"
     expected = f"pow(sum(weight) / {total_weight}, 2)"
-    terms = merged.groupBy("node").agg(F.expr(f"{inside} - {expected} AS term"))
-    return terms.agg(F.sum("term")).first()[0] or 0.0
+    communities = _between_communities(edges, nodes).groupBy("node")
+    terms = communities.agg(F.expr(f"{inside} - {expected} AS term"))
+    return terms.agg(F.sum("term")).first()[0]

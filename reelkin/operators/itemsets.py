@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.frames import lookup, union_all
+from reelkin.operators.pairs import SHARED_USERS, Pairing, co_raters_of, pair_sums
 from reelkin.storage.folders import discard, materialize, materialize_measured
 
 
@@ -17,24 +18,24 @@ def frequent_sets(likes: DataFrame, users_gt: int, one_user_in: int) -> DataFram
     """``movie_ids``, sorted, and ``n_users`` of each frequent set of two or more movies.
 
     A set is frequent if more than ``users_gt`` users like all of it, and at least one user in
-    ``one_user_in``. Rare movies are removed first, so a basket never holds more than
-    ``one_user_in`` times the mean number of likes per user.
+    ``one_user_in``.
 
-    Sets grow by one movie per pass. A *branch* is a frequent set, the higher movies that might
-    extend it (``rest``), and the number of users who have just that left in their baskets.
+    The frequent pairs come from the pair engine, which spreads or defers a huge basket. From there
+    sets grow by one movie per pass. A *branch* is a frequent set, the higher movies that might
+    extend it (``rest``), and the number of users who have just that left in their baskets. A rest
+    holds only frequent partners of the set's first movie, and never a whole basket.
     """
     likes = materialize(likes)
     min_users = max(users_gt + 1, ceil(likes.select("user_id").distinct().count() / one_user_in))
     frequent = likes.groupBy("movie_id").count().where(F.col("count") >= min_users)
-    baskets = lookup(likes, frequent, "movie_id", "semi").groupBy("user_id")
-    baskets = baskets.agg(F.expr("sort_array(collect_list(movie_id)) AS rest"))
-    roots = baskets.selectExpr(
-        "CAST(array() AS array<bigint>) AS movie_ids", "rest", "1L AS n_users"
-    )
-
-    found = []
-    branches, n_branches = materialize_measured(_grow(roots))
-    while n_branches or not found:
+    likes = materialize(lookup(likes, frequent, "movie_id", "semi"))
+    pairs = materialize(pair_sums(likes, SHARED_USERS, min_users - 1, Pairing(prune=False)))
+    found = [pairs.selectExpr("array(movie_a, movie_b) AS movie_ids", "strength AS n_users")]
+
+    starts = co_raters_of(pairs, likes).groupBy("user_id", F.expr("array(a.movie_id) AS movie_ids"))
+    starts = starts.agg(F.expr("sort_array(collect_list(b.movie_id)) AS rest"))
+    branches, n_branches = materialize_measured(_grow(starts.withColumn("n_users", F.lit(1))))
+    while n_branches:
         extended = branches.selectExpr("movie_ids", "explode(rest) AS next_id", "n_users")
         counts = extended.groupBy("movie_ids", "next_id").agg(F.sum("n_users").alias("n_users"))
         sets = materialize(counts.where(F.col("n_users") >= min_users))

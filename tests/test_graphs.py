@@ -1,10 +1,13 @@
 """Graph algorithms on shapes whose answers are known."""
 
 import random
+from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import pytest
 
+from reelkin.operators import itemsets
 from reelkin.operators.bipartite import dense_core
 from reelkin.operators.communities import find_communities
 from reelkin.operators.graph import connected_components, hops_from, spread_genres
@@ -47,6 +50,15 @@ def test_communities_find_cliques_joined_by_single_edges(spark):
     assert modularity == pytest.approx(61 / 64 - (2 * 31**2 + 2 * 32**2 + 2**2) / 128**2)
 
 
+def test_communities_grow_until_no_merge_raises_modularity(spark):
+    """Merging arcs of a and b movies on a ring of n pays exactly while 2ab < n."""
+    ring = [sorted((movie, (movie + 1) % 300)) for movie in range(300)]
+    shelves, _ = find_communities(frame(spark, PAIRS, ring))
+    shelf = dict(tuples(shelves.drop("degree")))
+    size = Counter(shelf.values())
+    assert all(2 * size[shelf[a]] * size[shelf[b]] >= 300 for a, b in ring if shelf[a] != shelf[b])
+
+
 @pytest.mark.parametrize(("tables", "least"), [("sample_dir", 0.45), ("awkward_dir", 0.1)])
 def test_communities_are_modular_and_connected(spark, request, tmp_path, tables, least):
     """In the awkward tables every shelf is tied to all the hits, so less modularity is on offer."""
@@ -89,5 +101,7 @@ def test_the_stored_core_is_its_own_core(spark, awkward_dir, tmp_path):
 def test_frequent_sets_with_a_user_who_likes_everything(spark):
     couples = [(movie // 2 * 10 + fan, movie) for movie in range(2400) for fan in (1, 2)]
     likes = frame(spark, LINKS, couples + [(-1, movie) for movie in range(2400)])
-    found = frequent_sets(likes, users_gt=2, one_user_in=10_000)
+    with mock.patch.object(itemsets, "_grow", wraps=itemsets._grow) as grow:
+        found = frequent_sets(likes, users_gt=2, one_user_in=10_000)
+    assert grow.call_args.args[0].selectExpr("max(size(rest))").first()[0] == 1
     assert sorted(tuples(found)) == [([movie, movie + 1], 3) for movie in range(0, 2400, 2)]
