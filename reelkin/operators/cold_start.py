@@ -3,10 +3,11 @@
 Take a movie, one of its best matches, and the set S of tags that the two share. Any movie that
 carries S just as that match does, and is more popular, would be at least as good. So the match is
 among the few most popular movies that carry S in that way, and an index of those few per subset
-of tags holds every answer. Movies with too many tags to list their subsets are joined tag by tag.
+of tags holds every answer. Movies with too many tags to list their subsets are joined tag by tag,
+once for each distinct bag of tags.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.frames import lookup
@@ -30,9 +31,9 @@ def tag_neighbors(tags: DataFrame, k: int, most_indexed_tags: int = 6) -> DataFr
     bags = tags.where(narrow).groupBy("movie_id", "n_ratings", "wanted").agg(bag)
     # Movies with equal tags ask one question. Lists hold a spare place for the movie itself.
     bags = bags.withColumn("asker", F.to_json("bag"))
-    wide = tags.where(~narrow).withColumn("asker", F.col("movie_id").cast("string"))
     questions = bags.where("wanted").select("asker", "bag").distinct()
     popular_first = [F.desc("n_ratings"), "movie_id"]
+    wide = materialize(_with_bag_names(tags.where(~narrow), popular_first, k + 1))
     index = materialize(top_k(_subsets(bags), ["subset"], popular_first, k + 1).drop("asker"))
 
     matches = _match_by_subset(questions, index).union(_match_by_tag(questions, index, wide))
@@ -45,6 +46,19 @@ def tag_neighbors(tags: DataFrame, k: int, most_indexed_tags: int = 6) -> DataFr
     return ranked.select("movie_id", "neighbor_id", "content_score", "n_ratings", "rank")
 
 
+def _with_bag_names(tags: DataFrame, order: list[Column | str], k: int) -> DataFrame:
+    """Add ``asker``, a hash of all a movie's tags, and whether it is ``offered`` for that bag.
+
+    Of movies with equal tags, only the first ``k`` in ``order`` can be on anyone's list.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "tag", "copies")).cast("string") for seed in (1, 2)]
+    movies = tags.groupBy("movie_id", "n_ratings").agg(F.concat_ws(" ", *halves).alias("asker"))
+    leaders = top_k(movies, ["asker"], order, k).select("movie_id", "rank")
+    movies = movies.join(leaders, "movie_id", "left")
+    named = movies.selectExpr("movie_id", "asker", "rank IS NOT NULL AS offered")
+    return lookup(tags, named, "movie_id")
+
+
 def _subsets(bags: DataFrame) -> DataFrame:
     """One row for each non-empty ``subset`` of a ``bag``."""
     masks = bags.withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(bag)) - 1))"))
@@ -63,12 +77,13 @@ def _match_by_subset(questions: DataFrame, index: DataFrame) -> DataFrame:
 
 def _match_by_tag(questions: DataFrame, index: DataFrame, wide: DataFrame) -> DataFrame:
     """Match every question with the wide movies, and wide movies with those in the index."""
+    wide_questions = wide.where("wanted").select("asker", "tag", "copies").distinct()
     asked = questions.selectExpr("asker", "inline(bag)", "true AS to_wide").union(
-        wide.where("wanted").selectExpr("asker", "tag", "copies", "explode(array(true, false))")
+        wide_questions.selectExpr("*", "explode(array(true, false))")
     )
     indexed = index.select("movie_id", "n_ratings", "bag").distinct()
     offered = indexed.selectExpr("movie_id", "n_ratings", "inline(bag)", "false AS to_wide").union(
-        wide.selectExpr("movie_id", "n_ratings", "tag", "copies", "true")
+        wide.where("offered").selectExpr("movie_id", "n_ratings", "tag", "copies", "true")
     )
     joined = tiled_join(
         asked.withColumnRenamed("asker", "id"),

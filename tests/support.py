@@ -109,6 +109,22 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def rows_made_by(result, operator: str) -> int:
+    """Run a query, and count the rows that its operators with this in their name put out."""
+
+    def total(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return total(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if operator in name else 0
+        return own + sum(total(node.children().apply(i)) for i in range(node.children().size()))
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan())
+
+
 def stored(spark, folder, name: str, **options):
     return StoredTable(spark, f"{folder}/{name}", **options).read()
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from reelkin.operators.cold_start import tag_neighbors
-from tests.support import frame, tuples
+from tests.support import frame, rows_made_by, tuples
 
 
 @pytest.mark.parametrize("most_indexed_tags", [0, 2, 6])
@@ -35,3 +35,21 @@ def test_against_brute_force(spark, most_indexed_tags):
     found = tag_neighbors(tags.selectExpr("*", "n_ratings <= 15 AS wanted"), 3, most_indexed_tags)
     expected = [row for movie in bags if popularity[movie] <= 15 for row in best_three(movie)]
     assert tuples(found) == sorted(expected)
+
+
+def test_movies_with_the_same_many_tags_are_not_all_paired(spark):
+    tags = spark.range(2000).selectExpr(
+        "id AS movie_id",
+        "explode(split('ABCDEFGH', '')) AS tag",
+        "1L AS copies",
+        "id AS n_ratings",
+        "true AS wanted",
+    )
+    found = tag_neighbors(tags, 2)
+    assert rows_made_by(found, "Join") < 5 * 2000
+    assert tuples(found.where("movie_id IN (0, 1999)")["movie_id", "rank", "neighbor_id"]) == [
+        (0, 1, 1999),
+        (0, 2, 1998),
+        (1999, 1, 1998),
+        (1999, 2, 1997),
+    ]
