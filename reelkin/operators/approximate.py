@@ -26,12 +26,14 @@ from reelkin.operators.pairs import (
     supported_movies,
 )
 from reelkin.operators.ratings import RATING_KEY, links, mean_per_link
-from reelkin.operators.similarity import METRICS, score, sums_for
+from reelkin.operators.similarity import METRICS, pivot_for, score, sums_for
 from reelkin.storage.folders import materialize
 
 # A user's fixed, uniform draw from [0, 1).
 _DRAW = "shiftrightunsigned(xxhash64(user_id), 11) / pow(2, 53)"
 
+RATERS_PER_MOVIE = 4000
+
 
 def audience_estimates(ratings: DataFrame, precision: int = 12) -> DataFrame:
     """Each movie's ``n_ratings``, ``n_raters`` and estimated number of co-rated ``n_partners``.
@@ -49,24 +51,31 @@ def audience_estimates(ratings: DataFrame, precision: int = 12) -> DataFrame:
     )
 
 
+def sampled_sums(exact: PairSums, raters_per_movie: int) -> PairSums:
+    """Unbiased estimates of exact sums, for ratings that carry their movie's ``n_rows``.
+
+    Cells are drawn before the join, at their movie's rate, and a co-rating is formed only from a
+    drawn cell. It thus has the chance of its rarer movie, and is weighted by the inverse. Repeated
+    rows raise a rater's chance with their weight.
+    """
+    chance = f"least({raters_per_movie} / max(n_rows) * count(*) * count(*), 1)"
+    return replace(
+        exact,
+        cell={**exact.cell, "chance": chance, "drawn": f"max({_DRAW}) < {chance}"},
+        terms={name: f"{sql} / greatest(a.chance, b.chance)" for name, sql in exact.terms.items()},
+        drawn="drawn",
+    )
+
+
 def sampled_similarities(
-    ratings: DataFrame, metric: str, strength_gt: int, raters_per_movie: int = 4000
+    ratings: DataFrame, metric: str, strength_gt: int, raters_per_movie: int = RATERS_PER_MOVIE
 ) -> DataFrame:
     """Estimates of ``similarities`` that skip weak movies and use a sample of each movie's raters.
 
-    A co-rating is drawn at the rate of its rarer movie and weighted by the inverse. Pairs with a
-    movie of at most ``raters_per_movie`` raters are therefore exact, and no pair of popular movies
-    sums many more co-ratings than that. Repeated rows raise a rater's chance with their weight.
+    Pairs with a movie of at most ``raters_per_movie`` raters are exact, and no pair of popular
+    movies sums many more co-ratings than that.
     """
-    exact = sums_for([metric])
-    own_chance = f"least({raters_per_movie} / max(n_rows) * count(*) * count(*), 1)"
-    chance = "greatest(a.chance, b.chance)"
-    sampled = replace(
-        exact,
-        cell={**exact.cell, "chance": own_chance, "draw": f"max({_DRAW})"},
-        terms={name: f"{sql} / {chance}" for name, sql in exact.terms.items()},
-        where=f"a.draw < {chance}",
-    )
+    sampled = sampled_sums(sums_for([metric], pivot_for(ratings, [metric])), raters_per_movie)
     supported = lookup(ratings, supported_movies(ratings, strength_gt), "movie_id")
     totals = pair_sums(supported, sampled, strength_gt, Pairing(prune=False))
     strength = F.expr("bigint(rint(strength)) AS strength")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.genres import clean_tags, flagged_genres
 from reelkin.functions.text import ascii_only, strip
-from reelkin.operators.frames import lookup
+from reelkin.operators.frames import literal_rows, lookup
+from reelkin.storage.folders import materialize
 
 
 def collapse_catalog(entries: DataFrame) -> DataFrame:
@@ -53,6 +54,20 @@ def with_titles(neighbors: DataFrame, entries: DataFrame) -> DataFrame:
     return with_both_ends(neighbors, movie_titles(entries), "title")
 
 
+def with_own_entries(
+    neighbors: DataFrame, entries: DataFrame, k: int
+) -> tuple[DataFrame, DataFrame]:
+    """One movie's list of at most ``k``, and the entries of only the movies that it names.
+
+    The ids are pushed into a single scan of the catalogue, before anything is aggregated.
+    """
+    rows = [row.asDict() for row in neighbors.take(k)]
+    ids = sorted({row[end] for row in rows for end in ("movie_id", "neighbor_id")})
+    own_entries = materialize(entries.where(F.col("movie_id").isin(ids)))
+    computed = literal_rows(neighbors.sparkSession, neighbors.schema, rows)
+    return computed.coalesce(1), own_entries.coalesce(1)
+
+
 def with_both_ends(neighbors: DataFrame, per_movie: DataFrame, column: str) -> DataFrame:
     """Add the movie's ``column`` and the neighbour's, as ``neighbor_<column>``; null if absent."""
     theirs = per_movie.selectExpr("movie_id AS neighbor_id", f"{column} AS neighbor_{column}")

@@ -9,7 +9,7 @@ ways, none of which changes the result:
 * With a strength threshold, movies that cannot reach it with any partner are left out.
 * With a strength threshold, the very heaviest users of a movie are not paired at all. They are
   too few to lift a pair over the threshold alone, so they are looked up afterwards, for the pairs
-  that the other users have brought close enough.
+  that the other users have brought close enough. Only their few much-repeated cells are paired.
 * What is left of the heavy users is joined in tiles that spread over the cluster.
 """
 
@@ -19,10 +19,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.operators.frames import lookup
+from reelkin.operators.frames import lookup, union_all
 from reelkin.operators.ranking import LARGEST_EARLY_LIMIT, top_k
 from reelkin.operators.ratings import RATING_KEY
 from reelkin.operators.tiles import partitioned_join, partitions_for, tiled_join
+from reelkin.session import shuffle_partitions, with_shuffle_partitions
 from reelkin.storage.folders import materialize, materialize_measured
 
 PAIR_KEY = ["movie_a", "movie_b"]
@@ -31,6 +32,8 @@ PAIR_KEY = ["movie_a", "movie_b"]
 # finding them costs.
 _PRUNE_FROM_STRENGTH = 20
 _PRUNE_FROM_CO_RATINGS = 10_000_000
+# A heavy user with no more repeated cells than this has all of them paired.
+_FEW_REPEATED_CELLS = 64
 
 
 @dataclass(frozen=True)
@@ -40,21 +43,29 @@ class PairSums:
     ``cell`` aggregates the rows of one user and movie, and includes ``n``, the number of rows
     that the cell stands for. ``terms`` says what a user adds to a pair, from the cells ``a`` (the
     lower movie id) and ``b``, and includes ``strength``. ``relative`` adds columns to a cell that
-    depend on ``mean_rating``, the mean of all its user's rows, taken from the cells' ``total``.
-    Only the cells ``a`` and ``b`` that meet the condition ``where`` are added up.
+    depend on ``means``, each of which divides its user's sums of two cell columns. If ``drawn``
+    names a cell column, only the pairs in which it is true for at least one cell are ever formed.
     """
 
     cell: Mapping[str, str]
     terms: Mapping[str, str]
     relative: Mapping[str, str] = field(default_factory=dict)
-    where: str = "true"
+    means: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    drawn: str | None = None
+
+    def __or__(self, other: "PairSums") -> "PairSums":
+        """The sums of both, to be taken in one pass."""
+        parts = ("cell", "terms", "relative", "means")
+        return PairSums(*({**getattr(self, part), **getattr(other, part)} for part in parts))
 
 
 @dataclass(frozen=True)
 class Pairing:
     """How the work is spread. No setting changes the result.
 
-    ``partitions`` is the number of join tasks, by default sized from the number of co-ratings.
+    ``partitions`` is the number of tasks for the join on users, and the least number for the
+    shuffle of the pairs. By default it is sized from the number of co-ratings.
+
     Users with more than ``heavy_rows`` rows are heavy. Up to ``deferred_share`` of the strength
     threshold is left to lookups: more of it pairs fewer heavy users but checks more candidates.
     ``prune`` says whether to leave out weak movies first, by default where that is likely to pay.
@@ -80,20 +91,23 @@ def pair_sums(
     The ratings are read more than once, first to size the join.
     """
     light, heavy = _light_and_heavy_cells(ratings, sums, (), strength_gt, pairing)
-    terms = pair_terms(_pair_in_place(light).where(sums.where), sums.terms)
-    strong = F.col("strength") > strength_gt
-    if heavy is None:
-        return pair_totals(terms).where(strong)
-
+    co_rated = [_pair_in_place(light, sums.drawn)]
     allowance = min(int(strength_gt * pairing.deferred_share), strength_gt, LARGEST_EARLY_LIMIT)
-    deferred = _deferrable_cells(heavy, allowance)
-    paired = heavy if deferred is None else heavy.join(deferred, RATING_KEY, "anti")
-    tiled = pair_terms(_pair_in_tiles(paired, ["movie_id"], pairing).where(sums.where), sums.terms)
-    totals = pair_totals(terms.union(tiled))
+    deferred = None
+    if heavy is not None:
+        if allowance > 0:
+            heavy, with_repeated = _set_repeats_apart(heavy, allowance, pairing)
+            co_rated += [_only_drawn(rows, sums) for rows in with_repeated]
+            deferred = _deferrable_cells(heavy, allowance)
+        paired = heavy if deferred is None else heavy.join(deferred, RATING_KEY, "anti")
+        co_rated.append(_pair_in_tiles(paired, ["movie_id"], pairing, sums.drawn))
+
+    terms = union_all(pair_terms(rows, sums.terms) for rows in co_rated)
+    totals = pair_totals(with_shuffle_partitions(terms, max(map(shuffle_partitions, co_rated))))
     if deferred is not None:
         hopeful = totals.where(F.col("strength") > strength_gt - allowance)
         totals = _add_deferred(hopeful, deferred, heavy, sums, strength_gt)
-    return totals.where(strong)
+    return totals.where(F.col("strength") > strength_gt)
 
 
 def co_rated_cells(
@@ -104,10 +118,10 @@ def co_rated_cells(
     Rows that differ in one of the columns ``apart`` stay in separate cells.
     """
     light, heavy = _light_and_heavy_cells(ratings, sums, apart, 0, pairing)
-    joined = _pair_in_place(light)
+    joined = _pair_in_place(light, sums.drawn)
     if heavy is None:
         return joined
-    return joined.union(_pair_in_tiles(heavy, ["movie_id", *apart], pairing))
+    return joined.union(_pair_in_tiles(heavy, ["movie_id", *apart], pairing, sums.drawn))
 
 
 def co_raters_of(pairs: DataFrame, cells: DataFrame) -> DataFrame:
@@ -191,7 +205,7 @@ def _light_and_heavy_cells(
         heavy_users = materialize(activity.where(F.col("n_rows") > pairing.heavy_rows))
         heavy = collapse(lookup(ratings, heavy_users, "user_id", "semi"), sums, apart)
         if sums.relative:
-            means = heavy.groupBy("user_id").agg(F.expr("sum(total) / sum(n) AS mean_rating"))
+            means = heavy.groupBy("user_id").agg(*map(F.expr, _means(sums)))
             heavy = _with_relative(lookup(heavy, means, "user_id"), sums)
         heavy = materialize(heavy.where("movie_id IS NOT NULL"))
         ratings = lookup(ratings, heavy_users, "user_id", "anti")
@@ -199,15 +213,22 @@ def _light_and_heavy_cells(
     partitions = pairing.partitions or partitions_for(ratings.sparkSession, light_work or 0)
     light = collapse(ratings.repartition(partitions, "user_id"), sums, apart)
     if sums.relative:
-        mean = F.expr("sum(total) OVER (PARTITION BY user_id) / sum(n) OVER (PARTITION BY user_id)")
-        light = _with_relative(light.withColumn("mean_rating", mean), sums)
-    return light, heavy
+        means = _means(sums, over="OVER (PARTITION BY user_id)")
+        light = _with_relative(light.selectExpr("*", *means), sums)
+    return with_shuffle_partitions(light, partitions), heavy
+
+
+def _means(sums: PairSums, over: str = "") -> list[str]:
+    return [
+        f"try_divide(sum({total}) {over}, sum({n}) {over}) AS {name}"
+        for name, (total, n) in sums.means.items()
+    ]
 
 
 def _with_relative(cells: DataFrame, sums: PairSums) -> DataFrame:
-    """Trade the ``mean_rating`` of cells for the columns that depend on it."""
+    """Trade the user's means for the columns that depend on them."""
     relative = {name: F.expr(sql) for name, sql in sums.relative.items()}
-    return cells.withColumns(relative).drop("mean_rating")
+    return cells.withColumns(relative).drop(*sums.means)
 
 
 def _without_weak_movies(ratings: DataFrame, strength_gt: int, keep_for_means: bool) -> DataFrame:
@@ -219,21 +240,57 @@ def _without_weak_movies(ratings: DataFrame, strength_gt: int, keep_for_means: b
     return marked.withColumn("movie_id", F.expr("if(reach IS NULL, NULL, movie_id)")).drop("reach")
 
 
-def _pair_in_place(cells: DataFrame) -> DataFrame:
+def _pair_in_place(cells: DataFrame, leads: str | None) -> DataFrame:
     """Pair cells that are partitioned by user. Both sides read the same shuffle."""
-    return partitioned_join(cells, cells, ["user_id"]).where("a.movie_id < b.movie_id")
+    leaders = cells.where(leads) if leads else cells
+    return _in_id_order(partitioned_join(leaders, cells, ["user_id"]), leads)
 
 
-def _pair_in_tiles(cells: DataFrame, spread_by: list[str], pairing: Pairing) -> DataFrame:
+def _pair_in_tiles(
+    cells: DataFrame, spread_by: list[str], pairing: Pairing, leads: str | None
+) -> DataFrame:
     joined = tiled_join(
-        cells,
+        cells.where(leads) if leads else cells,
         cells,
         ["user_id"],
         spread_by,
         tile_side=max(1, pairing.heavy_rows // 2),
         partitions=pairing.partitions,
     )
-    return joined.where("a.movie_id < b.movie_id")
+    return _in_id_order(joined, leads)
+
+
+def _in_id_order(joined: DataFrame, leads: str | None) -> DataFrame:
+    """Each two cells once, from a join in which ``a`` is any cell or one for which ``leads`` holds."""
+    in_order = "a.movie_id < b.movie_id"
+    if leads is None:
+        return joined.where(in_order)
+    return joined.where(f"{in_order} OR a.movie_id > b.movie_id AND NOT b.{leads}").selectExpr(
+        "user_id", f"if({in_order}, a, b) AS a", f"if({in_order}, b, a) AS b"
+    )
+
+
+def _only_drawn(co_rated: DataFrame, sums: PairSums) -> DataFrame:
+    return co_rated.where(f"a.{sums.drawn} OR b.{sums.drawn}") if sums.drawn else co_rated
+
+
+def _set_repeats_apart(
+    cells: DataFrame, allowance: int, pairing: Pairing
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The cells without the much-repeated ones and, if there are any, their co-ratings.
+
+    What a cell may add to a pair grows with its user's largest repeat count, so one rating sent
+    many times would keep all their cells from being deferred. Pairing that one cell is linear.
+    """
+    repeated = cells.where("n > 1").groupBy("user_id").agg(F.count("*").alias("n_repeated"))
+    repeaters, n_repeaters = materialize_measured(repeated)
+    if not n_repeaters:
+        return cells, []
+    stands_out = f"n > 1 AND (n_repeated <= {_FEW_REPEATED_CELLS} OR n > sqrt({allowance}))"
+    marked = lookup(cells, repeaters, "user_id", "left").withColumn("apart", F.expr(stands_out))
+    marked = materialize(marked.drop("n_repeated"))
+    co_rated = _pair_in_tiles(marked, ["movie_id"], pairing, "apart")
+    return marked.where("NOT apart").drop("apart"), [co_rated]
 
 
 def _deferrable_cells(cells: DataFrame, allowance: int) -> DataFrame | None:
@@ -243,8 +300,6 @@ def _deferrable_cells(cells: DataFrame, allowance: int) -> DataFrame | None:
     down that order defers every shared user that the other does, and the pair misses no more than
     that movie's ``slack``. Returns ``None`` if no cell can be deferred.
     """
-    if allowance < 1:
-        return None
     users = cells.groupBy("user_id").agg(F.count("*").alias("n_movies"), F.max("n").alias("most"))
     heaviest = top_k(
         lookup(cells, users, "user_id"), ["movie_id"], [F.desc("n_movies"), "user_id"], allowance
@@ -268,7 +323,7 @@ def _add_deferred(
     one_side = ends.join(_as_struct(cells.join(deferred, RATING_KEY, "semi")), "movie_id")
     # A user who is deferred for both movies is found from both ends.
     missed = _with_other_cell(one_side, cells).distinct()
-    return pair_totals(candidates.union(pair_terms(missed.where(sums.where), sums.terms)))
+    return pair_totals(candidates.union(pair_terms(_only_drawn(missed, sums), sums.terms)))
 
 
 def _as_struct(cells: DataFrame, name: str = "cell") -> DataFrame:

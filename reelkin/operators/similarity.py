@@ -13,8 +13,9 @@ With ``a`` the rating of the lower movie id and ``b`` that of the higher, the me
     numbered, so prefer ``centered`` for new work.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,20 +24,10 @@ from reelkin.functions.scores import clean_difference, cosine, pearson
 from reelkin.operators.frames import lookup
 from reelkin.operators.pairs import PAIR_KEY, Pairing, PairSums, collapse, pair_sums
 from reelkin.operators.ratings import RATING_KEY, user_means
-from reelkin.storage.folders import materialize_measured
+from reelkin.storage.folders import materialize, materialize_measured
 
 _MOST_BROADCAST_RATERS = 250_000
 
-# What one row adds to its cell.
-_MOMENTS = {"n": "1L", "total": "rating", "squares": "rating * rating"}
-
-# A cell's sum of deviations from the user's mean, and of their squares.
-_DEVIATION = clean_difference("total", "n * mean_rating")
-_DEVIATIONS = {
-    "dev": _DEVIATION,
-    "dev_squares": f"{clean_difference('squares', 'total * total / n')} + pow({_DEVIATION}, 2) / n",
-}
-
 # Each sum over a pair's co-ratings adds, per user, a value of cell a times a value of cell b.
 _FACTORS = {
     "strength": ("n", "n"),
@@ -45,6 +36,11 @@ _FACTORS = {
     "sum_aa": ("squares", "n"),
     "sum_bb": ("n", "squares"),
     "sum_ab": ("total", "total"),
+    "shifted_a": ("shifted", "n"),
+    "shifted_b": ("n", "shifted"),
+    "shifted_aa": ("shifted_squares", "n"),
+    "shifted_bb": ("n", "shifted_squares"),
+    "shifted_ab": ("shifted", "shifted"),
     "dev_aa": ("dev_squares", "n"),
     "dev_bb": ("n", "dev_squares"),
     "dev_ab": ("dev", "dev"),
@@ -56,32 +52,67 @@ _FACTORS = {
 class _Metric:
     formula: Callable[..., Column]
     sums: tuple[str, ...]
-    needs_user_means: bool = False
 
 
 _METRICS = {
     "cosine": _Metric(cosine, ("sum_ab", "sum_aa", "sum_bb")),
-    "pearson": _Metric(pearson, ("strength", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")),
-    "half_centered": _Metric(cosine, ("raw_a_dev_b", "sum_aa", "dev_bb"), needs_user_means=True),
-    "centered": _Metric(cosine, ("dev_ab", "dev_aa", "dev_bb"), needs_user_means=True),
+    "pearson": _Metric(
+        pearson, ("strength", "shifted_a", "shifted_b", "shifted_aa", "shifted_bb", "shifted_ab")
+    ),
+    "half_centered": _Metric(cosine, ("raw_a_dev_b", "sum_aa", "dev_bb")),
+    "centered": _Metric(cosine, ("dev_ab", "dev_aa", "dev_bb")),
 }
 METRICS = tuple(_METRICS)
 
 
-def sums_for(metrics: Sequence[str]) -> PairSums:
-    """The additive sums from which these metrics follow."""
-    needed = {"strength"}.union(*(_metric(name).sums for name in metrics))
-    return PairSums(
-        cell={name: f"sum({sql})" for name, sql in _MOMENTS.items()},
-        terms={name: f"a.{x} * b.{y}" for name, (x, y) in _FACTORS.items() if name in needed},
-        relative=_DEVIATIONS if any(_metric(name).needs_user_means for name in metrics) else {},
-    )
+def pivot_for(ratings: DataFrame, metrics: Sequence[str]) -> int:
+    """A whole number near the ratings, if the metrics need one.
 
+    A correlation does not change when a constant is taken off all ratings, and sums of small
+    numbers keep the digits that it depends on. Any typical rating will do, so few rows are read.
+    """
+    some = ratings.where("abs(rating) < 1e15").take(99) if "pearson" in metrics else []
+    return int(median_low(row.rating for row in some)) if some else 0
 
-def score(metric: str) -> Column:
+
+def sums_for(
+    metrics: Sequence[str], pivot: int = 0, only: str | None = None, prefix: str = ""
+) -> PairSums:
+    """The additive sums from which these metrics follow.
+
+    They cover ``only`` the rows that meet an SQL condition, and all names start with ``prefix``.
+    """
+    return named_sums({name for each in metrics for name in _metric(each).sums}, pivot, only, prefix)
+
+
+def named_sums(
+    names: Collection[str], pivot: int = 0, only: str | None = None, prefix: str = ""
+) -> PairSums:
+    """``strength`` and the sums with these names; see ``sums_for``."""
+    factors = {name: pair for name, pair in _FACTORS.items() if name in {"strength", *names}}
+    values = {value for pair in factors.values() for value in pair}
+    moments = _moments(pivot if "shifted" in values else None)
+    if only:
+        moments = {name: f"if({only}, {sql}, 0)" for name, sql in moments.items()}
+    cell = {prefix + name: f"sum({sql})" for name, sql in moments.items()}
+    terms = {prefix + name: f"a.{prefix}{x} * b.{prefix}{y}" for name, (x, y) in factors.items()}
+    if "dev" not in values:
+        return PairSums(cell, terms)
+
+    n, total, squares, mean = (prefix + name for name in ("n", "total", "squares", "mean_rating"))
+    deviation = clean_difference(total, f"{n} * {mean}")
+    scatter = clean_difference(squares, f"{total} * {total} / {n}")
+    relative = {
+        f"{prefix}dev": f"if({n} > 0, {deviation}, 0)",
+        f"{prefix}dev_squares": f"if({n} > 0, {scatter} + pow({deviation}, 2) / {n}, 0)",
+    }
+    return PairSums(cell, terms, relative, {mean: (total, n)})
+
+
+def score(metric: str, prefix: str = "") -> Column:
     """A metric's score, from the columns of ``sums_for``."""
     definition = _metric(metric)
-    return definition.formula(*map(F.col, definition.sums))
+    return definition.formula(*(F.col(prefix + name) for name in definition.sums))
 
 
 def pair_scores(
@@ -91,7 +122,8 @@ def pair_scores(
     pairing: Pairing = Pairing(),
 ) -> DataFrame:
     """Every pair stronger than ``strength_gt``: its ``strength`` and a column per metric."""
-    return _scored(pair_sums(ratings, sums_for(metrics), strength_gt, pairing), metrics)
+    sums = sums_for(metrics, pivot_for(ratings, metrics))
+    return _scored(pair_sums(ratings, sums, strength_gt, pairing), metrics)
 
 
 def similarities(
@@ -101,19 +133,36 @@ def similarities(
     return under_metric(pair_scores(ratings, [metric], strength_gt, pairing), metric)
 
 
+def similarities_then_and_now(
+    ratings: DataFrame, was_there: Column, metric: str, strength_gt: int
+) -> tuple[DataFrame, DataFrame]:
+    """``similarities`` of the rows for which ``was_there`` holds, and of all, from one pass."""
+    pivot = pivot_for(ratings, [metric])
+    sums = sums_for([metric], pivot) | sums_for([metric], pivot, "was_there", "old_")
+    totals = materialize(pair_sums(ratings.withColumn("was_there", was_there), sums, strength_gt))
+
+    def scored(prefix: str) -> DataFrame:
+        strength = F.col(f"{prefix}strength")
+        return totals.where(strength > max(strength_gt, 0)).select(
+            *PAIR_KEY, score(metric, prefix).alias("score"), strength.alias("strength")
+        )
+
+    return scored("old_"), scored("")
+
+
 def target_scores(ratings: DataFrame, target: int, metrics: Sequence[str] = METRICS) -> DataFrame:
     """The rows of ``pair_scores`` that hold ``target``, without scoring any other pair."""
-    return _scored(target_sums(ratings, target, metrics), metrics)
+    return _scored(target_sums(ratings, target, metrics, pivot_for(ratings, metrics)), metrics)
 
 
-def target_sums(ratings: DataFrame, target: int, metrics: Sequence[str]) -> DataFrame:
+def target_sums(ratings: DataFrame, target: int, metrics: Sequence[str], pivot: int) -> DataFrame:
     """The sums of the pairs that hold ``target``, in time linear in the ratings.
 
     Each user has one cell for the target, so joining it to their other rows multiplies nothing.
     Those cells are counted first. Unless the target is a hit they are few enough to broadcast, and
     the ratings of everyone else are dropped before any shuffle.
     """
-    sums = sums_for(metrics)
+    sums = sums_for(metrics, pivot)
     is_target = F.col("movie_id") == target
     raters = collapse(ratings.where(is_target), sums).drop("movie_id")
     raters, n_raters = materialize_measured(raters)
@@ -126,7 +175,7 @@ def target_sums(ratings: DataFrame, target: int, metrics: Sequence[str]) -> Data
     deviations = [f"{sql} AS {name}" for name, sql in sums.relative.items()]
     own = F.expr(f"struct({', '.join([*sums.cell, *deviations])})")
     raters = raters.withColumn("own", own).drop(*sums.cell)
-    moments = [f"{sql} AS {name}" for name, sql in _MOMENTS.items()]
+    moments = [f"{sql} AS {name}" for name, sql in _moments(pivot).items()]
     others = ratings.where(~is_target).selectExpr(*RATING_KEY, *moments)
     met = lookup(others, F.broadcast(raters) if few_raters else raters, "user_id")
     met = met.selectExpr("*", *deviations)
@@ -151,6 +200,15 @@ def by_metric(scores: DataFrame) -> DataFrame:
     return scores.unpivot(others, metrics, "metric", "score")
 
 
+def _moments(pivot: int | None) -> dict[str, str]:
+    """What one row adds to its cell."""
+    plain = {"n": "1L", "total": "rating", "squares": "rating * rating"}
+    if pivot is None:
+        return plain
+    shifted = f"(rating - {pivot:d})"
+    return plain | {"shifted": shifted, "shifted_squares": f"{shifted} * {shifted}"}
+
+
 def _metric(name: str) -> _Metric:
     if name not in _METRICS:
         raise ValueError(f"unknown metric {name!r}; choose from {', '.join(METRICS)}")

@@ -10,6 +10,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.session import with_shuffle_partitions
 from reelkin.storage.folders import materialize
 
 TILE_SIDE = 1024
@@ -79,6 +80,7 @@ def partitioned_join(
 
     Without ``partitions`` the sides must already be partitioned by the keys. The join is never
     turned into a broadcast, which would leave the whole fan-out to the tasks that read one side.
+    A shuffle of the result has at least as many partitions as the join.
     """
     if partitions:
         left, right = (side.repartition(partitions, *keys) for side in (left, right))
@@ -88,4 +90,5 @@ def partitioned_join(
         return f"struct({fields}) AS {name}"
 
     joined = left.alias("a").join(right.alias("b").hint("merge"), keys)
-    return joined.selectExpr(*keys, as_struct(left, "a"), as_struct(right, "b"))
+    joined = joined.selectExpr(*keys, as_struct(left, "a"), as_struct(right, "b"))
+    return with_shuffle_partitions(joined, partitions)

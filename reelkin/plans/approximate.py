@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators.approximate import (
+    RATERS_PER_MOVIE,
     audience_estimates,
     sampled_similarities,
     score_quantiles,
@@ -18,10 +19,18 @@ from reelkin.sources.tables import read_ratings
 
 
 def approx_neighbors_all_movies(
-    spark: SparkSession, data_dir: str, *, rule: NeighborRule = COSINE_RULE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rule: NeighborRule = COSINE_RULE,
+    raters_per_movie: int = RATERS_PER_MOVIE,
 ) -> DataFrame:
-    """Near-exact top-ten lists, skipping weak movies and sampling the raters of pairs of hits."""
-    estimates = sampled_similarities(read_ratings(spark, data_dir), rule.metric, rule.strength_gt)
+    """Near-exact top-ten lists, skipping weak movies and sampling the raters of pairs of hits.
+
+    A pair is estimated if both its movies have more than ``raters_per_movie`` ratings.
+    """
+    ratings = read_ratings(spark, data_dir)
+    estimates = sampled_similarities(ratings, rule.metric, rule.strength_gt, raters_per_movie)
     return top_neighbors(estimates, rule)
 
 

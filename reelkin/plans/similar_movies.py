@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.operators.catalog import movie_titles, with_titles
+from reelkin.operators.catalog import movie_titles, with_own_entries, with_titles
 from reelkin.operators.frames import union_all
 from reelkin.operators.neighbors import target_neighbors, top_neighbors
 from reelkin.operators.pairs import Pairing
@@ -16,7 +16,7 @@ from reelkin.operators.similarity import similarities, target_scores, under_metr
 from reelkin.plans import presets
 from reelkin.plans.loading import ingest
 from reelkin.plans.presets import Preset
-from reelkin.session import concurrently, min_shuffle_partitions
+from reelkin.session import concurrently, with_shuffle_partitions
 from reelkin.sources.formats import as_catalog_entries
 from reelkin.sources.tables import read_ratings, read_table, table_path
 from reelkin.storage.folders import materialize, output_folder
@@ -26,6 +26,8 @@ from reelkin.storage.table import StoredTable, for_lookups, label_of, store
 def similar_movies(ratings: DataFrame, entries: DataFrame, preset: Preset) -> DataFrame:
     """The titled and re-ranked neighbours of the preset's target."""
     neighbors = target_neighbors(ratings, preset.target, preset.rule)
+    neighbors = with_shuffle_partitions(neighbors, preset.partitions)
+    neighbors, entries = with_own_entries(neighbors, entries, preset.rule.k)
     return with_titles(preset.rerank(neighbors, entries), entries)
 
 
@@ -44,8 +46,7 @@ def report_similar_movies(
     table ``similar_movies`` and the text ``report``. Paths are URIs of any Hadoop file system.
     """
     ratings, entries = _ingest_both(spark, ratings_path, catalog_path, output_dir, preset, strict)
-    with min_shuffle_partitions(spark, preset.partitions):
-        found = store(similar_movies(ratings, entries, preset), f"{output_dir}/similar_movies")
+    found = store(similar_movies(ratings, entries, preset), f"{output_dir}/similar_movies")
     lines = report_lines(_subject(entries, preset.target), found, preset.listings, preset.rule.k)
     write_report(lines, f"{output_dir}/report")
     return found.selectExpr(

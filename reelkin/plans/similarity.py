@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelkin.operators.neighbors import partners_of
 from reelkin.operators.pairs import CO_RATINGS, PAIR_KEY, Pairing, co_rated_cells, pair_sums
 from reelkin.operators.ratings import center_ratings, recent_history, user_means
-from reelkin.operators.similarity import similarities, sums_for, target_scores
+from reelkin.operators.similarity import named_sums, similarities, target_scores
 from reelkin.plans.presets import DEFAULT_TARGET
 from reelkin.sources.tables import read_ratings
 from reelkin.storage.folders import materialize, output_folder
@@ -39,7 +39,8 @@ def co_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The additive sums of every co-rated pair, from which cosine and Pearson scores follow."""
-    return pair_sums(read_ratings(spark, data_dir), sums_for(["cosine", "pearson"]))
+    sums = named_sums(["sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab"])
+    return pair_sums(read_ratings(spark, data_dir), sums)
 
 
 def store_similarities(

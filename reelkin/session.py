@@ -3,12 +3,13 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
+from functools import lru_cache
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_shuffle_setting_lock = RLock()
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def create_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
@@ -40,19 +41,38 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
-@contextmanager
-def min_shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Run the enclosed actions with this many shuffle partitions, unless the session has more.
+def session_with(spark: SparkSession, name: str, value: str | int) -> SparkSession:
+    """A session that has the settings of ``spark`` but for one. Other queries are not affected."""
+    return _sibling(spark, frozenset((spark.conf.getAll | {name: str(value)}).items()))
+
+
+@lru_cache(maxsize=16)
+def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the shuffles of a DataFrame start out with."""
+    return int(rows.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
+
 
-    Unlike ``repartition``, this leaves adaptive execution free to split a skewed partition. The
-    setting is the session's, so threads that each want their own take turns.
+def with_shuffle_partitions(rows: DataFrame, at_least: int | None) -> DataFrame:
+    """``rows``, such that they and what is derived from them shuffle into this many partitions.
+
+    Unlike ``repartition``, this keeps the partial aggregation before a shuffle, and leaves adaptive
+    execution free to split a skewed partition.
     """
-    if partitions is None:
-        yield
-        return
-    name = "spark.sql.shuffle.partitions"
-    with _shuffle_setting_lock, setting(spark, name, max(partitions, int(spark.conf.get(name)))):
-        yield
+    if at_least is None or at_least <= shuffle_partitions(rows):
+        return rows
+    session, view = session_with(rows.sparkSession, _SHUFFLE_PARTITIONS, at_least), f"v{uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 # The folders that ``materialize`` made in this process. Nothing else is ever deleted.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[DataFrame]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +59,12 @@ def finished_subfolders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def subfolders(spark: SparkSession, parent: str, pattern: str) -> set[str]:
+    """The names in ``parent`` that match a pattern."""
+    file_system, glob = _resolve(spark, f"{literal_path(parent)}/{pattern}")
+    return {found.getPath().getName() for found in file_system.globStatus(glob) or []}
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
@@ -68,6 +78,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     file_system.deleteOnExit(path)
     stored = spark.read.schema(rows.schema).parquet(literal_path(folder))
     _own_folders[stored] = folder
+    _made_in_scope.get([]).append(stored)
     return stored
 
 
@@ -88,6 +99,18 @@ def discard(*finished: DataFrame) -> None:
             file_system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard at the end whatever this thread materializes in the enclosed code."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        discard(*made)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,26 +8,31 @@ half-way leaves the earlier contents readable. A table has one writer at a time.
 import hashlib
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelkin.operators.frames import literal_rows, matching_rows, union_all
 from reelkin.operators.ranking import top_k
-from reelkin.storage.folders import finished_subfolders, literal_path
+from reelkin.session import shuffle_partitions
+from reelkin.storage.folders import finished_subfolders, literal_path, subfolders
 
 DELETED = "deleted"
 
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
-_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>[a-z]+)-(?P<attempt>[0-9a-f]+)-(?P<label>.+)")
+# A full write replaces the table, and a compaction replaces the buckets that it holds.
+_FULL, _APPEND, _UPSERT, _COMPACTION = "full", "append", "upsert", "compaction"
+_FOLDER_NAME = re.compile(r"(\d+)-([a-z]+)(\d*)-[0-9a-f]+-(.+)")
 
 
 class _Commit(NamedTuple):
     number: int
     kind: str
+    n_buckets: int
     label: str
     path: str
 
@@ -43,6 +48,9 @@ class StoredTable:
     Appending or upserting under a label that is already there does nothing, which makes restarted
     jobs and replayed stream batches safe. ``keys`` is needed for upserts, and ``schema`` to read a
     table that may still be empty.
+
+    With ``bucket_by``, each write is partitioned by a hash of those columns, into as many buckets
+    as the first write had shuffle partitions. A small batch then reads and compacts only its own.
     """
 
     def __init__(
@@ -53,6 +61,7 @@ class StoredTable:
         keys: Sequence[str] = (),
         schema: StructType | str | None = None,
         partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
         file_format: str = "parquet",
         compact_after: int = 8,
     ):
@@ -61,6 +70,8 @@ class StoredTable:
         self.keys = list(keys)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
+        self._bucket_by = list(bucket_by)
+        self._buckets_in: dict[_Commit, set[str]] = {}
         self._file_format = file_format
         self._compact_after = compact_after
 
@@ -70,7 +81,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str = "run") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._load([self._commit(rows, _FULL, label)])
+        return self._load([self._commit(rows, _FULL, label).path])
 
     def ensure(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table if it was last written under ``label``, or else ``build()`` stored so."""
@@ -81,13 +92,15 @@ class StoredTable:
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless they were added under this label before."""
         if label not in self.labels():
-            self._commit(rows, _APPEND, label)
+            written = self._commit(rows, _APPEND, label)
+            if written.n_buckets:
+                self._compact(written)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or update one row per key, or delete it where a ``deleted`` column is true.
 
-        Only these rows are written. Reads overlay them on the older ones, and every
-        ``compact_after`` upserts the overlay is written out as a whole table.
+        Only these rows are written. Reads overlay them on the older ones, and a bucket that has
+        gathered ``compact_after`` such writes is written out whole.
         """
         commits = self._commits()
         if any(commit.label == label for commit in commits):
@@ -97,79 +110,120 @@ class StoredTable:
         if not commits:
             self._commit(_without_deleted(rows), _FULL, label)
             return
-        self._commit(rows, _UPSERT, label)
-        if len(_in_force(commits)) >= self._compact_after:
-            self._commit(self.read(), _FULL, label)
+        self._compact(self._commit(rows, _UPSERT, label))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows.
 
         ``matching`` holds some of the key columns and limits the result to its values, ahead of
-        the work of overlaying upserts.
+        the work of overlaying upserts. If it has those of ``bucket_by``, no other bucket is opened.
         """
-        commits = _in_force(self._commits())
-        if not commits:
-            if self._schema is None:
-                raise FileNotFoundError(f"no finished table in {self.path}")
-            return literal_rows(self.spark, self._schema)
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else matching_rows(rows, matching)
-
-        base = narrowed(self._load([commit for commit in commits if commit.kind != _UPSERT]))
-        upserts = [
-            self._load([commit]).withColumn("commit_no", F.lit(commit.number))
-            for commit in commits
-            if commit.kind == _UPSERT
-        ]
-        if not upserts:
-            return base
-        if not self.keys:
-            raise ValueError(f"{self.path} holds upserts, so reading it needs its keys")
-        changes = narrowed(union_all(upserts))
-        untouched = base.join(changes, self.keys, "anti")
-        if len(upserts) > 1:
-            changes = top_k(changes, self.keys, [F.desc("commit_no")], 1, "age")
-        return untouched.select(base.columns).union(_without_deleted(changes).select(base.columns))
+        commits, buckets = self._commits(), None
+        if not commits and self._schema is None:
+            raise FileNotFoundError(f"no finished table in {self.path}")
+        if matching is not None and commits and commits[-1].n_buckets:
+            if self._bucket_by and set(self._bucket_by) <= set(matching.columns):
+                touched = matching.select(self._bucket(commits[-1].n_buckets)).distinct()
+                buckets = {f"bucket={row[0]}" for row in touched.collect()}
+        return self._overlay(self._in_force(buckets), matching)
 
     def written(self, label: str) -> DataFrame:
         """The rows that were written under ``label``, deletions included."""
-        return self._load([next(c for c in self._commits() if c.label == label)])
+        commit = next(commit for commit in self._commits() if commit.label == label)
+        return self._load([commit.path], commit.kind == _UPSERT).drop("bucket")
 
     def superseded(self) -> list[str]:
         """The folders whose data files current reads no longer need, for a retention policy.
 
         Their ``_SUCCESS`` markers must stay, as they record which labels have been applied.
         """
-        commits = self._commits()
-        return [commit.path for commit in commits[: len(commits) - len(_in_force(commits))]]
+        in_force = self._in_force(None)
+        return [commit.path for commit in self._commits() if commit not in in_force]
 
     def _commits(self) -> list[_Commit]:
         names = map(_FOLDER_NAME.fullmatch, finished_subfolders(self.spark, self.path))
         return [
-            _Commit(int(name["number"]), name["kind"], name["label"], f"{self.path}/{name[0]}")
+            _Commit(int(name[1]), name[2], int(name[3] or 0), name[4], f"{self.path}/{name[0]}")
             for name in names
             if name
         ]
 
+    def _buckets(self, commit: _Commit) -> set[str]:
+        """The subfolders of a write. A table without buckets has one, the folder itself."""
+        if commit.n_buckets and commit not in self._buckets_in:
+            self._buckets_in[commit] = subfolders(self.spark, commit.path, "bucket=*")
+        return self._buckets_in.get(commit, {""})
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(n_buckets))
+
+    def _in_force(self, wanted: set[str] | None) -> dict[_Commit, set[str]]:
+        """Of the wanted buckets, or of all, those in each write that no later one replaces."""
+        in_force, replaced = {}, set()
+        for commit in reversed(self._commits()):
+            buckets = self._buckets(commit) - replaced
+            if buckets := buckets if wanted is None else buckets & wanted:
+                in_force[commit] = buckets
+            if commit.kind == _COMPACTION:
+                replaced |= buckets
+            if commit.kind == _FULL or replaced == wanted:
+                break
+        return in_force
+
+    def _overlay(self, in_force: dict[_Commit, set[str]], matching: DataFrame | None) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else matching_rows(rows, matching)
+
+        base_paths, upserts = [], []
+        for commit, buckets in in_force.items():
+            paths = [f"{commit.path}/{bucket}" for bucket in sorted(buckets)]
+            if commit.kind == _UPSERT:
+                upserts.append(self._load(paths, True).withColumn("commit_no", F.lit(commit.number)))
+            else:
+                base_paths += paths
+        base = narrowed(self._load(base_paths)) if base_paths else self._load([])
+        if not upserts:
+            return base
+        if not self.keys:
+            raise ValueError(f"{self.path} holds upserts, so reading it needs its keys")
+        changes = narrowed(union_all(upserts))
+        untouched = base.join(changes, self.keys, "anti")
+        if len(upserts) > 1:
+            changes = top_k(changes, self.keys, [F.desc("commit_no")], 1, "age")
+        return untouched.select(base.columns).union(_without_deleted(changes).select(base.columns))
+
+    def _compact(self, latest: _Commit) -> None:
+        layers = Counter(chain(*self._in_force(self._buckets(latest)).values()))
+        if due := {bucket for bucket, count in layers.items() if count > self._compact_after}:
+            rows = self._overlay(self._in_force(due), None)
+            self._commit(rows, _COMPACTION if len(due) < latest.n_buckets else _FULL, latest.label)
+
     def _commit(self, rows: DataFrame, kind: str, label: str) -> _Commit:
-        number = max((commit.number for commit in self._commits()), default=0) + 1
-        path = f"{self.path}/{number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path, format=self._file_format, partitionBy=self._partition_by or None)
         self._schema = StructType([field for field in rows.schema if field.name != DELETED])
-        return _Commit(number, kind, label, path)
+        number, n_buckets = 1, shuffle_partitions(rows) if self._bucket_by else 0
+        for last in self._commits()[-1:]:
+            number, n_buckets = last.number + 1, last.n_buckets
+        partition_by = self._partition_by
+        if n_buckets:
+            if not self._bucket_by:
+                raise ValueError(f"{self.path} has buckets, so writing to it needs bucket_by")
+            rows = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
+            partition_by = ["bucket"]
+        path = f"{self.path}/{number:09d}-{kind}{n_buckets or ''}-{uuid.uuid4().hex[:8]}-{label}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(path, format=self._file_format, partitionBy=partition_by or None)
+        return _Commit(number, kind, n_buckets, label, path)
 
-    def _load(self, commits: list[_Commit]) -> DataFrame:
+    def _load(self, paths: list[str], with_deletions: bool = False) -> DataFrame:
         reader = self.spark.read.format(self._file_format)
         if self._schema is not None:
             schema = StructType(list(self._schema))
-            if commits[0].kind == _UPSERT:
-                schema.add(DELETED, "boolean")
-            reader = reader.schema(schema)
+            if not paths:
+                return literal_rows(self.spark, schema)
+            reader = reader.schema(schema.add(DELETED, "boolean") if with_deletions else schema)
         # Each write is a root of its own, so partition folders are not all under one parent.
         reader = reader.option("ignoreInvalidPartitionPaths", "true")
-        return reader.load([literal_path(commit.path) for commit in commits])
+        return reader.load([literal_path(path) for path in paths])
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -182,11 +236,5 @@ def for_lookups(lists: DataFrame, key: str) -> DataFrame:
     return lists.repartition(key).sortWithinPartitions(key, "rank")
 
 
-def _in_force(commits: list[_Commit]) -> list[_Commit]:
-    """The latest whole table and everything written after it."""
-    start = max((i for i, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-    return commits[start:]
-
-
 def _without_deleted(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(DELETED)).drop(DELETED)

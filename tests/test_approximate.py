@@ -1,12 +1,16 @@
 """Approximate jobs stay close to the exact answers."""
 
+import os
+from pathlib import Path
+
 import pytest
 
-from reelkin.operators.approximate import sampled_similarities, shared_audience_pairs
-from reelkin.operators.similarity import similarities
+from reelkin.operators.approximate import sampled_similarities, sampled_sums, shared_audience_pairs
+from reelkin.operators.pairs import co_rated_cells
+from reelkin.operators.similarity import similarities, sums_for
 from reelkin.plans import approximate, approximate_sql
 from reelkin.sources.tables import read_ratings
-from tests.support import ratings_frame, run_sql, sql_row, tuples
+from tests.support import ratings_frame, rows_made_by, run_sql, sql_row, tuples
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -14,6 +18,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def large_dir():
+    """The sample in which several hits have enough ratings for the default sampling."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir", "large_dir"], indirect=True)
 def test_neighbor_lists(spark, data_dir):
     n_exact, n_found, n_right, n_close = sql_row(
         f"""SELECT count(e.score), count(f.score), count(e.score + f.score),
@@ -40,6 +51,14 @@ def test_sampling_touches_only_pairs_of_popular_movies(spark, sample_dir):
         assert sampled[pair][1] == pytest.approx(exact[pair][1], rel=0.1)
 
 
+def test_pairs_of_hits_are_sampled_before_the_join(spark):
+    ratings = spark.range(5000).selectExpr(
+        "id AS user_id", "explode(sequence(1L, 6L)) AS movie_id", "4D AS rating", "5000 AS n_rows"
+    )
+    met = co_rated_cells(ratings, sampled_sums(sums_for(["cosine"]), raters_per_movie=500))
+    assert rows_made_by(met, "Join") == pytest.approx(500 * 15, rel=0.2)
+
+
 def test_a_flood_of_copies_does_not_get_small_movies_sampled(spark):
     rows = [(user, movie, 1.0 + (user + movie) % 5) for user in range(80) for movie in (1, 2)]
     ratings = ratings_frame(spark, rows + [(0, 3, 4.0)] * 20_000)

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from reelkin.operators.incremental import SimilarityStore
 from reelkin.operators.pairs import (
     CO_RATINGS,
     Pairing,
@@ -17,6 +18,7 @@ from reelkin.operators.pairs import (
 from reelkin.operators.ratings import center_ratings, links
 from reelkin.operators.similarity import pair_scores, similarities, target_scores
 from reelkin.operators.tiles import tiled_join
+from reelkin.storage.folders import materialize
 from tests.support import exact_scores, frame, ratings_frame, tuples
 
 
@@ -79,12 +81,21 @@ def test_tiling_pruning_and_deferring_change_nothing(spark, strength_gt, pairing
     assert_exact(scores, expected)
 
 
-def test_a_user_who_rates_everything_is_counted_without_being_paired(spark):
+@pytest.mark.parametrize("resent", [0, 50])
+def test_a_user_who_rates_everything_is_counted_without_being_paired(spark, resent):
     """Pairing these 200,000 ratings would make twenty thousand million rows."""
-    rows = skewed_rows()
+    rows = skewed_rows() + [(-1, 3, 4.0)] * resent
     robot = spark.range(200_000).selectExpr("-1L", "id", "double(id % 5 + 1)")
-    scores = pair_scores(ratings_frame(spark, rows).union(robot), strength_gt=10)
+    scores = materialize(pair_scores(ratings_frame(spark, rows).union(robot), strength_gt=10))
+    unshared = scores.where("movie_b >= 40").groupBy("movie_a", "strength", "cosine").count()
+    assert tuples(unshared) == ([(3, 51, 1.0, 199_960)] if resent else [])
+
+    scores = scores.where("movie_b < 40")
     expected = exact_scores(rows + [(-1, movie, movie % 5 + 1) for movie in range(40)])
+    if resent:
+        # The copies shift the mean of 40 ratings further than that of 200,000.
+        scores = scores.drop("centered", "half_centered")
+        expected = {pair: {name: s[name] for name in scores.columns[2:]} for pair, s in expected.items()}
     assert_exact(scores, {pair: s for pair, s in expected.items() if s["strength"] > 10})
 
 
@@ -107,6 +118,23 @@ def test_constant_fractional_ratings_score_zero(spark):
     assert tuples(center_ratings(ratings).select("centered").distinct()) == [(0.0,)]
 
 
+@pytest.mark.parametrize("shift", [1e6, -1e12])
+def test_a_correlation_survives_adding_a_constant(spark, tmp_path, shift):
+    rows = skewed_rows()[-400:]
+    expected = {
+        pair: {"strength": s["strength"], "pearson": s["pearson"]}
+        for pair, s in exact_scores(rows).items()
+    }
+    shifted = [(user, movie, rating + shift) for user, movie, rating in rows]
+    ratings = ratings_frame(spark, shifted)
+    assert_exact(pair_scores(ratings, ["pearson"]), expected)
+    assert_exact(target_scores(ratings, 2, ["pearson"]), {p: s for p, s in expected.items() if 2 in p})
+    for half in (0, 1):
+        store = SimilarityStore(spark, str(tmp_path), "pearson")
+        store.add(ratings_frame(spark, shifted[half::2]), f"half_{half}")
+    assert_exact(store.similarities().withColumnRenamed("score", "pearson"), expected)
+
+
 def test_overflowing_ratings_score_zero(spark):
     ratings = ratings_frame(spark, [(1, 1, 1e200), (1, 2, -1e200), (2, 1, 1.0), (2, 2, 2.0)])
     assert tuples(pair_scores(ratings)) == [(1, 2, 2, 0.0, 0.0, 0.0, 0.0)]

@@ -60,6 +60,22 @@ def test_upserts_and_deletes(spark, tmp_path, compact_after):
     assert len(reopened.superseded()) == (3 if compact_after == 2 else 0)
 
 
+def test_a_small_batch_reads_and_compacts_only_its_bucket(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), keys=["key"], bucket_by=["key"], compact_after=2)
+    table.upsert(rows(spark, *((key, "a") for key in range(200))), "first")
+    table.upsert(rows(spark, *((key, None, 1) for key in range(100, 200))), "second")
+    table.upsert(rows(spark, (7, "b")), "third")
+    table.upsert(rows(spark, (7, "c")), "fourth")
+    assert [len(list(write.glob("bucket=*"))) for write in sorted(tmp_path.iterdir())] == [8, 8, 1, 1, 1]
+
+    one = table.read(matching=frame(spark, "key int", [(7,)]))
+    assert tuples(one) == [(7, "c")]
+    assert len(one.inputFiles()) == 2
+    assert tuples(table.written("third")) == [(7, "b", False)]
+    reopened = StoredTable(spark, str(tmp_path), keys=["key"])
+    assert tuples(reopened.read()) == [(key, "c" if key == 7 else "a") for key in range(100)]
+
+
 def test_upserts_cannot_be_read_without_their_keys(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), keys=["key"])
     table.upsert(rows(spark, (1, "a")), "first")
