@@ -16,7 +16,17 @@ def top_k(
     """The first ``k`` rows of each group in ``order``, numbered from 1 in column ``name``.
 
     Because the limit is a literal, Spark applies it in every map task before the shuffle, so a
-    huge group never reaches one task. That holds for ``k`` up to ``LARGEST_EARLY_LIMIT``.
+    huge group never reaches one task. Above ``LARGEST_EARLY_LIMIT`` it does not, so each map task's
+    share of a group is ranked on its own first.
     """
+    if k > LARGEST_EARLY_LIMIT:
+        shares = rows.withColumn("map_task", F.spark_partition_id())
+        rows = _first(shares, [*keys, "map_task"], order, k, "place_in_task").select(rows.columns)
+    return _first(rows, keys, order, k, name)
+
+
+def _first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str
+) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, position).where(F.col(name) <= k)

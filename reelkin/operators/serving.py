@@ -1,21 +1,40 @@
-"""Answering requests for similar movies from stored pair scores.
+"""Answering requests for similar movies from a stored ``serving_copy`` of the pair scores.
 
 A request has a ``request_id``, a ``movie_id``, a ``metric``, the thresholds ``score_gt`` and
 ``strength_gt``, and a length ``top_k``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.frames import lookup
+from reelkin.operators.frames import lookup, matching_rows
 from reelkin.operators.neighbors import best_first, both_directions
 from reelkin.operators.ranking import LARGEST_EARLY_LIMIT, top_k
 from reelkin.operators.similarity import METRICS
+from reelkin.operators.tiles import tiled_join
+from reelkin.storage.folders import materialize
 
 # Requests that agree in these columns share one ranked list. The score threshold is not among
 # them, because it only cuts that list short.
 _QUESTION = ["movie_id", "metric", "strength_gt", "depth"]
 
+# Up to this many requested movies are named in the scan's filter. More touch most pages anyway.
+_MOST_NAMED_MOVIES = 256
+
+
+def serving_copy(scores: DataFrame) -> DataFrame:
+    """Pairs in both directions and in order, so that Parquet statistics lead to a movie's rows."""
+    return both_directions(scores).orderBy("movie_id", "neighbor_id")
+
+
+def partners_of_movies(scores: DataFrame, movies: DataFrame) -> DataFrame:
+    """The rows of a serving copy for the values of ``movie_id`` in ``movies``."""
+    movies = movies.select("movie_id").distinct()
+    ids = [row.movie_id for row in movies.take(_MOST_NAMED_MOVIES + 1)]
+    if len(ids) > _MOST_NAMED_MOVIES:
+        return matching_rows(scores, movies)
+    return scores.where(_is_one_of(ids))
+
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add ``reason``: ``missing_parameter``, ``unknown_metric``, ``bad_length``, or null."""
@@ -36,8 +55,9 @@ def answer_requests(valid: DataFrame, scores: DataFrame) -> DataFrame:
     """
     requests = valid.withColumn("depth", F.expr("bigint(pow(10, greatest(ceil(log10(top_k)), 1)))"))
     questions = requests.groupBy(_QUESTION).agg(F.min("score_gt").alias("lowest_score_gt"))
+    questions = materialize(questions)
     shallow = F.col("depth") <= LARGEST_EARLY_LIMIT
-    shallow_depth, depth = requests.select(
+    shallow_depth, depth = questions.select(
         F.max(F.when(shallow, F.col("depth"))), F.max("depth")
     ).first()
     lists = _ranked_lists(questions.where(shallow), scores, shallow_depth or 1)
@@ -60,13 +80,26 @@ def answer_lists(checked: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def _is_one_of(ids: list[int]) -> Column:
+    """A tree of short lists, because Parquet prunes a long one only by its least and greatest."""
+    if len(ids) <= 8:
+        return F.col("movie_id").isin(ids)
+    return _is_one_of(ids[::2]) | _is_one_of(ids[1::2])
+
+
 def _ranked_lists(questions: DataFrame, scores: DataFrame, longest: int) -> DataFrame:
-    choices = " ".join(f"WHEN '{metric}' THEN {metric}" for metric in METRICS)
-    partners = (
-        both_directions(scores)
-        .join(questions, "movie_id")
-        .withColumn("score", F.expr(f"CASE metric {choices} END"))
-        .where("strength > strength_gt AND score > lowest_score_gt")
-        .select(*_QUESTION, "neighbor_id", "score", "strength")
+    """A hit has many partners and many questions, so the two meet in tiles."""
+    weakest = questions.agg(F.min("strength_gt")).first()[0] or 0
+    wanted = partners_of_movies(scores.where(F.col("strength") > weakest), questions)
+    met = tiled_join(
+        questions.withColumn("spread", F.xxhash64(*_QUESTION)),
+        materialize(wanted).withColumn("spread", F.col("neighbor_id")),
+        ["movie_id"],
+        ["spread"],
+    )
+    choices = " ".join(f"WHEN '{metric}' THEN b.{metric}" for metric in METRICS)
+    scored = met.withColumn("score", F.expr(f"CASE a.metric {choices} END"))
+    partners = scored.where("b.strength > a.strength_gt AND score > a.lowest_score_gt").select(
+        "movie_id", "a.metric", "a.strength_gt", "a.depth", "b.neighbor_id", "score", "b.strength"
     )
     return top_k(partners, _QUESTION, best_first(), longest).where("rank <= depth")

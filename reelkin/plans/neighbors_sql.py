@@ -80,7 +80,7 @@ FILLED_RECOMMENDATIONS_SQL = f"""
 WITH {USABLE}, personal AS ({USER_RECOMMENDATIONS_SQL}),
 chart AS (
   SELECT movie_id, count(DISTINCT user_id) AS n_fans FROM usable WHERE rating >= 4
-  GROUP BY movie_id ORDER BY n_fans DESC, movie_id LIMIT 1000
+  GROUP BY movie_id
 ),
 choices AS (
   SELECT user_id, movie_id, 'neighbors' AS source, rank AS place FROM personal

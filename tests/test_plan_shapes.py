@@ -6,16 +6,17 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from reelkin.operators import similarity
+from reelkin.operators import catalog, similarity
 from reelkin.operators.neighbors import PEARSON_RULE, all_neighbors
 from reelkin.operators.pairs import Pairing, co_rated_cells
+from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import center_ratings
 from reelkin.plans.presets import PRESETS
 from reelkin.plans.similar_movies import similar_movies
-from reelkin.session import min_shuffle_partitions
+from reelkin.session import shuffle_partitions, with_shuffle_partitions
 from reelkin.sources.tables import read_ratings, read_table
-from reelkin.storage.folders import materialize_measured
-from tests.support import assert_same_rows
+from reelkin.storage.folders import materialize, materialize_measured
+from tests.support import assert_same_rows, rows_made_by, tuples
 
 
 @pytest.fixture
@@ -93,8 +94,32 @@ def test_the_fan_out_is_not_coalesced_into_few_tasks(spark, sample_dir, metric):
     assert met.select(F.spark_partition_id()).distinct().count() == 8
 
 
-@pytest.mark.parametrize(("asked", "used"), [(100, "100"), (2, "8"), (None, "8")])
-def test_a_preset_never_lowers_the_parallelism_of_the_session(spark, asked, used):
-    with min_shuffle_partitions(spark, asked):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == used
+@pytest.mark.parametrize(("asked", "used"), [(100, 100), (2, 8), (None, 8)])
+def test_a_query_gets_more_partitions_without_changing_the_session(spark, asked, used):
+    sized = with_shuffle_partitions(spark.range(3), asked)
+    assert shuffle_partitions(sized.distinct()) == used
+    assert sized.sparkSession.conf.get("spark.sql.session.timeZone") == "Pacific/Auckland"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.getActiveSession().conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_the_partition_count_reaches_the_user_and_the_pair_shuffle(spark, awkward_dir, explain):
+    pairs = similarity.similarities(read_ratings(spark, awkward_dir), "cosine", 0, Pairing(37))
+    exchanges = re.findall(r"hashpartitioning\((\w+)#.*, (\d+)\)", explain(pairs, "simple"))
+    assert set(exchanges) == {("user_id", "37"), ("movie_a", "37")}
+
+
+def test_ten_rows_cost_one_filtered_scan_of_the_catalogue(spark, sample_dir, explain):
+    entries = read_table(spark, sample_dir, "movies")
+    with mock.patch.object(catalog, "materialize", wraps=materialize) as step:
+        found = similar_movies(read_ratings(spark, sample_dir), entries, PRESETS["cosine_flags"])
+    (scan,) = [explain(call.args[0]) for call in step.call_args_list]
+    assert re.search(r"PushedFilters: \[In\(movie_id", scan) and "Aggregate" not in scan
+    assert "movies.parquet" not in explain(found)
+
+
+def test_a_long_list_is_cut_before_its_last_shuffle(spark):
+    partners = spark.range(90_000, numPartitions=3).selectExpr("id div 90000 AS movie_id", "id")
+    best = top_k(partners, ["movie_id"], [F.desc("id")], 5000)
+    assert rows_made_by(best, "Filter") == 3 * 5000 + 5000
+    assert tuples(best) == [(0, 90_000 - rank, rank) for rank in range(5000, 0, -1)]
