@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reelkin.storage.folders import discard, materialize
+from reelkin.storage.folders import materialize, scratch_scope
 
 Handler = Callable[[DataFrame, str], None]
 
@@ -25,15 +25,19 @@ def run_batches(stream: DataFrame, folder: str, pace: Pace, handle: Handler) ->
     """Call ``handle(rows, label)`` for each batch of the stream, keeping track in ``folder``.
 
     After a failure Spark repeats the last batch with the same rows and the same label, so a handler
-    that writes under that label takes effect exactly once.
+    that writes under that label takes effect exactly once. A batch leaves no scratch data behind.
     """
+
+    def handle_batch(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(rows, f"batch_{batch_id}")
+
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
     if pace.poll_seconds:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    writer = writer.foreachBatch(lambda rows, batch_id: handle(rows, f"batch_{batch_id}"))
-    query = writer.start(outputMode="update")
+    query = writer.foreachBatch(handle_batch).start(outputMode="update")
     try:
         query.awaitTermination()
     finally:
@@ -46,10 +50,4 @@ def run_stateful_batches(stream: DataFrame, folder: str, pace: Pace, handle: Han
     Spark commits the state only as a batch is computed. So each is computed exactly once here,
     whether the handler reads it twice or, on a repeat, not at all.
     """
-
-    def handle_computed(batch: DataFrame, label: str) -> None:
-        rows = materialize(batch)
-        handle(rows, label)
-        discard(rows)
-
-    run_batches(stream, folder, pace, handle_computed)
+    run_batches(stream, folder, pace, lambda batch, label: handle(materialize(batch), label))

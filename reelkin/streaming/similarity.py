@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.operators.catalog import movie_titles
+from reelkin.operators.catalog import movie_titles, with_own_entries
 from reelkin.operators.incremental import SimilarityStore, TargetSimilarityStore
 from reelkin.operators.neighbors import PEARSON_RULE, NeighborRule, top_neighbors
 from reelkin.operators.pairs import PAIR_KEY
@@ -12,7 +12,7 @@ from reelkin.operators.sittings import close_co_ratings, timed_cells
 from reelkin.plans.neighbors import stored_pair_scores
 from reelkin.plans.presets import DEFAULT_TARGET
 from reelkin.sources.tables import read_table, stream_ratings, stream_table
-from reelkin.storage.folders import discard, materialize, output_folder
+from reelkin.storage.folders import materialize, output_folder
 from reelkin.storage.table import StoredTable
 from reelkin.streaming.batches import Pace, run_batches
 
@@ -53,9 +53,10 @@ def stream_target_neighbors(
     )
 
     def top_movies() -> DataFrame:
-        best = top_neighbors(table.similarities(), rule, target).drop("movie_id")
-        titles = movie_titles(read_table(spark, data_dir, "movies"))
-        titled = best.withColumnRenamed("neighbor_id", "movie_id").join(titles, "movie_id", "left")
+        best = top_neighbors(table.similarities(), rule, target)
+        best, entries = with_own_entries(best, read_table(spark, data_dir, "movies"), rule.k)
+        best = best.withColumn("movie_id", F.col("neighbor_id"))
+        titled = best.join(movie_titles(entries), "movie_id", "left")
         return titled.select("movie_id", "title", "score", "strength", "rank")
 
     def update(ratings: DataFrame, label: str) -> None:
@@ -81,12 +82,14 @@ def stream_same_sitting_pairs(
     history = StoredTable(
         spark,
         f"{folder}/history",
+        bucket_by=["user_id"],
         schema="user_id bigint, movie_id bigint, rated_at timestamp, n bigint, batch string",
     )
     pairs = StoredTable(
         spark,
         f"{folder}/pairs",
         keys=PAIR_KEY,
+        bucket_by=PAIR_KEY,
         schema="movie_a bigint, movie_b bigint, strength bigint, last_rated_at timestamp",
     )
 
@@ -98,7 +101,6 @@ def stream_same_sitting_pairs(
         added = materialize(_sum_sittings(close_co_ratings(arrived, earlier, within_seconds)))
         stored = pairs.read(matching=added.select(PAIR_KEY))
         pairs.upsert(_sum_sittings(added.union(stored)), label)
-        discard(added)
 
     arriving = stream_ratings(spark, data_dir, pace.files_per_batch)
     run_batches(arriving, folder, pace, count_pairs)
@@ -114,6 +116,7 @@ def stream_serve_requests(
     answers = StoredTable(
         spark,
         f"{folder}/answers",
+        bucket_by=["request_id"],
         schema="request_id bigint, status string, neighbor_ids array<bigint>",
     )
 
@@ -122,7 +125,6 @@ def stream_serve_requests(
         answered = answers.read(matching=requests.select("request_id"))
         fresh = materialize(requests.distinct().join(answered, "request_id", "anti"))
         answers.append(answer_lists(check_requests(fresh), scores), label)
-        discard(fresh)
 
     arriving = stream_table(spark, data_dir, "similar_requests", pace.files_per_batch)
     run_batches(arriving, folder, pace, answer)

@@ -23,7 +23,8 @@ def stream_user_means(
         F.avg("rating").alias("mean_rating"),
         F.max("rated_at").alias("last_rated_at"),
     )
-    table = StoredTable(spark, f"{folder}/user_means", keys=["user_id"], schema=users.schema)
+    key = ["user_id"]
+    table = StoredTable(spark, f"{folder}/user_means", keys=key, bucket_by=key, schema=users.schema)
     run_stateful_batches(users, folder, pace, table.upsert)
     return table.read()
 
