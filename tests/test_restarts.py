@@ -2,9 +2,12 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelkin.operators import similarity
 from reelkin.operators.changes import CurrentRatings, check_changes, winning_changes
 from reelkin.operators.incremental import SimilarityStore
 from reelkin.operators.neighbors import PEARSON_RULE, all_neighbors
@@ -115,6 +118,53 @@ def test_a_backfill_resumes_at_the_unfinished_year(spark, awkward_dir, output_di
     assert writes_to(output_dir, "pearson_pairs") == writes_to(output_dir, "snapshots")
 
 
+def test_a_backfill_takes_in_the_rest_of_a_year_that_it_has_written(spark, tmp_path, output_dir):
+    def ratings(users: range, day: date, movies=(1, 2)) -> list[tuple]:
+        return [(user, movie, 1.0 + user**movie % 5, None, day) for user in users for movie in movies]
+
+    first = ratings(range(12), date(2023, 6, 1)) + ratings(range(12, 20), date(2024, 6, 1))
+    data_dir = write_tables(tmp_path / "in", ratings=first)
+    maintenance.yearly_similarity_backfill(spark, data_dir, output_dir)
+    more = ratings(range(20, 27), date(2024, 6, 1)) + ratings(range(3), date(2025, 1, 1), [2])
+    write_tables(data_dir, ratings=more)
+    for _ in range(2):
+        snapshots = maintenance.yearly_similarity_backfill(spark, data_dir, output_dir)
+        assert_matches_sql(snapshots, maintenance_sql.YEARLY_SNAPSHOTS_SQL, data_dir)
+        assert writes_to(output_dir, "pearson_pairs") == 4
+
+
+def test_a_refresh_keeps_a_delete_against_late_changes_and_rows(spark, tmp_path, output_dir):
+    def refreshed(name: str, ratings: list[tuple], changes: list[tuple]) -> list[tuple]:
+        data_dir = write_tables(tmp_path / name, ratings=ratings, rating_changes=changes)
+        maintenance.refresh_similarity_table(spark, data_dir, output_dir)
+        return tuples(SimilarityStore(spark, output_dir, "cosine").similarities())
+
+    day = 86_400_000_000
+    ratings = [(1, 1, 3.0), (1, 2, 4.0), (2, 1, 5.0), (2, 2, 5.0)]
+    assert refreshed("first", ratings, [(1, "delete", 2, 2, None, 5 * day)]) == [(1, 2, 1.0, 1)]
+    late = [(2, "upsert", 2, 2, 1.0, 2 * day)]
+    assert refreshed("late", ratings, late) == [(1, 2, 1.0, 1)]
+    ratings += [(2, 2, 2.0), (3, 1, 4.0), (3, 2, 3.0)]
+    assert refreshed("grown", ratings, late) == [(1, 2, 24 / 25, 2)]
+
+
+def test_a_second_run_in_a_month_gives_the_whole_change_set(spark, tmp_path, output_dir):
+    ratings = sorted(awkward_tables()["ratings"], key=lambda row: row[-1])
+    for arrived in (ratings[:-20], ratings[-20:]):
+        data_dir = write_tables(tmp_path / "in", ratings=arrived)
+        with mock.patch.object(similarity, "pair_sums", wraps=similarity.pair_sums) as pair_pass:
+            changes = maintenance.neighbor_list_changes(spark, data_dir, output_dir)
+        assert_matches_sql(changes, maintenance_sql.LIST_CHANGES_SQL, data_dir)
+        assert pair_pass.call_count == 1
+
+
+def test_old_and_new_centred_scores_each_use_their_own_means(spark, awkward_dir):
+    ratings, is_old = read_ratings(spark, awkward_dir), F.col("load_date") < date(2024, 1, 1)
+    old, new = similarity.similarities_then_and_now(ratings, is_old, "centered", 2)
+    assert_same_rows(old, similarities(ratings.where(is_old), "centered", 2))
+    assert_same_rows(new, similarities(ratings, "centered", 2))
+
+
 def test_change_sets_keep_the_stored_lists_current(spark, tmp_path, output_dir):
     ratings = awkward_tables()["ratings"]
     for is_early in (True, False):
