@@ -20,6 +20,7 @@ from reelkin.plans.presets import PRESETS, Preset
 from reelkin.plans.similar_movies import publish_neighbors, report_similar_movies
 from reelkin.session import create_session
 from reelkin.sources import formats
+from reelkin.sources.lines import ChangedInputError
 from reelkin.storage.table import StoredTable, store
 from reelkin.streaming.batches import Pace
 
@@ -35,7 +36,7 @@ _FORMATS = {line_format.name: line_format for line_format in _LOADERS}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if a strict run met a malformed line."""
+    """Run one command. Returns 1 if a strict run met a malformed line or a loaded file changed."""
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or create_session(f"reelkin {args.command}")
     try:
@@ -43,6 +44,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except formats.MalformedInputError as error:
         print(f"malformed input: {error}", file=sys.stderr)
         return 1
+    except ChangedInputError as error:
+        print(f"changed input: {error}", file=sys.stderr)
+        return 1
     return 0
 
 
@@ -80,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--catalog", required=True, help="path or URI of the catalogue lines")
         _add_rule_options(command)
     similar.add_argument("--partitions", type=_positive, help="least number of shuffle partitions")
-    publish.add_argument("--partitions", type=_positive, help="tasks for the join on users")
+    publish.add_argument("--partitions", type=_positive, help="tasks for users and for pairs")
 
     load = text_command("load", _load)
     load.add_argument("--format", choices=_FORMATS, required=True)
@@ -125,7 +129,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif isinstance(default, int | float | str):
             command.add_argument(option, type=type(default), help=f"default: {default}")
         elif name == "partitions":
-            command.add_argument(option, type=_positive, help="tasks for the join on users")
+            command.add_argument(option, type=_positive, help="tasks for users and for pairs")
 
 
 def _similar(spark: SparkSession, args: argparse.Namespace) -> None:

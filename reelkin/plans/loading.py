@@ -15,7 +15,7 @@ from reelkin.sources.formats import (
     parse_lines,
     require_well_formed,
 )
-from reelkin.sources.lines import input_fingerprint, read_lines
+from reelkin.sources.lines import input_fingerprint, read_lines, read_new_lines
 from reelkin.sources.tables import read_table, table_path
 from reelkin.storage.folders import materialize, output_folder
 from reelkin.storage.quarantine import accepted, screened_table, with_status
@@ -53,18 +53,21 @@ def load_ratings(
     *,
     strict: bool = False,
 ) -> DataFrame:
-    """Add the rating files at ``path`` that are new by name to ``<output_dir>/ratings``.
+    """Add the rating lines at ``path`` that are new to ``<output_dir>/ratings``.
 
-    Each line of a new file is either loaded or quarantined, all in one write, so a rerun after a
-    stop loads no file twice. Returns all the ratings loaded so far.
+    Each new line is either loaded or quarantined, all in one write, so a rerun after a stop loads
+    nothing twice. ``line_no`` runs on through all files and loads, and the table also has each
+    line's ``line_in_file``. Returns all the ratings loaded so far.
     """
-    table = screened_table(spark, f"{output_dir}/ratings", line_format.parsed_schema())
+    schema = line_format.parsed_schema().add("line_in_file", "long").add("file_size", "long")
+    table = screened_table(spark, f"{output_dir}/ratings", schema)
     n_loads = len(table.labels())
-    loaded_files = materialize(table.read().select("file_name").distinct()) if n_loads else None
-    lines = read_lines(spark, path, skip_files=loaded_files)
+    lines = read_new_lines(spark, path, table.read())
     if not n_loads or not lines.isEmpty():
-        parsed = parse_lines(lines, line_format, strict=strict)
-        table.append(with_status(parsed), f"load_{n_loads + 1}")
+        parsed = parse_lines(lines, line_format, strict=strict).withColumns(
+            {"line_no": F.expr("line_no + lines_before"), "line_in_file": F.col("line_no")}
+        )
+        table.append(with_status(parsed.drop("lines_before")), f"load_{n_loads + 1}")
     return accepted(table.read()).select("line_no", "user_id", "movie_id", "rating")
 
 

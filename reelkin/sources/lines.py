@@ -8,23 +8,52 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.operators.frames import literal_rows
-from reelkin.storage.folders import literal_path, materialize
+from reelkin.session import session_with
+from reelkin.storage.folders import literal_path, materialize, materialize_measured
 from reelkin.storage.table import label_of
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+_MOST_BROADCAST_SPLITS = 1_000_000
 
-def read_lines(spark: SparkSession, path: str, skip_files: DataFrame | None = None) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line`` of every line outside the files in ``skip_files``."""
-    if path.rstrip("/").endswith(".parquet"):
-        lines = spark.read.schema(LINES_SCHEMA).parquet(path).fillna({"file_name": path})
-        return lines if skip_files is None else lines.join(skip_files, "file_name", "anti")
-    if skip_files is None:
-        return _number_lines(spark, [path])
-    # Skipped files are never opened. The names are a part of the listing that Spark holds anyway.
-    unread = _list_files(spark, path).join(skip_files, "file_name", "anti").select("file_name")
-    paths = [literal_path(row.file_name) for row in unread.collect()]
-    return _number_lines(spark, paths) if paths else literal_rows(spark, LINES_SCHEMA)
+
+class ChangedInputError(ValueError):
+    """A file that was loaded before is no longer what it was."""
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line`` of every line. Each text file counts from 1."""
+    if _is_table(path):
+        return spark.read.schema(LINES_SCHEMA).parquet(path).fillna({"file_name": path})
+    return _number_lines(spark, [path]).drop("lines_before", "file_size")
+
+
+def read_new_lines(spark: SparkSession, path: str, loaded: DataFrame) -> DataFrame:
+    """The lines that ``loaded``, with ``file_name``, ``line_no`` and ``file_size``, does not have.
+
+    ``lines_before`` is what to add to ``line_no`` for a number that is unique over all files and
+    loads. Text files that were loaded are not opened; if one has changed in size, its last line may
+    have been cut short, so ``ChangedInputError`` is raised.
+    """
+    if _is_table(path):
+        lines = read_lines(spark, path).join(loaded, ["file_name", "line_no"], "anti")
+        return lines.selectExpr("*", "0L AS lines_before", "bigint(NULL) AS file_size")
+
+    known = loaded.groupBy("file_name", "file_size").agg(F.max("line_no").alias("last_line"))
+    known, last_line = materialize_measured(known, "max(last_line)")
+    files = materialize(_list_files(spark, path).join(known, "file_name", "left"))
+    if changed := files.where("length != file_size").first():
+        raise ChangedInputError(
+            f"{changed.file_name} had {changed.file_size} bytes when it was loaded and now has "
+            f"{changed.length}; deliver new lines in a new file"
+        )
+    # These names are a part of the listing that Spark holds anyway.
+    unread = files.where("file_size IS NULL").select("file_name").collect()
+    if not unread:
+        return literal_rows(spark, f"{LINES_SCHEMA}, lines_before bigint, file_size bigint")
+    lines = _number_lines(spark, [literal_path(row.file_name) for row in unread])
+    return lines.withColumn("lines_before", F.col("lines_before") + (last_line or 0))
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
@@ -33,6 +62,10 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return label_of(_list_files(spark, path).agg(checksum).first()[0])
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _list_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.select(F.col("path").alias("file_name"), "length", "modificationTime")
@@ -41,28 +74,36 @@ def _list_files(spark: SparkSession, path: str) -> DataFrame:
 def _number_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Number each file's lines from 1, although the file is read in parallel splits.
 
-    The running total of the splits' line counts turns a line's place in its split into its place
-    in the file, so the lines are never sorted. The files are read once, into a stored copy, since
-    a second read could be split differently after executors have come or gone.
+    A first read counts the lines of each split. The running total then turns a line's place in its
+    split into its place in the file, so the lines are neither sorted nor copied. Spark would choose
+    the splits by the cores that it has at each read, so that number is fixed for both.
     """
+    fewest_splits = spark.conf.get(_FEWEST_SPLITS, None) or spark.sparkContext.defaultParallelism
+    reader = session_with(spark, _FEWEST_SPLITS, fewest_splits).read
     latin_1 = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+    text = reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         F.coalesce(F.try_validate_utf8("value"), latin_1).alias("line"),
     )
-    text = materialize(text)
     splits = text.groupBy("uri", "split").agg(
         F.count("*").alias("n_lines"), F.min("place").alias("first_place")
     )
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split"))
+    in_file = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split"))
+    in_all_files = F.sum("n_lines").over(Window.orderBy("uri", "split"))
     shifts = splits.withColumns(
         {
-            "shift": lines_so_far - F.col("n_lines") - F.col("first_place") + 1,
+            "shift": in_file - F.col("n_lines") - F.col("first_place") + 1,
+            "lines_before": in_all_files - in_file,
             # In a URI, unlike a web form, a plus sign stands for itself.
             "file_name": F.expr("url_decode(replace(uri, '+', '%2B'))"),
         }
     )
-    numbered = text.join(materialize(shifts), ["uri", "split"])
-    return numbered.selectExpr("file_name", "place + shift AS line_no", "line")
+    shifts, n_splits = materialize_measured(shifts)
+    if n_splits <= _MOST_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    return text.join(shifts, ["uri", "split"]).selectExpr(
+        "file_name", "place + shift AS line_no", "line", "lines_before", "file_size"
+    )

@@ -14,7 +14,7 @@ from reelkin.sources.formats import (
     MalformedInputError,
     parse_lines,
 )
-from reelkin.sources.lines import LINES_SCHEMA, read_lines
+from reelkin.sources.lines import LINES_SCHEMA, ChangedInputError, read_lines
 from reelkin.storage.quarantine import quarantined
 from tests.support import frame, stopped_while_writing, stored, tuples, write_tables, writes_to
 
@@ -94,6 +94,7 @@ def test_lines_keep_their_numbers_across_splits_and_files(spark, inbox, small_sp
     (inbox / "c.txt.gz").write_bytes(gzip.compress(text))
     lines = read_lines(spark, str(inbox))
     assert lines.rdd.getNumPartitions() > 10
+    assert sum(file.endswith(".txt") for file in lines.inputFiles()) == 2
     assert lines.where("line_no = bigint(line)").count() == lines.count() == 15_000
 
 
@@ -119,23 +120,27 @@ def test_no_text_file_is_loaded_twice(spark, inbox, output_dir):
 
     (inbox / "day 1+2 100%.txt").write_text("1 10 4\n1 10 4\n")
     (inbox / "all bad.txt").write_text("oops\n")
-    assert load() == [(1, 1, 10, 4.0), (2, 1, 10, 4.0)]
+    assert load() == [(2, 1, 10, 4.0), (3, 1, 10, 4.0)]
 
     (inbox / "day [3].txt").write_text("2 10 5\n")
     with stopped_while_writing("ratings"):
         load()
-    assert load() == load() == [(1, 1, 10, 4.0), (1, 2, 10, 5.0), (2, 1, 10, 4.0)]
+    assert load() == load() == [(2, 1, 10, 4.0), (3, 1, 10, 4.0), (4, 2, 10, 5.0)]
     assert writes_to(output_dir, "ratings") == 2
     assert tuples(quarantined(stored(spark, output_dir, "ratings")).select("line")) == [("oops",)]
 
+    (inbox / "day [3].txt").write_text("2 10 5\n3 10 1\n")
+    with pytest.raises(ChangedInputError, match="had 7 bytes"):
+        load()
+
 
 def test_no_file_of_a_line_table_is_loaded_twice(spark, tmp_path, output_dir):
     path = str(tmp_path / "colon_rating_lines.parquet")
     write_tables(tmp_path, colon_rating_lines=[(1, "a", "1::10::4")])
     load_ratings(spark, path, COLON_RATINGS, output_dir)
-    write_tables(tmp_path, colon_rating_lines=[(2, "b", "2::10::5")])
+    write_tables(tmp_path, colon_rating_lines=[(2, "b", "2::10::5"), (3, "a", "3::10::1")])
     loaded = load_ratings(spark, path, COLON_RATINGS, output_dir)
-    assert tuples(loaded) == [(1, 1, 10, 4.0), (2, 2, 10, 5.0)]
+    assert tuples(loaded) == [(1, 1, 10, 4.0), (2, 2, 10, 5.0), (3, 3, 10, 1.0)]
 
 
 def test_a_strict_load_stops_before_writing(spark, inbox, output_dir, capsys):
