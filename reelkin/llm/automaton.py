@@ -26,7 +26,7 @@ class TokenAutomaton:
         n_tokens = 1 + max([*symbol_tokens, *(merged for _, _, merged in merges)])
         columns, gaps, spellings = _apply_gadgets(symbol_tokens, merges, n_tokens)
 
-        # A state lacks few arcs, so the table lists where each run of missing arcs starts and stops.
+        # A state lacks few arcs, so the table lists only the edges of the gaps in its row.
         self._row_width = n_tokens + 1
         self._cell_type = np.min_scalar_type(self._row_width**2)
         self._columns = np.array(columns, self._cell_type)

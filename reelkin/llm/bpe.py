@@ -137,9 +137,10 @@ class _WordSplitter:
 
         self._lower_case = {"type": "Lowercase"} in normalizers
         self._words = regex.compile(_word_pattern(config["pre_tokenizer"]))
-        if any(re.search(r"\S\s", word) for word in self._words.findall("a b.\n1 . c\n2\n")):
-            raise ValueError("words that run on into white space are not supported")
         added = sorted((token["content"] for token in config["added_tokens"]), key=len)
+        sample_words = self._words.findall("a b.\n1 . c\n2\n")
+        if any(re.search(r"\S\s", word) for word in sample_words + added):
+            raise ValueError("words that run on into white space are not supported")
         self._added = re.compile("(%s)" % ("|".join(map(re.escape, added[::-1])) or r"[^\s\S]"))
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
 

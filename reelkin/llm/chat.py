@@ -63,7 +63,7 @@ def format_conversations(
 
 
 def read_back(conversations: DataFrame) -> DataFrame:
-    """Add ``read``: the unescaped ``turns`` in a formatted text, and the ``loss_texts`` in its mask."""
+    """Add ``read``: a formatted text's ``turns`` and masked ``loss_texts``, both unescaped."""
     use_small_batches(conversations.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_READ_BACK))

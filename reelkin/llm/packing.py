@@ -15,6 +15,7 @@ from reelkin.llm.batches import count_up, cut_bytes, flat_bytes, use_small_batch
 from reelkin.llm.bpe import BytePairCodec
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, tokens binary"
+_PLACED_PIECE = f"{_PIECE}, sequence_id long, offset long"
 
 
 class Bins:
@@ -76,9 +77,7 @@ def pack_documents(
         pieces.withColumn("group", F.pmod(draw, F.lit(n_groups)))
         .repartition("group")
         .sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "doc_tokens", "tokens")
-        .mapInArrow(
-            lambda batches: _first_fit(batches, capacity), f"{_PIECE}, sequence_id long, offset long"
-        )
+        .mapInArrow(lambda batches: _first_fit(batches, capacity), _PLACED_PIECE)
     )
 
 

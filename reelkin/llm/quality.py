@@ -134,7 +134,7 @@ def _repeat_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs more than once.
 
     Sorting puts equal windows side by side. Numbers that hold a window's hash and position are
-    sorted first, because that is cheap; the few windows whose hash recurs are then compared exactly.
+    sorted first, which is cheap; the few windows whose hash recurs are then compared exactly.
     """
 
     def window(at: Column) -> list[Column]:

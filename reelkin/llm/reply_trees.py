@@ -15,9 +15,9 @@ from reelkin.operators.ranking import top_k
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The turns of each tree's best paths: ``conv_id``, ``branch``, ``turn``, ``role``, ``text``.
 
-    A message has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other
-    columns are ignored. Paths rank by mean score, which is returned as ``score``, then by greater
-    length, then by the smaller id of their leaf. ``branch`` counts from 1 and ``turn`` from 0.
+    A message has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``;
+    other columns are ignored. Paths rank by mean score, which is returned as ``score``, then by
+    greater length, then by the smaller id of their leaf. ``branch`` counts from 1, ``turn`` from 0.
 
     A message whose parent is null or missing is a root. A null or NaN score is 0, and a null
     ``conv_id`` is a tree like any other. Of messages with one id, the best scored counts, with ties
@@ -45,10 +45,9 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     )
     for level in reversed(range(len(jumps))):
         ancestors = jumps[level].where("up IS NOT NULL").select("node", "up")
-        turns = lookup(turns, ancestors, "node", "left").selectExpr(
-            "conv_id", "branch", "score", f"stack(2, node, turn, up, turn - {2**level}) AS (node, turn)"
-        )
-        turns = turns.where("turn >= 0")
+        both = f"stack(2, node, turn, up, turn - {2**level}) AS (node, turn)"
+        turns = lookup(turns, ancestors, "node", "left")
+        turns = turns.selectExpr("conv_id", "branch", "score", both).where("turn >= 0")
     worded = lookup(store_step(turns), nodes.select("node", "role", "text"), "node")
     return worded.select("conv_id", "branch", "turn", "role", "text", "score")
 
@@ -84,6 +83,7 @@ def _jump_tables(nodes: DataFrame, n_open: int) -> list[DataFrame]:
             "total + coalesce(above.total, 0) AS total",
             "length + coalesce(above.length, 0) AS length",
         )
-        table, n_open = store_measured_step(longer.unionByName(table.where("up IS NULL")), "count(up)")
+        complete = table.where("up IS NULL")
+        table, n_open = store_measured_step(longer.unionByName(complete), "count(up)")
         tables.append(table)
     return tables

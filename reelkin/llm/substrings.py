@@ -196,7 +196,8 @@ def _across_parts(undecided: DataFrame, window: int) -> DataFrame:
     holders = windows.groupBy("content").agg(
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
     )
-    later = lookup(windows, holders.where("earliest < latest"), "content").where("doc_id > earliest")
+    shared = lookup(windows, holders.where("earliest < latest"), "content")
+    later = shared.where("doc_id > earliest")
     return later.selectExpr(*DOCUMENT, "place AS start", f"place + {window} AS stop")
 
 

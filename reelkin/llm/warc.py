@@ -48,6 +48,9 @@ _COMPARISONS = {
     datasource.StringEndsWith: str.endswith,
     datasource.StringContains: operator.contains,
 }
+_PARTITION_BYTES = 32 << 20
+_FILE_BYTES = 128 << 20
+_GZIP_LEVEL = 1
 _BATCH_BYTES = 8 << 20
 _BUFFER_BYTES = 1 << 18
 
@@ -59,11 +62,11 @@ def read_warc(
     *,
     extra_headers: Sequence[str] = (),
     payloads: bool = True,
-    partition_bytes: int = 32 << 20,
+    partition_bytes: int = _PARTITION_BYTES,
 ) -> DataFrame:
     """The records of one archive, or of all ``.warc`` and ``.warc.gz`` files under a folder.
 
-    The columns are ``HEADER_COLUMNS``, one for each of ``extra_headers`` (``X-Name`` as ``x_name``),
+    The columns are ``HEADER_COLUMNS``, each of ``extra_headers`` (``X-Name`` as ``x_name``),
     ``content_length``, the map of all ``headers`` and the ``file``. A missing header is null. With
     ``payloads``, the block follows as ``http_headers``, if it is an HTTP message, and ``payload``.
 
@@ -83,7 +86,9 @@ def read_warc(
     return records.where(where).where("spark_partition_id() >= 0")
 
 
-def write_warc(records: DataFrame, path: str, *, file_bytes: int = 128 << 20, level: int = 1) -> None:
+def write_warc(
+    records: DataFrame, path: str, *, file_bytes: int = _FILE_BYTES, level: int = _GZIP_LEVEL
+) -> None:
     """Add rows to a folder as gzipped records, in files of about ``file_bytes``.
 
     The columns are those of ``read_warc``; others are ignored and any may be null or missing. A
@@ -91,7 +96,8 @@ def write_warc(records: DataFrame, path: str, *, file_bytes: int = 128 << 20, le
     """
     use_small_batches(records.sparkSession)
     records.sparkSession.dataSource.register(WarcSource)
-    records.write.format(WarcSource.name()).save(path, mode="append", file_bytes=file_bytes, level=level)
+    writer = records.write.format(WarcSource.name())
+    writer.save(path, mode="append", file_bytes=file_bytes, level=level)
 
 
 class WarcSource(datasource.DataSource):
@@ -109,14 +115,15 @@ class WarcSource(datasource.DataSource):
         return ", ".join(columns)
 
     def reader(self, schema: StructType) -> "WarcReader":
-        partition_bytes = int(self.options.get("partition_bytes", 32 << 20))
+        partition_bytes = int(self.options.get("partition_bytes", _PARTITION_BYTES))
         return WarcReader(self.options["path"], schema, self._header_columns(), partition_bytes)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
             raise ValueError("archives are only ever added to; write to a new folder instead")
-        file_bytes = int(self.options.get("file_bytes", 128 << 20))
-        return WarcWriter(self.options["path"], file_bytes, int(self.options.get("level", 1)))
+        file_bytes = int(self.options.get("file_bytes", _FILE_BYTES))
+        level = int(self.options.get("level", _GZIP_LEVEL))
+        return WarcWriter(self.options["path"], file_bytes, level)
 
     def _header_columns(self) -> dict[str, str]:
         extras = filter(None, self.options.get("extra_headers", "").split(","))
@@ -126,7 +133,9 @@ class WarcSource(datasource.DataSource):
 class WarcReader(datasource.DataSourceReader):
     """Plans the partitions of a scan and reads them."""
 
-    def __init__(self, path: str, schema: StructType, columns: dict[str, str], partition_bytes: int):
+    def __init__(
+        self, path: str, schema: StructType, columns: dict[str, str], partition_bytes: int
+    ):
         self._path, self._partition_bytes = path, partition_bytes
         self._schema = to_arrow_schema(schema)
         self._columns = {column: header.lower() for column, header in columns.items()}
@@ -167,7 +176,8 @@ class WarcReader(datasource.DataSourceReader):
             try:
                 for headers in records:
                     row = {column: headers.get(name) for column, name in self._columns.items()}
-                    row.update(content_length=int(headers["content-length"]), headers=headers, file=path)
+                    row["content_length"] = int(headers["content-length"])
+                    row.update(headers=headers, file=path)
                     if all(test(row) for test in self._tests):
                         yield row | (_content(records.block(), row) if has_payloads else {})
             except CorruptArchiveError as error:

@@ -43,7 +43,7 @@ class RecordReader:
         self._unread = 0
 
     def __iter__(self) -> Iterator[dict[str, str]]:
-        """Each record's headers, under lower-case names. The values of a repeated one are joined."""
+        """Each record's headers, by lower-case name. The values of a repeated one are joined."""
         while line := self._stream.readline():
             if not line.strip():
                 continue

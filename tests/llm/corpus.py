@@ -61,7 +61,8 @@ def bag(rows) -> Counter:
 
 def runs_python(rows) -> bool:
     """Whether the plan of a DataFrame hands rows to Python workers."""
-    return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("Python|Pandas|Arrow", plan))
 
 
 def words_of(text: str | None) -> list[str]:

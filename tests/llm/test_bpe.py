@@ -17,8 +17,8 @@ from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 from tests.support import frame
 
 AWKWARD_PIECES = [
-    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "İ", "ΟΔΟΣ", "é"],
-    *[" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "the", "ß", "12", "!", "😀"],
+    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "İ", "ΟΔΟΣ", "e\u0301"],
+    *[" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "the", "ß", "12", "!", "😀"],
 ]
 
 
@@ -71,7 +71,8 @@ def test_every_latin_character_and_a_full_memory(pair, monkeypatch):
     encode = codec.encoder()
     for first in range(0, 384, 32):
         texts = [f"A{c}b {c}1 {c}{c} \n!{c}" for c in map(chr, range(first, first + 32))]
-        assert encode(pa.array(texts)).to_pylist() == [by_library(library, text)[0] for text in texts]
+        expected = [by_library(library, text)[0] for text in texts]
+        assert encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_a_table_is_encoded_and_decoded(spark, pair):

@@ -7,7 +7,7 @@ from reelkin.llm.reply_trees import as_reply_chains, best_branches
 from tests.llm.corpus import bag
 from tests.support import frame
 
-MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
+MESSAGES = "conv_id bigint, message_id int, parent_id int, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string, score string"
 
 
@@ -22,7 +22,8 @@ def by_walking_every_path(messages, branches: int) -> list[tuple]:
                 path.insert(0, tree[path[0][2]])
             paths.append((-sum(step[5] for step in path) / len(path), -len(path), leaf, path))
         for branch, (score, _, _, path) in enumerate(sorted(paths)[:branches], 1):
-            result += [(conv_id, branch, turn, *step[3:5], -score) for turn, step in enumerate(path)]
+            for turn, step in enumerate(path):
+                result.append((conv_id, branch, turn, *step[3:5], -score))
     return result
 
 
@@ -31,9 +32,10 @@ def test_branches_are_the_best_of_all_paths(spark):
     for conv_id, reach in [(1, 2), (2, 5), (None, 30), (4, 1)]:
         for number in range(17):
             parent = number - draw.randint(1, reach) if number else None
-            messages.append((conv_id, number, parent, "user", f"say {number}", draw.randrange(3) * 1.0))
-    got = best_branches(frame(spark, MESSAGES, messages).selectExpr("*", "1 AS node", "2 AS turn"), 3)
-    assert bag(got) == bag(by_walking_every_path(messages, 3))
+            score = draw.choice([0.0, 1.0, 2.0])
+            messages.append((conv_id, number, parent, "user", f"say {number}", score))
+    table = frame(spark, MESSAGES, messages).selectExpr("*", "1 AS node", "2 AS turn")
+    assert bag(best_branches(table, 3)) == bag(by_walking_every_path(messages, 3))
 
 
 def test_cycles_repeats_and_nulls(spark):
@@ -55,11 +57,12 @@ def test_cycles_repeats_and_nulls(spark):
 
 def test_any_text_is_read_back_and_cannot_forge_a_turn(spark):
     draw = random.Random(4)
-    pieces = ["#", "### ", "assistant", ": ", "</turn>", "</tu", "\n", "\\", "b", "h", "e", "c", "😀"]
-    said = [
-        (draw.choice(["assistant", "user", "".join(draw.choices(pieces, k=3))]), "".join(draw.choices(pieces, k=9)))
-        for _ in range(200)
-    ]
+    pieces = ["### ", "assistant", ": ", "</turn>", "</tu", *"#\n\\bhec😀"]
+
+    def jumble(length: int) -> str:
+        return "".join(draw.choices(pieces, k=length))
+
+    said = [(draw.choice(["assistant", "user", jumble(3)]), jumble(9)) for _ in range(200)]
     said[0] = ("assistant", "long ### " * 50_000)
     rows = [(number // 4, number, *turn) for number, turn in enumerate(said)]
     result = read_back(format_conversations(as_reply_chains(frame(spark, TURNS, rows)))).collect()

@@ -12,7 +12,7 @@ from reelkin.llm.packing import Bins, pack_documents, training_sequences
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 CAPACITY, END, PAD = 64, 7, 9
-ROWS = [*ODD_ROWS, *((number, prose(number, number % 50)) for number in range(400)), (500, prose(1, 3000))]
+ROWS = [*ODD_ROWS, (500, prose(1, 3000)), *((seed, prose(seed, seed % 50)) for seed in range(400))]
 
 
 @pytest.fixture(scope="module")

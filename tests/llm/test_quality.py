@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from reelkin.llm.jobs import read_corpus_table
 from reelkin.llm.quality import Rule, assess, keep_good_documents
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, runs_python, words_of
 
@@ -25,13 +26,14 @@ def counted(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
-    repeated = {at + step for at, each in enumerate(windows) if times[each] > 1 for step in range(3)}
+    starts = [at for at, window in enumerate(windows) if times[window] > 1]
+    repeated = {at + step for at in starts for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_counts_are_those_of_plain_counting(spark):
-    draw, pieces = random.Random(1), ["a ", "b ", "😀\n", "<#>\t", "\n", " \x0b", " ", "\r\n"]
+    draw, pieces = random.Random(1), ["a ", "b ", "😀\n", "<#>\t", "\n", " \x0b", "\xa0", "\r\n"]
     rows = [*ODD_ROWS, *enumerate(JUNK.values()), (50, prose(4, 70_000, 3))]
     rows += [(100 + size, "".join(draw.choices(pieces, k=size))) for size in range(80)]
     result = assess(documents(spark, rows, "n_words", "kept"))
@@ -64,7 +66,7 @@ def test_the_table_of_thresholds_can_be_replaced(spark):
 
 
 def test_verdicts_agree_with_the_sample_labels(spark, sample_dir):
-    docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
+    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     outcomes = bag(assess(docs).join(labels, "doc_id").where("n_words >= 50")["quality", "kept"])
     assert outcomes[1, False] <= 0.02 * outcomes[1, True]
     assert outcomes[0, True] <= 0.05 * outcomes[0, False]

@@ -18,10 +18,11 @@ ROWS = [
 
 def expected_groups(max_distance: int) -> list[tuple]:
     prints = [(doc_id, shingle_simhash(text)) for doc_id, text in ROWS]
-    group = connected({value for _, value in prints}, lambda a, b: (a ^ b).bit_count() <= max_distance)
+    values = {value for _, value in prints}
+    group = connected(values, lambda a, b: (a ^ b).bit_count() <= max_distance)
 
     def smallest_id(value: int) -> int:
-        return min(doc_id for doc_id, other in prints if other in group[value] and doc_id is not None)
+        return min({doc_id for doc_id, other in prints if other in group[value]} - {None})
 
     return [(doc_id, value - (value >> 63 << 64), smallest_id(value)) for doc_id, value in prints]
 
@@ -38,7 +39,8 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     extras = ["root", "text_hash", "a.b"]
     kept = drop_near_duplicates(documents(spark, ROWS, *extras)).collect()
     # Id 904 has two unrelated texts, and so names two groups.
-    assert sorted(row.doc_id for row in kept) == sorted([*{row[2] for row in expected_groups(4)}, 904])
+    names = [*{group for *_, group in expected_groups(4)}, 904]
+    assert sorted(row.doc_id for row in kept) == sorted(names)
     assert all(row[:2] in ROWS and list(row[2:]) == extras for row in kept)
 
 

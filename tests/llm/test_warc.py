@@ -18,7 +18,8 @@ from tests.support import frame
 
 PAGES = "page_id bigint, url string, html string"
 FOREIGN = [
-    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nX-Note: one\r\n two\r\ncontent-length: 4\r\n\r\ninfo\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nX-Note: one\r\n two\r\n"
+    b"content-length: 4\r\n\r\ninfo\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: https://a.example/\r\n"
     b"Content-Type: application/http\r\nContent-Length: 29\r\n\r\n"
     b"HTTP/1.1 200 OK\r\n\r\nWARC/1.0\r\n\r\n\r\n",
@@ -73,9 +74,12 @@ def test_small_payloads_are_always_responses(spark, tmp_path):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     archive_pages(frame(spark, PAGES, rows), str(tmp_path), min_revisit_bytes=3)
     records = read_warc(spark, str(tmp_path), extra_headers=["Page-ID"])
-    assert bag(records["page_id", "record_type", "payload"]) == bag(
-        [("1", "response", b"ab"), ("2", "response", b"ab"), ("3", "response", b"abc"), ("4", "revisit", b"")]
-    )
+    assert sorted(records["page_id", "record_type", "payload"].collect()) == [
+        ("1", "response", b"ab"),
+        ("2", "response", b"ab"),
+        ("3", "response", b"abc"),
+        ("4", "revisit", b""),
+    ]
 
 
 def test_an_empty_table_gives_an_empty_folder(spark, tmp_path):
@@ -100,7 +104,8 @@ def test_the_condition_reaches_the_reader_and_later_filters_do_not_leak(spark, f
     plan = records._jdf.queryExecution().executedPlan().toString()
     left_to_spark = " ".join(re.findall(r"Filter \(.*", plan))
     assert "payload" in left_to_spark and "target_uri" not in left_to_spark
-    requests, responses = (records.where(f"record_type = '{name}'") for name in ("request", "response"))
+    requests = records.where("record_type = 'request'")
+    responses = records.where("record_type = 'response'")
     assert bag(requests.union(responses)[["record_type"]]) == {("request",): 3, ("response",): 3}
     assert records.count() == 6
 
@@ -125,7 +130,8 @@ def test_the_reader_applies_header_predicates_itself(foreign_dir, predicate, typ
 
 
 def test_an_unwanted_block_is_never_inflated():
-    damaged = bytearray(gzipped_record({"WARC-Type": "response"}, random.Random(1).randbytes(99_999), 1))
+    noise = random.Random(1).randbytes(99_999)
+    damaged = bytearray(gzipped_record({"WARC-Type": "response"}, noise, 1))
     damaged[5000:-8] = bytes(len(damaged) - 5008)
     archive = bytes(damaged) + gzipped_record({"WARC-Type": "metadata"}, b"wanted", 1)
     records = records_in(archive)
