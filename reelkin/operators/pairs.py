@@ -261,7 +261,7 @@ def _pair_in_tiles(
 
 
 def _in_id_order(joined: DataFrame, leads: str | None) -> DataFrame:
-    """Each two cells once, from a join in which ``a`` is any cell or one for which ``leads`` holds."""
+    """Each two cells once, from a join whose side ``a`` has all cells or those with ``leads``."""
     in_order = "a.movie_id < b.movie_id"
     if leads is None:
         return joined.where(in_order)

@@ -82,7 +82,8 @@ def sums_for(
 
     They cover ``only`` the rows that meet an SQL condition, and all names start with ``prefix``.
     """
-    return named_sums({name for each in metrics for name in _metric(each).sums}, pivot, only, prefix)
+    names = {name for metric in metrics for name in _metric(metric).sums}
+    return named_sums(names, pivot, only, prefix)
 
 
 def named_sums(

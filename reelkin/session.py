@@ -67,7 +67,8 @@ def with_shuffle_partitions(rows: DataFrame, at_least: int | None) -> DataFrame:
     """
     if at_least is None or at_least <= shuffle_partitions(rows):
         return rows
-    session, view = session_with(rows.sparkSession, _SHUFFLE_PARTITIONS, at_least), f"v{uuid4().hex}"
+    session = session_with(rows.sparkSession, _SHUFFLE_PARTITIONS, at_least)
+    view = f"reelkin_{uuid4().hex}"
     rows.createGlobalTempView(view)
     try:
         return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")

@@ -178,7 +178,8 @@ class StoredTable:
         for commit, buckets in in_force.items():
             paths = [f"{commit.path}/{bucket}" for bucket in sorted(buckets)]
             if commit.kind == _UPSERT:
-                upserts.append(self._load(paths, True).withColumn("commit_no", F.lit(commit.number)))
+                rows = self._load(paths, with_deletions=True)
+                upserts.append(rows.withColumn("commit_no", F.lit(commit.number)))
             else:
                 base_paths += paths
         base = narrowed(self._load(base_paths)) if base_paths else self._load([])

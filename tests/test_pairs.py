@@ -95,7 +95,8 @@ def test_a_user_who_rates_everything_is_counted_without_being_paired(spark, rese
     if resent:
         # The copies shift the mean of 40 ratings further than that of 200,000.
         scores = scores.drop("centered", "half_centered")
-        expected = {pair: {name: s[name] for name in scores.columns[2:]} for pair, s in expected.items()}
+        for values in expected.values():
+            del values["centered"], values["half_centered"]
     assert_exact(scores, {pair: s for pair, s in expected.items() if s["strength"] > 10})
 
 
@@ -128,7 +129,8 @@ def test_a_correlation_survives_adding_a_constant(spark, tmp_path, shift):
     shifted = [(user, movie, rating + shift) for user, movie, rating in rows]
     ratings = ratings_frame(spark, shifted)
     assert_exact(pair_scores(ratings, ["pearson"]), expected)
-    assert_exact(target_scores(ratings, 2, ["pearson"]), {p: s for p, s in expected.items() if 2 in p})
+    of_target = {pair: s for pair, s in expected.items() if 2 in pair}
+    assert_exact(target_scores(ratings, 2, ["pearson"]), of_target)
     for half in (0, 1):
         store = SimilarityStore(spark, str(tmp_path), "pearson")
         store.add(ratings_frame(spark, shifted[half::2]), f"half_{half}")

@@ -120,7 +120,8 @@ def test_a_backfill_resumes_at_the_unfinished_year(spark, awkward_dir, output_di
 
 def test_a_backfill_takes_in_the_rest_of_a_year_that_it_has_written(spark, tmp_path, output_dir):
     def ratings(users: range, day: date, movies=(1, 2)) -> list[tuple]:
-        return [(user, movie, 1.0 + user**movie % 5, None, day) for user in users for movie in movies]
+        cells = [(user, movie) for user in users for movie in movies]
+        return [(user, movie, 1.0 + user**movie % 5, None, day) for user, movie in cells]
 
     first = ratings(range(12), date(2023, 6, 1)) + ratings(range(12, 20), date(2024, 6, 1))
     data_dir = write_tables(tmp_path / "in", ratings=first)

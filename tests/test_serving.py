@@ -1,5 +1,6 @@
 """Lookups read little of the stored scores, and every user's list is filled."""
 
+from reelkin.operators.pairs import PAIR_KEY
 from reelkin.operators.recommend import fill_from_chart
 from reelkin.operators.serving import partners_of_movies, serving_copy
 from reelkin.storage.table import store
@@ -9,7 +10,7 @@ LINKS = "user_id bigint, movie_id bigint"
 
 
 def test_a_batch_of_requests_reads_a_small_share_of_the_scores(spark, tmp_path):
-    pairs = spark.range(1_000_000).selectExpr("id % 5000 AS movie_a", "5000 + id div 5000 AS movie_b")
+    pairs = spark.range(1_000_000).selectExpr("id % 5000", "5000 + id div 5000").toDF(*PAIR_KEY)
     scores = store(serving_copy(pairs), str(tmp_path))
     movies = frame(spark, "movie_id bigint", [(movie,) for movie in (*range(20), 2500, 5199)])
     partners = partners_of_movies(scores, movies)
@@ -18,7 +19,8 @@ def test_a_batch_of_requests_reads_a_small_share_of_the_scores(spark, tmp_path):
 
 
 def test_the_chart_is_followed_as_far_as_a_user_needs(spark):
-    seen = [(user, movie) for user, n in [(1, 1), (2, 998), (3, 1000), (4, 1049)] for movie in range(n)]
+    n_seen = {1: 1, 2: 998, 3: 1000, 4: 1049}
+    seen = [(user, movie) for user in n_seen for movie in range(n_seen[user])]
     likes = frame(spark, LINKS, [(0, movie) for movie in range(1050)])
     offers = frame(spark, f"{LINKS}, rank int", [(2, 1000, 1)])
     filled = fill_from_chart(offers, likes, frame(spark, LINKS, seen), k=4)

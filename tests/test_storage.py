@@ -66,7 +66,8 @@ def test_a_small_batch_reads_and_compacts_only_its_bucket(spark, tmp_path):
     table.upsert(rows(spark, *((key, None, 1) for key in range(100, 200))), "second")
     table.upsert(rows(spark, (7, "b")), "third")
     table.upsert(rows(spark, (7, "c")), "fourth")
-    assert [len(list(write.glob("bucket=*"))) for write in sorted(tmp_path.iterdir())] == [8, 8, 1, 1, 1]
+    writes = sorted(tmp_path.iterdir())
+    assert [len(list(write.glob("bucket=*"))) for write in writes] == [8, 8, 1, 1, 1]
 
     one = table.read(matching=frame(spark, "key int", [(7,)]))
     assert tuples(one) == [(7, "c")]
