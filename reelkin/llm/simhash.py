@@ -15,15 +15,16 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reelkin.llm.batches import as_bytes, use_small_batches
-from reelkin.llm.frames import attach, document_identity, store_measured_step, store_step
+from reelkin.llm.frames import DOCUMENT, attach, document_identity, store_measured_step, store_step
 from reelkin.llm.pigeonhole import block_keys, block_masks
 from reelkin.operators.components import lowest_reachable
 from reelkin.operators.frames import lookup
+from reelkin.operators.ranking import top_k
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 32_768
@@ -60,12 +61,14 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     The smallest id stays, with null last. Ties go by a hash of the text, and of rows that agree in
     both id and text any one stays.
     """
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
-    keepers = _members(docs, simhash).groupBy("root").agg(first)
-    keepers = store_step(keepers.select("root", "first.doc_id", "first.text_hash"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "count")).alias("first")
+    copies = _members(docs, simhash).groupBy("root", *DOCUMENT).count()
+    keepers = copies.groupBy("root").agg(first).select("root", "first.*")
+    keepers, most_copies = store_measured_step(keepers, "max(count)")
     kept, root = attach(docs, keepers, "root", "inner")
-    copy_no = F.row_number().over(Window.partitionBy(root).orderBy("doc_id"))
-    return kept.withColumn(root, copy_no).where(F.col(root) == 1).drop(root)
+    if most_copies > 1:
+        kept = top_k(kept, [root], ["doc_id"], 1, name=root)
+    return kept.drop(root)
 
 
 def _members(docs: DataFrame, simhash: SimHash) -> DataFrame:
