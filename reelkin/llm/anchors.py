@@ -57,6 +57,7 @@ def shared_stretches(fragments: DataFrame, window: int, n_bytes: int) -> DataFra
         .hint("rebalance", "fragment")
         .sortWithinPartitions("fragment", "start")
         .mapInArrow(lambda batches: map(_join_runs, batches), _STRETCH)
+        .distinct()
     )
     discard(runs)
     return stretches

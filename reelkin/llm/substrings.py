@@ -93,6 +93,7 @@ def _repeated_spans(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame
     stretches = shared_stretches(fragments, window, n_bytes)
     findings = store_step(
         _passages(stretches, fragments, window, shard_bytes)
+        .distinct()
         .repartition("owner", "part")
         .sortWithinPartitions("owner", "part")
         .mapInArrow(
@@ -144,7 +145,7 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[lis
     rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
     shard, size = [], 0
     for _, part in groupby(rows, key=lambda row: row[:2]):
-        for passage in map(_Passage._make, set(part)):
+        for passage in map(_Passage._make, part):
             shard.append(passage)
             size += len(passage.text)
         if size >= min(_SMALLEST_SHARD, shard_bytes):

@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelkin.llm import anchors
 from reelkin.llm.substrings import cut_repeated_bytes, remove_repeated_passages
 from reelkin.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose, repeated_bytes
@@ -55,5 +56,13 @@ def test_cut_texts_lose_whole_characters(spark):
     assert bag(result) == bag((*row, "kept") for row in [rows[0], (2, "two !"), *rows[2:]])
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert cut_repeated_bytes(documents(spark, [])).collect() == []
+def test_copies_across_many_buckets_and_a_flood_of_one_row(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "_TEXT_BYTES_PER_BUCKET", 100_000)
+    rows = [(1, PASSAGE)] * 20_000 + [(number, PASSAGE) for number in range(2, 6000)]
+    result = cut_repeated_bytes(documents(spark, rows)).selectExpr("doc_id = 1", "length(kept)")
+    assert bag(result) == {(True, len(PASSAGE.encode())): 20_000, (False, 0): 5998}
+
+
+@pytest.mark.parametrize("rows", [[], [(1, PASSAGE)]])
+def test_a_table_without_repeats_stays_as_it_is(spark, rows):
+    assert bag(remove_repeated_passages(documents(spark, rows))) == bag(rows)
