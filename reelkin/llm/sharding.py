@@ -12,7 +12,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelkin.llm.frames import store_measured_step, store_step
+from reelkin.llm.frames import store_step
 from reelkin.operators.frames import union_all
 
 # Tables with one row per cell are broadcast.
@@ -77,13 +77,13 @@ def assign_shards(
         F.monotonically_increasing_id().alias("row_no"),
     )
     # Stored, so that the rows which are counted are the very rows which are placed.
-    stored, n_rows = store_measured_step(keyed)
+    stored = store_step(keyed)
     in_cells = stored.withColumn("cell", F.pmod("key_hash", F.lit(ring.cells)))
     n_parts = in_cells.groupBy("cell").agg(F.ceil(F.count("*") / part_rows).alias("n_parts"))
     in_parts = in_cells.join(F.broadcast(store_step(n_parts.where("n_parts > 1"))), "cell", "left")
     in_parts = in_parts.withColumn("part", F.expr("pmod(xxhash64(row_no), coalesce(n_parts, 1))"))
 
-    grants = _admit(in_parts.groupBy(_COHORT).count(), ring, n_rows)
+    grants = _admit(in_parts.groupBy(_COHORT).count(), ring, stored.count())
     rank = F.row_number().over(Window.partitionBy(_COHORT).orderBy("key_hash", "row_no"))
     placed = (
         in_parts.withColumn("rank", rank)
