@@ -48,7 +48,8 @@ def store_similarities(
 ) -> DataFrame:
     """Replace ``<output_dir>/similarities`` by every pair's score, before any threshold.
 
-    ``top_neighbors`` answers lookups from that table under any thresholds.
+    ``top_neighbors`` makes all movies' lists from that table under any thresholds. To look up
+    single movies, store its ``serving_copy``.
     """
     folder = output_folder(ratings.sparkSession, output_dir, f"{metric}_similarity")
     pairs = similarities(ratings, metric, pairing=Pairing(partitions))

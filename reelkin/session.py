@@ -48,10 +48,8 @@ def session_with(spark: SparkSession, name: str, value: str | int) -> SparkSessi
 
 @lru_cache(maxsize=16)
 def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
-    session = spark.newSession()
-    for name, value in settings - session.conf.getAll.items():
-        session.conf.set(name, value)
-    return session
+    """Sessions are reused, because a new one has to compile all its generated code again."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), dict(settings))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
