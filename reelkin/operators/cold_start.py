@@ -3,8 +3,10 @@
 Take a movie, one of its best matches, and the set S of tags that the two share. Any movie that
 carries S just as that match does, and is more popular, would be at least as good. So the match is
 among the few most popular movies that carry S in that way, and an index of those few per subset
-of tags holds every answer. Movies with too many tags to list their subsets are joined tag by tag,
-once for each distinct bag of tags.
+of tags holds every answer.
+
+*Wide* movies have too many tags to list their subsets. The leading few of each tag are joined tag
+by tag, and the others only to the questions whose last place they could still take.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from reelkin.operators.frames import lookup
 from reelkin.operators.ranking import top_k
 from reelkin.operators.tiles import tiled_join
-from reelkin.storage.folders import materialize
+from reelkin.storage.folders import materialize, materialize_measured
 
 _MATCH = ["asker", "neighbor_id", "n_ratings"]
 
@@ -31,14 +33,30 @@ def tag_neighbors(tags: DataFrame, k: int, most_indexed_tags: int = 6) -> DataFr
     bags = tags.where(narrow).groupBy("movie_id", "n_ratings", "wanted").agg(bag)
     # Movies with equal tags ask one question. Lists hold a spare place for the movie itself.
     bags = bags.withColumn("asker", F.to_json("bag"))
-    questions = bags.where("wanted").select("asker", "bag").distinct()
     popular_first = [F.desc("n_ratings"), "movie_id"]
     wide = materialize(_with_bag_names(tags.where(~narrow), popular_first, k + 1))
     index = materialize(top_k(_subsets(bags), ["subset"], popular_first, k + 1).drop("asker"))
+    questions = bags.where("wanted").select("asker", "bag").distinct()
+    asked = questions.selectExpr("asker", "inline(bag)", "false AS is_wide").union(
+        wide.where("wanted").selectExpr("asker", "tag", "copies", "true").distinct()
+    )
+    asked = materialize(asked)
 
-    matches = _match_by_subset(questions, index).union(_match_by_tag(questions, index, wide))
+    offered = wide.where("offered").select("movie_id", "n_ratings", "tag", "copies")
+    leaders = top_k(offered, ["tag"], [F.desc("copies"), *popular_first], k + 1).select("movie_id")
+    by_tag = _match_by_tag(asked, index, offered.join(leaders, "movie_id", "semi"))
     best_first = [F.desc("content_score"), F.desc("n_ratings"), "neighbor_id"]
-    lists = top_k(matches, ["asker"], best_first, k + 1, "place")
+
+    def best(matches: DataFrame) -> DataFrame:
+        return top_k(matches, ["asker"], best_first, k + 1, "place")
+
+    lists = best(_match_by_subset(questions, index).union(by_tag))
+    rest, n_rest = materialize_measured(offered.join(leaders, "movie_id", "anti"))
+    if n_rest:
+        lists = materialize(lists)
+        contenders = _contenders(asked, lists.where(F.col("place") == k + 1), rest)
+        lists = best(lists.drop("place").union(_scored(contenders, asked, rest)))
+
     members = ["movie_id", "asker"]
     askers = bags.where("wanted").select(members).union(wide.where("wanted").select(members))
     others = lookup(askers.distinct(), lists, "asker").where("movie_id != neighbor_id")
@@ -75,23 +93,45 @@ def _match_by_subset(questions: DataFrame, index: DataFrame) -> DataFrame:
     return asked.join(offered, "tags").groupBy(_MATCH).agg(F.expr(f"max({overlap}) content_score"))
 
 
-def _match_by_tag(questions: DataFrame, index: DataFrame, wide: DataFrame) -> DataFrame:
-    """Match every question with the wide movies, and wide movies with those in the index."""
-    wide_questions = wide.where("wanted").select("asker", "tag", "copies").distinct()
-    asked = questions.selectExpr("asker", "inline(bag)", "true AS to_wide").union(
-        wide_questions.selectExpr("*", "explode(array(true, false))")
+def _match_by_tag(asked: DataFrame, index: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Match every question with the leading wide movies, and wide ones with those in the index."""
+    asked = asked.selectExpr("asker AS id", "tag", "copies", "true AS to_wide").union(
+        asked.where("is_wide").selectExpr("asker", "tag", "copies", "false")
     )
     indexed = index.select("movie_id", "n_ratings", "bag").distinct()
-    offered = indexed.selectExpr("movie_id", "n_ratings", "inline(bag)", "false AS to_wide").union(
-        wide.where("offered").selectExpr("movie_id", "n_ratings", "tag", "copies", "true")
-    )
-    joined = tiled_join(
-        asked.withColumnRenamed("asker", "id"),
-        offered.withColumnRenamed("movie_id", "id"),
-        ["tag", "to_wide"],
-        ["id"],
-    )
-    products = joined.selectExpr(
+    offered = indexed.selectExpr("movie_id AS id", "n_ratings", "inline(bag)", "false AS to_wide")
+    offered = offered.union(leaders.selectExpr("*", "true"))
+    products = tiled_join(asked, offered, ["tag", "to_wide"], ["id"]).selectExpr(
         "a.id AS asker", "b.id AS neighbor_id", "b.n_ratings", "a.copies * b.copies AS product"
     )
     return products.groupBy(_MATCH).agg(F.sum("product").alias("content_score"))
+
+
+def _contenders(asked: DataFrame, last_places: DataFrame, rest: DataFrame) -> DataFrame:
+    """Each ``asker`` with every ``movie_id`` of ``rest`` that might take its last place.
+
+    The best conceivable movie has the most copies of each of the asker's tags. One that reaches
+    some share of its score must have at least that share of the copies of one tag.
+    """
+    ceilings = rest.groupBy("tag").agg(F.expr("max(struct(copies, n_ratings)) AS top"))
+    reach = lookup(asked, ceilings, "tag")
+    ideals = reach.groupBy("asker").agg(
+        F.expr("sum(copies * top.copies) AS ideal"), F.expr("min(top.n_ratings) AS ideal_ratings")
+    )
+    unsettled = ideals.join(last_places, "asker", "left").fillna({"content_score": 0})
+    unsettled = unsettled.where(
+        "ideal > content_score OR ideal = content_score AND ideal_ratings >= n_ratings"
+    )
+    needs = lookup(reach, unsettled, "asker").selectExpr(
+        "asker AS id", "tag", "top.copies * content_score / ideal AS least_copies"
+    )
+    levels = rest.select("tag", "copies").distinct()
+    probes = materialize(lookup(needs, levels, "tag").where("copies >= least_copies"))
+    met = tiled_join(probes, rest.withColumnRenamed("movie_id", "id"), ["tag", "copies"], ["id"])
+    return met.selectExpr("a.id AS asker", "b.id AS movie_id").distinct()
+
+
+def _scored(pairs: DataFrame, asked: DataFrame, movies: DataFrame) -> DataFrame:
+    own = pairs.join(asked.selectExpr("asker", "tag", "copies AS own"), "asker")
+    shared = own.join(movies, ["movie_id", "tag"]).withColumnRenamed("movie_id", "neighbor_id")
+    return shared.groupBy(_MATCH).agg(F.expr("sum(own * copies) AS content_score"))

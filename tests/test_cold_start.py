@@ -2,11 +2,14 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 
+from reelkin.operators import cold_start
 from reelkin.operators.cold_start import tag_neighbors
-from tests.support import frame, rows_made_by, tuples
+from reelkin.operators.tiles import tiled_join
+from tests.support import frame, tuples
 
 
 @pytest.mark.parametrize("most_indexed_tags", [0, 2, 6])
@@ -37,16 +40,26 @@ def test_against_brute_force(spark, most_indexed_tags):
     assert tuples(found) == sorted(expected)
 
 
-def test_movies_with_the_same_many_tags_are_not_all_paired(spark):
-    tags = spark.range(2000).selectExpr(
+def test_movies_that_share_many_tags_are_not_all_paired(spark):
+    """All have eight tags in common. The unwanted ones differ by ten more, the bits of their id."""
+    movies = spark.range(2000).selectExpr("id", "id < 1000 OR id = 1999 AS wanted")
+    bits = "filter(sequence(0, 9), bit -> NOT wanted AND getbit(id, bit) = 1)"
+    tags = movies.selectExpr(
         "id AS movie_id",
-        "explode(split('ABCDEFGH', '')) AS tag",
+        f"explode(split('ABCDEFGH', '') || CAST({bits} AS array<string>)) AS tag",
         "1L AS copies",
         "id AS n_ratings",
-        "true AS wanted",
+        "wanted",
     )
-    found = tag_neighbors(tags, 2)
-    assert rows_made_by(found, "Join") < 5 * 2000
+    joins = []
+
+    def recorded_join(*arguments):
+        joins.append(tiled_join(*arguments))
+        return joins[-1]
+
+    with mock.patch.object(cold_start, "tiled_join", recorded_join):
+        found = tag_neighbors(tags, 2)
+    assert sum(join.count() for join in joins) < 200
     assert tuples(found.where("movie_id IN (0, 1999)")["movie_id", "rank", "neighbor_id"]) == [
         (0, 1, 1999),
         (0, 2, 1998),
