@@ -55,7 +55,8 @@ def stream_catalog_upsert(
     A stored row remembers which entries its values came from, so entries may arrive in any order.
     """
     folder = output_folder(spark, output_dir, "catalog_stream")
-    catalog = StoredTable(spark, f"{folder}/catalog", keys=["movie_id"], schema=_CATALOG_SCHEMA)
+    path, key = f"{folder}/catalog", ["movie_id"]
+    catalog = StoredTable(spark, path, keys=key, bucket_by=key, schema=_CATALOG_SCHEMA)
     entries = stream_table(spark, data_dir, "movies", pace.files_per_batch).select(
         "movie_id",
         ascii_only("title").alias("title"),

@@ -72,6 +72,7 @@ def stream_rating_changes(
         spark,
         f"{folder}/movie_totals",
         keys=["movie_id"],
+        bucket_by=["movie_id"],
         schema="movie_id bigint, n_raters bigint, rating_sum double",
     )
 
