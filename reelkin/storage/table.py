@@ -155,7 +155,9 @@ class StoredTable:
         return self._buckets_in.get(commit, {""})
 
     def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(n_buckets))
+        """Values are hashed as text, so that an id has one bucket whatever its integer type."""
+        values = [F.col(name).cast("string") for name in self._bucket_by]
+        return F.pmod(F.xxhash64(*values), F.lit(n_buckets))
 
     def _in_force(self, wanted: set[str] | None) -> dict[_Commit, set[str]]:
         """Of the wanted buckets, or of all, those in each write that no later one replaces."""

@@ -69,7 +69,7 @@ def test_a_small_batch_reads_and_compacts_only_its_bucket(spark, tmp_path):
     writes = sorted(tmp_path.iterdir())
     assert [len(list(write.glob("bucket=*"))) for write in writes] == [8, 8, 1, 1, 1]
 
-    one = table.read(matching=frame(spark, "key int", [(7,)]))
+    one = table.read(matching=frame(spark, "key bigint", [(7,)]))
     assert tuples(one) == [(7, "c")]
     assert len(one.inputFiles()) == 2
     assert tuples(table.written("third")) == [(7, "b", False)]
