@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from reelkin.llm.automaton import TokenAutomaton
 from reelkin.llm.batches import cut_bytes, flat_bytes, use_small_batches
+from reelkin.llm.frames import spare_name
 
 # How a byte-level pre-tokenizer splits words when the file gives no pattern of its own.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -122,6 +123,21 @@ def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(codec.decoder, "string")("ids"))
 
 
+def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """``decode`` after ``encode``, with one Python worker for each task and not two."""
+    use_small_batches(docs.sparkSession)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def round_trips(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(codec.encoder(), batches):
+            yield pa.StructArray.from_arrays([ids, codec.decoder(ids)], ["ids", "decoded"])
+            pa.default_memory_pool().release_unused()
+
+    name = spare_name(docs, "round_trip")
+    both = {field: F.col(name)[field] for field in ("ids", "decoded")}
+    return docs.withColumn(name, round_trips("text")).withColumns(both).drop(name)
+
+
 class _WordSplitter:
     """The normalising and word splitting that a tokenizer file describes."""
 

@@ -73,7 +73,7 @@ def tokenized_documents(
 ) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     codec = bpe.BytePairCodec(bpe.tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
-    return bpe.decode(bpe.encode(read_corpus_table(spark, data_dir), codec), codec).selectExpr(
+    return bpe.encode_and_decode(read_corpus_table(spark, data_dir), codec).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",

@@ -82,6 +82,10 @@ def test_a_table_is_encoded_and_decoded(spark, pair):
     assert bag(result) == bag((*row, "other", *by_library(library, row[1])) for row in rows)
     assert bpe.encode(documents(spark, []), codec).collect() == []
 
+    at_once = bpe.encode_and_decode(documents(spark, rows, "other", "ids"), codec)
+    assert bag(at_once) == bag(result)
+    assert at_once._jdf.queryExecution().executedPlan().toString().count("round_trips(") == 1
+
 
 def test_null_and_unknown_ids_are_skipped(spark, pair):
     codec, library = pair
