@@ -12,7 +12,9 @@ FROM latest l FULL JOIN winners w USING (user_id, movie_id)
 WHERE op IS DISTINCT FROM 'delete'
 """
 
-CHANGED_PAIRS_SQL = f"""
+
+def _changed_pairs(metric: str) -> str:
+    return f"""
 WITH {USABLE}, {WINNERS},
 changed AS (
   SELECT user_id, movie_id, rating FROM usable ANTI JOIN winners USING (user_id, movie_id)
@@ -20,12 +22,16 @@ changed AS (
   SELECT user_id, movie_id, rating FROM winners WHERE op = 'upsert'
 ), {pair_scores("usable", "earlier")}, {pair_scores("changed", "later")}
 SELECT movie_a, movie_b,
-       earlier.cosine AS old_score, coalesce(earlier.strength, 0) AS old_strength,
-       later.cosine AS new_score, coalesce(later.strength, 0) AS new_strength
+       earlier.{metric} AS old_score, coalesce(earlier.strength, 0) AS old_strength,
+       later.{metric} AS new_score, coalesce(later.strength, 0) AS new_strength
 FROM earlier FULL JOIN later USING (movie_a, movie_b)
 WHERE old_strength != new_strength OR old_score != new_score
 """
 
+
+CHANGED_PAIRS_SQL = _changed_pairs("cosine")
+CHANGED_CENTERED_PAIRS_SQL = _changed_pairs("centered")
+
 LIST_CHANGES_SQL = f"""
 WITH {USABLE},
 older AS (

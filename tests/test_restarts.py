@@ -91,6 +91,17 @@ def test_a_refreshed_table_equals_a_rebuild(spark, awkward_dir, output_dir, metr
     assert table.changed_by("same_changes_again").isEmpty()
 
 
+def test_centred_scores_do_not_depend_on_how_changes_are_delivered(spark, tmp_path, output_dir):
+    tables = awkward_tables()
+    data_dir = write_tables(tmp_path / "in", ratings=tables["ratings"])
+    for part in (2, 0, 1, 0):
+        write_tables(data_dir, rating_changes=tables["rating_changes"][part::3])
+        changed = maintenance.refresh_centered_similarity_table(spark, data_dir, output_dir)
+    assert changed.isEmpty()
+    table = SimilarityStore(spark, output_dir, "centered")
+    assert_same_rows(table.similarities(), rebuilt_similarities(spark, data_dir, "centered"))
+
+
 @pytest.mark.parametrize("first_delivery", [None, 100])
 def test_a_stopped_refresh_counts_no_change_twice(spark, tmp_path, output_dir, first_delivery):
     """The second run sees either the same feed or one that has grown in the meantime."""
