@@ -40,6 +40,12 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(ends, *_details(pairs))
 
 
+def with_pair_key(neighbors: DataFrame) -> DataFrame:
+    """Add ``movie_a`` and ``movie_b``, which are the same from either end of a pair."""
+    ends = ("movie_id", "neighbor_id")
+    return neighbors.withColumns({"movie_a": F.least(*ends), "movie_b": F.greatest(*ends)})
+
+
 def partners_of(pairs: DataFrame, target: int) -> DataFrame:
     """The pairs that hold ``target``, with it as ``movie_id`` and the other as ``neighbor_id``."""
     movie_a, movie_b = map(F.col, PAIR_KEY)

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.operators.frames import lookup, union_all
+from reelkin.operators.frames import lookup, matching_rows, union_all
 from reelkin.operators.ranking import LARGEST_EARLY_LIMIT, top_k
 from reelkin.operators.ratings import RATING_KEY
 from reelkin.operators.tiles import partitioned_join, partitions_for, tiled_join
@@ -148,6 +148,13 @@ def collapse(ratings: DataFrame, sums: PairSums, apart: Sequence[str] = ()) -> D
     return ratings.groupBy(*RATING_KEY, *apart).agg(*aggregates)
 
 
+def whole_cells(ratings: DataFrame, sums: PairSums, movies: DataFrame) -> DataFrame:
+    """The cells of the given ``movies``, with what depends on all of their users' rows."""
+    if not sums.relative:
+        return collapse(matching_rows(ratings, movies), sums)
+    return matching_rows(_against_user_means(collapse(ratings, sums), sums), movies)
+
+
 def sum_by_pair(co_rated: DataFrame, terms: Mapping[str, str]) -> DataFrame:
     """Add up SQL terms over rows of cells ``a`` and ``b``, per movie pair."""
     return pair_totals(pair_terms(co_rated, terms))
@@ -205,8 +212,7 @@ def _light_and_heavy_cells(
         heavy_users = materialize(activity.where(F.col("n_rows") > pairing.heavy_rows))
         heavy = collapse(lookup(ratings, heavy_users, "user_id", "semi"), sums, apart)
         if sums.relative:
-            means = heavy.groupBy("user_id").agg(*map(F.expr, _means(sums)))
-            heavy = _with_relative(lookup(heavy, means, "user_id"), sums)
+            heavy = _against_user_means(heavy, sums)
         heavy = materialize(heavy.where("movie_id IS NOT NULL"))
         ratings = lookup(ratings, heavy_users, "user_id", "anti")
 
@@ -225,6 +231,11 @@ def _means(sums: PairSums, over: str = "") -> list[str]:
     ]
 
 
+def _against_user_means(cells: DataFrame, sums: PairSums) -> DataFrame:
+    means = cells.groupBy("user_id").agg(*map(F.expr, _means(sums)))
+    return _with_relative(lookup(cells, means, "user_id"), sums)
+
+
 def _with_relative(cells: DataFrame, sums: PairSums) -> DataFrame:
     """Trade the user's means for the columns that depend on them."""
     relative = {name: F.expr(sql) for name, sql in sums.relative.items()}

@@ -79,14 +79,16 @@ def _covariance(a: str, b: str) -> str:
     return f"(count(*) * sum({a} * {b}) - sum({a}) * sum({b}))"
 
 
+PEARSON = _score(_covariance("a", "b"), f"{_covariance('a', 'a')} * {_covariance('b', 'b')}")
+
+
 def pair_scores(rows: str, name: str = "scores", target: int | None = None) -> str:
     """The strength and four scores of every pair, or of every pair that holds ``target``."""
-    pearson = _score(_covariance("a", "b"), f"{_covariance('a', 'a')} * {_covariance('b', 'b')}")
     holds_target = "true" if target is None else f"{target} IN (x.movie_id, y.movie_id)"
     return f"""{name} AS (
   SELECT movie_a, movie_b, count(*) AS strength,
          {_cosine("a", "b")} AS cosine,
-         {pearson} AS pearson,
+         {PEARSON} AS pearson,
          {_cosine("a", "(b - mean)")} AS half_centered,
          {_cosine("(a - mean)", "(b - mean)")} AS centered
   FROM (

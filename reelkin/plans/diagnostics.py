@@ -1,4 +1,4 @@
-"""Jobs that show how metrics and thresholds shape the neighbour lists."""
+"""Jobs that show how metrics, thresholds and single users shape the neighbour lists."""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.operators.influence import neighbor_influence
 from reelkin.operators.neighbors import (
     PEARSON_RULE,
     NeighborRule,
@@ -15,8 +16,10 @@ from reelkin.operators.neighbors import (
 )
 from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import movie_counts
+from reelkin.operators.serving import check_requests
+from reelkin.operators.shortfalls import explain_shortfalls
 from reelkin.operators.similarity import METRICS, by_metric, pair_scores
-from reelkin.sources.tables import read_ratings
+from reelkin.sources.tables import read_ratings, read_table
 
 
 def threshold_sweep(
@@ -91,3 +94,20 @@ def neighbor_exposure(
         F.expr("count_if(lists AND shown) AS n_mutual"),
     )
     return movie_counts(ratings).join(exposure, "movie_id", "left").fillna(0)
+
+
+def diagnose_short_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each request that gets fewer movies than it asked for, and what would fill its list.
+
+    Invalid requests are skipped, and copies of a request count once.
+    """
+    requests = check_requests(read_table(spark, data_dir, "similar_requests").distinct())
+    scores = both_directions(pair_scores(read_ratings(spark, data_dir)))
+    return explain_shortfalls(requests.where("reason IS NULL"), scores)
+
+
+def single_user_influence(
+    spark: SparkSession, data_dir: str, *, rule: NeighborRule = PEARSON_RULE
+) -> DataFrame:
+    """How far one user can move each neighbour's score, and whether it qualifies without them."""
+    return neighbor_influence(read_ratings(spark, data_dir), rule)

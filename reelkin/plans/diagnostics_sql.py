@@ -1,6 +1,6 @@
 """What the jobs on metrics and thresholds return, in DuckDB SQL."""
 
-from reelkin.plans.common_sql import USABLE, pair_scores, top_ten
+from reelkin.plans.common_sql import PEARSON, USABLE, pair_scores, top_ten
 
 _PARTNERS = f"""{USABLE}, {pair_scores("usable")},
 partners AS (
@@ -48,3 +48,50 @@ SELECT movie_id, n_ratings,
         WHERE x.movie_id = m.movie_id) AS n_mutual
 FROM (SELECT movie_id, count(*) AS n_ratings FROM usable GROUP BY movie_id) m
 """
+
+SHORT_ANSWERS_SQL = f"""
+WITH {USABLE}, {pair_scores("usable")},
+partners AS (
+  UNPIVOT scores_both_ways ON cosine, pearson, half_centered, centered INTO NAME metric VALUE score
+),
+requests AS (
+  SELECT DISTINCT * FROM similar_requests
+  WHERE movie_id IS NOT NULL AND score_gt IS NOT NULL AND strength_gt IS NOT NULL
+    AND metric IN ('cosine', 'pearson', 'half_centered', 'centered')
+),
+counted AS (
+  SELECT request_id, top_k, count(neighbor_id) AS n_partners,
+         count(*) FILTER (strength > strength_gt) AS n_strong,
+         count(*) FILTER (strength > strength_gt AND score > score_gt) AS n_passing,
+         list(score ORDER BY score DESC) FILTER (strength > strength_gt) AS best_scores,
+         list(strength ORDER BY strength DESC) FILTER (score > score_gt) AS best_strengths
+  FROM requests LEFT JOIN partners USING (movie_id, metric) GROUP BY request_id, top_k
+)
+SELECT request_id, n_partners, n_strong, n_passing,
+       CASE WHEN n_partners < top_k THEN 'partners' WHEN n_strong < top_k THEN 'strength'
+            ELSE 'score' END AS cause,
+       best_scores[top_k] AS fill_score, best_strengths[top_k] AS fill_strength
+FROM counted WHERE n_passing < top_k
+"""
+
+USER_INFLUENCE_SQL = f"""
+WITH {USABLE}, {top_ten("usable")},
+co_ratings AS (
+  SELECT n.movie_id, n.neighbor_id, x.user_id, x.rating AS a, y.rating AS b
+  FROM neighbors n JOIN usable x ON x.movie_id = n.movie_id
+  JOIN usable y ON y.movie_id = n.neighbor_id AND y.user_id = x.user_id
+),
+raters AS (SELECT DISTINCT movie_id, neighbor_id, user_id AS left_out FROM co_ratings),
+trials AS (
+  SELECT r.movie_id, r.neighbor_id, left_out, {PEARSON} AS trial_score, count(a) AS trial_strength
+  FROM raters r LEFT JOIN co_ratings c
+    ON c.movie_id = r.movie_id AND c.neighbor_id = r.neighbor_id AND user_id != left_out
+  GROUP BY r.movie_id, r.neighbor_id, left_out
+)
+SELECT movie_id, neighbor_id, score, strength, count(*) AS n_users,
+       min(trial_score) AS min_score, max(trial_score) AS max_score,
+       first(left_out ORDER BY trial_score, left_out) AS lifting_user,
+       count(*) FILTER (trial_score <= 0.5 OR trial_strength <= 10) AS n_critical
+FROM neighbors JOIN trials USING (movie_id, neighbor_id)
+GROUP BY movie_id, neighbor_id, score, strength
+"""
