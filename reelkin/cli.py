@@ -13,8 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin import plans, streaming
-from reelkin.operators.neighbors import NeighborRule
+from reelkin.operators.neighbors import COSINE_RULE, NeighborRule
 from reelkin.operators.similarity import METRICS
+from reelkin.plans.confirmation import PARTITIONS, confirm_neighbors
 from reelkin.plans.loading import load_catalog, load_ratings, validate_inputs
 from reelkin.plans.presets import PRESETS, Preset
 from reelkin.plans.similar_movies import publish_neighbors, report_similar_movies
@@ -89,9 +90,17 @@ def _parser() -> argparse.ArgumentParser:
     load = text_command("load", _load)
     load.add_argument("--format", choices=_FORMATS, required=True)
     load.add_argument("--input", required=True, help="path or URI of the lines")
-    validate = text_command("validate", _validate)
+    validate, confirm = text_command("validate", _validate), text_command("confirm", _confirm)
     for name in _FORMATS:
-        validate.add_argument(f"--{name}", metavar="PATH", help=f"lines in the {name} format")
+        path = {"metavar": "PATH", "help": f"lines in the {name} format"}
+        validate.add_argument(f"--{name}", **path)
+        confirm.add_argument(f"--{name}", required=True, **path)
+    _add_rule_options(confirm)
+    confirm.add_argument("--other-score-gt", type=float, help="--score-gt for the colon export")
+    confirm.add_argument("--other-strength-gt", type=int, help="--strength-gt for the colon export")
+    confirm.add_argument(
+        "--partitions", type=_positive, help=f"tasks for users and for pairs; default: {PARTITIONS}"
+    )
 
     run = commands.add_parser("run", help="Run a job on a folder of input tables.")
     jobs = run.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -162,6 +171,13 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     StoredTable(spark, f"{args.output}/line_counts").read().show()
 
 
+def _confirm(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report whether the neighbours in the spaced export hold up in the colon export."""
+    paths = {line_format: vars(args)[name] for name, line_format in _FORMATS.items()}
+    options = _given(args, ["other_score_gt", "other_strength_gt", "partitions", "strict"])
+    confirm_neighbors(spark, paths, args.output, rule=_changed(COSINE_RULE, args), **options)
+
+
 def _run_job(job: Job, spark: SparkSession, args: argparse.Namespace) -> None:
     parameters = inspect.signature(job).parameters
     options = _given(args, list(parameters))

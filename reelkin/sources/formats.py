@@ -123,6 +123,15 @@ def parse_lines(lines: DataFrame, line_format: LineFormat, *, strict: bool = Fal
     return parsed
 
 
+def lines_where(parsed: DataFrame, condition: str) -> DataFrame:
+    """The parsed lines that meet an SQL condition, for lines that are not stored first.
+
+    Spark would push a plain filter below the parsing, and split a line again for each field that
+    the condition depends on. No filter, here or later, gets past a generator of all the columns.
+    """
+    return parsed.select(F.inline(F.when(F.expr(condition), F.array(F.struct(*parsed.columns)))))
+
+
 def require_well_formed(parsed: DataFrame) -> None:
     """Raise ``MalformedInputError``, naming one culprit, if any parsed line is malformed."""
     bad = parsed.where("reason IS NOT NULL").first()
