@@ -4,9 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from pathlib import Path
 from unittest import mock
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from reelkin.operators import incremental
 from reelkin.plans.loading_sql import COLLAPSED_CATALOG_SQL
 from reelkin.sources.tables import read_table
-from reelkin.storage.folders import shared_folder
+from reelkin.storage import folders
 from reelkin.storage.quarantine import quarantined
 from reelkin.streaming import loading, results_sql, similarity, totals
 from reelkin.streaming.batches import Pace
@@ -103,11 +101,12 @@ def test_a_batch_of_one_user_writes_only_its_buckets_and_leaves_no_scratch(spark
     similarity.stream_similarity_table(spark, data_dir, str(output_dir))
 
     write_tables(data_dir, ratings=[(5, 99, 4.0)])
-    scratch = Path(urlparse(shared_folder(spark)).path)
-    before = set(scratch.glob("*/scratch-*"))
-    with mock.patch.object(incremental, "tiled_join", partial(incremental.tiled_join, tile_side=1)):
+    with (
+        mock.patch.object(folders, "shared_folder", return_value=str(tmp_path / "shared")),
+        mock.patch.object(incremental, "tiled_join", partial(incremental.tiled_join, tile_side=1)),
+    ):
         scores = similarity.stream_similarity_table(spark, data_dir, str(output_dir), strength_gt=0)
-    assert set(scratch.glob("*/scratch-*")) == before
+    assert list((tmp_path / "shared" / "reelkin").iterdir()) == []
     assert tuples(scores.where("movie_b = 99")) == [(5, 99, 1.0, 1), (6, 99, 1.0, 1)]
     assert len(list(output_dir.glob("cells/*batch_1/bucket=*"))) == 1
     assert len(list(output_dir.glob("cosine_pairs/*batch_1/bucket=*"))) <= 2
