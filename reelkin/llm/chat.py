@@ -23,25 +23,34 @@ _READ_BACK = pa.struct({"turns": pa.list_(_TURN), "loss_texts": pa.list_(pa.stri
 
 
 def format_conversations(
-    messages: DataFrame, branches: int = 1, loss_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame,
+    branches: int = 1,
+    loss_roles: Sequence[str] = ("assistant",),
+    part_turns: int = 1024,
 ) -> DataFrame:
     """Each path that ``best_branches`` chooses, as one ``text`` with its ``loss_spans``.
 
     The spans are code-point offsets ``start`` and ``stop`` of the texts of ``loss_roles``. Control
     strings are escaped in roles and texts, so no message can pose as another turn. A null role or
-    text is empty, and texts of any length are kept whole. A conversation is one row and must fit
-    in a task; ``best_branches`` has no such limit, and says how other odd rows are treated.
+    text is empty, and texts of any length are kept whole. ``best_branches`` says how other odd rows
+    are treated.
+
+    No task gathers more than ``part_turns`` turns. A longer conversation takes ``n_parts`` rows,
+    whose texts follow each other by ``part``, from 0, and whose spans count from their own start.
     """
     turns = best_branches(messages, branches).select(
         "conv_id",
         "branch",
         "score",
         "turn",
+        F.expr(f"turn div {part_turns} AS part"),
+        F.expr(f"(n_turns - 1) div {part_turns} + 1 AS n_parts"),
         F.concat(F.lit(OPEN), _escaped("role", _ROLE_ESCAPES), F.lit(SEPARATOR)).alias("head"),
         _escaped("text", _TEXT_ESCAPES).alias("body"),
         or_empty("role").isin(list(loss_roles)).alias("has_loss"),
     )
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("turn")
+    part = ["conv_id", "branch", "part", "n_parts"]
+    so_far = Window.partitionBy(part).orderBy("turn")
     stop = F.sum(F.length("head") + F.length("body") + len(CLOSE)).over(so_far) - len(CLOSE)
     written = F.struct(
         "turn",
@@ -50,11 +59,10 @@ def format_conversations(
     )
     return (
         turns.withColumn("stop", stop)
-        .groupBy("conv_id", "branch", "score")
+        .groupBy(*part, "score")
         .agg(F.sort_array(F.collect_list(written)).alias("turns"))
         .select(
-            "conv_id",
-            "branch",
+            *part,
             "score",
             F.array_join("turns.text", "").alias("text"),
             F.array_compact("turns.span").alias("loss_spans"),

@@ -4,20 +4,27 @@ Self-joins double the reach of every message's pointer to an ancestor, so a tree
 takes about ``log2 d`` passes, and no tree is ever gathered in one place.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.llm.frames import store_measured_step, store_step
 from reelkin.operators.frames import lookup
 from reelkin.operators.ranking import top_k
+from reelkin.storage.folders import discard
+
+# A sort key has a bounded size, because Spark samples keys to choose the ends of ranges.
+_TIE_CHARS = 32
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The turns of each tree's best paths: ``conv_id``, ``branch``, ``turn``, ``role``, ``text``.
 
     A message has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``;
-    other columns are ignored. Paths rank by mean score, which is returned as ``score``, then by
-    greater length, then by the smaller id of their leaf. ``branch`` counts from 1, ``turn`` from 0.
+    other columns are ignored. Paths rank by mean ``score``, then by greater ``n_turns``, both of
+    which are returned, then by the smaller id of their leaf. ``branch`` counts from 1, ``turn``
+    from 0.
 
     A message whose parent is null or missing is a root. A null or NaN score is 0, and a null
     ``conv_id`` is a tree like any other. Of messages with one id, the best scored counts, with ties
@@ -38,31 +45,58 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     parents = nodes.where("up IS NOT NULL").selectExpr("up AS node").distinct()
     leaves = paths.where("up IS NULL").join(parents, "node", "anti")
-    leaves = leaves.selectExpr("node.conv_id", "node", "length", "total / length AS score")
-    order = [F.desc("score"), F.desc("length"), "node"]
-    turns = top_k(leaves, ["conv_id"], order, branches, "branch").selectExpr(
-        "conv_id", "branch", "score", "node", "length - 1 AS turn"
+    leaves = leaves.selectExpr(
+        "node.conv_id", "node", "length AS n_turns", "total / length AS score"
     )
+    order = [F.desc("score"), F.desc("n_turns"), "node"]
+    path = ["conv_id", "branch", "score", "n_turns"]
+    turns = top_k(leaves, ["conv_id"], order, branches, "branch")
+    turns = turns.selectExpr(*path, "node", "n_turns - 1 AS turn")
     for level in reversed(range(len(jumps))):
         ancestors = jumps[level].where("up IS NOT NULL").select("node", "up")
         both = f"stack(2, node, turn, up, turn - {2**level}) AS (node, turn)"
-        turns = lookup(turns, ancestors, "node", "left")
-        turns = turns.selectExpr("conv_id", "branch", "score", both).where("turn >= 0")
+        turns = lookup(turns, ancestors, "node", "left").selectExpr(*path, both).where("turn >= 0")
     worded = lookup(store_step(turns), nodes.select("node", "role", "text"), "node")
-    return worded.select("conv_id", "branch", "turn", "role", "text", "score")
+    discard(*jumps, paths)
+    return worded.select("conv_id", "branch", "turn", "role", "text", "score", "n_turns")
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
+def as_reply_chains(turns: DataFrame, range_rows: int = 100_000) -> DataFrame:
     """Plain conversations as messages for ``best_branches``, each a reply to the one before.
 
-    Rows go by ``turn``, then role and text, with nulls last. Repeated rows are separate messages.
+    Rows go by ``turn``, with nulls last. Ties go by role, then by how the text begins, then by a
+    hash of all of it. Repeated rows are separate messages. A conversation of more than
+    ``range_rows`` rows is numbered in ranges of about that many, with the same result.
     """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    position = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = turns.select("conv_id", position.alias("message_id"), "role", "text")
+    order = [F.col("turn"), F.col("role"), F.left("text", F.lit(_TIE_CHARS))]
+    place = F.struct(*(key for each in order for key in (each.isNull(), each)), F.xxhash64("text"))
+    rows = turns.select(F.struct("conv_id").alias("conv"), place.alias("place"), "role", "text")
+    sizes = rows.groupBy("conv").count()
+    huge, n_rows = store_measured_step(sizes.where(F.col("count") > range_rows), "sum(count)")
+
+    dealt = rows.withColumn("before", F.lit(0).cast("long"))
+    if n_rows:
+        ranges = _in_ranges(lookup(rows, huge, "conv", "semi"), ceil(n_rows / range_rows))
+        dealt = lookup(dealt, huge, "conv", "anti").unionByName(ranges)
+    position = F.row_number().over(Window.partitionBy("conv", "before").orderBy("place"))
+    message_id = (F.col("before") + position).alias("message_id")
+    numbered = dealt.select("conv.conv_id", message_id, "role", "text")
     return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
 
 
+def _in_ranges(rows: DataFrame, n_ranges: int) -> DataFrame:
+    """Cut the rows into even ranges; ``before`` counts a conversation's rows in earlier ones."""
+    # Stored, so that a task which runs again tells repeated rows apart in the same way.
+    rows = store_step(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    ranges = rows.repartitionByRange(n_ranges, "conv", "place", "row_no")
+    ranges = store_step(ranges.withColumn("range_no", F.spark_partition_id()).drop("row_no"))
+    discard(rows)
+    so_far = F.sum("count").over(Window.partitionBy("conv").orderBy("range_no"))
+    sizes = ranges.groupBy("conv", "range_no").count()
+    offsets = sizes.select("conv", "range_no", (so_far - F.col("count")).alias("before"))
+    return lookup(ranges, offsets, ["conv", "range_no"]).drop("range_no")
+
+
 def _node(message_id: str) -> Column:
     return F.struct("conv_id", F.col(message_id).alias("message_id"))
 

@@ -23,7 +23,7 @@ def by_walking_every_path(messages, branches: int) -> list[tuple]:
             paths.append((-sum(step[5] for step in path) / len(path), -len(path), leaf, path))
         for branch, (score, _, _, path) in enumerate(sorted(paths)[:branches], 1):
             for turn, step in enumerate(path):
-                result.append((conv_id, branch, turn, *step[3:5], -score))
+                result.append((conv_id, branch, turn, *step[3:5], -score, len(path)))
     return result
 
 
@@ -52,7 +52,7 @@ def test_cycles_repeats_and_nulls(spark):
     ]
     text = "### : </turn>\n### assistant: better</turn>\n"
     formatted = format_conversations(frame(spark, MESSAGES, messages), branches=5)
-    assert bag(formatted) == bag([(1, 1, 1.5, text, [(29, 35)])])
+    assert bag(formatted) == bag([(1, 1, 0, 1, 1.5, text, [(29, 35)])])
 
 
 def test_any_text_is_read_back_and_cannot_forge_a_turn(spark):
@@ -80,5 +80,25 @@ def test_plain_turns_go_by_number_with_nulls_last(spark):
     assert bag(chain) == bag([(1, None, "b"), (2, 1, "b"), (3, 2, "c"), (4, 3, "d")])
 
 
+def test_a_conversation_with_most_rows_is_numbered_in_ranges(spark):
+    huge = [(None, number % 3, "user", f"say {number:03d}") for number in range(200)]
+    huge += [(None, 1, "user", "the same row")] * 100
+    rows = [*huge, (1, 0, "user", "a"), (1, 1, "assistant", "b")]
+    chains = as_reply_chains(frame(spark, TURNS, rows), range_rows=25)
+    expected = [(None, number, row[3]) for number, row in enumerate(sorted(huge), 1)]
+    assert bag(chains["conv_id", "message_id", "text"]) == bag([*expected, (1, 1, "a"), (1, 2, "b")])
+
+
+def test_a_long_conversation_continues_in_further_rows(spark):
+    said = [(["user", "assistant"][number % 2], f"say {number}") for number in range(7)]
+    messages = [(1, number, number - 1, *turn, 0.0) for number, turn in enumerate(said)]
+    formatted = format_conversations(frame(spark, MESSAGES, messages), part_turns=3)
+    parts = sorted(read_back(formatted).collect(), key=lambda row: row.part)
+    assert [(row.part, row.n_parts) for row in parts] == [(0, 3), (1, 3), (2, 3)]
+    whole = "".join(f"### {role}: {text}</turn>\n" for role, text in said)
+    assert "".join(row.text for row in parts) == whole
+    assert [row.read.loss_texts for row in parts] == [["say 1"], ["say 3", "say 5"], []]
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert format_conversations(frame(spark, MESSAGES, [])).collect() == []
