@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.batches import count_up, cut_bytes, flat_bytes, use_small_batches
 from reelkin.llm.bpe import BytePairCodec
+from reelkin.llm.frames import store_step
+from reelkin.operators.frames import lookup
+from reelkin.session import shuffle_partitions
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, tokens binary"
 _PLACED_PIECE = f"{_PIECE}, sequence_id long, offset long"
@@ -64,17 +67,20 @@ def pack_documents(
     position ``start``, held in ``tokens`` as little-endian unsigned 32-bit numbers.
 
     A null or empty text is the end token alone. Every row is packed, also a repeated one or one
-    without an id. Pieces of equal length go by id, position and content, so the result does not
-    depend on partitioning. Other columns are ignored; an empty table gives no rows.
+    without an id, and a flood of repeats is spread over all groups. Pieces of equal length go by
+    id, position and content, so the result does not depend on partitioning. Other columns are
+    ignored; an empty table gives no rows.
     """
     use_small_batches(docs.sparkSession)
-    n_groups = max(1, ceil(docs.count() / docs_per_group))
-    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: _pieces(batches, codec, capacity, end_id), _PIECE
+    rows, n_rows = _with_copy_numbers(docs, docs_per_group)
+    n_groups = F.lit(max(1, ceil(n_rows / docs_per_group)))
+    pieces = rows.mapInArrow(
+        lambda batches: _pieces(batches, codec, capacity, end_id), f"{_PIECE}, copy long"
     )
-    draw = F.xxhash64(F.lit(seed), "doc_id", "start", "tokens")
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "tokens"), n_groups)
     return (
-        pieces.withColumn("group", F.pmod(draw, F.lit(n_groups)))
+        pieces.withColumn("group", (draw + F.col("copy")) % n_groups)
+        .drop("copy")
         .repartition("group")
         .sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "doc_tokens", "tokens")
         .mapInArrow(lambda batches: _first_fit(batches, capacity), _PLACED_PIECE)
@@ -101,6 +107,30 @@ def training_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
+def _with_copy_numbers(docs: DataFrame, many: int) -> tuple[DataFrame, int]:
+    """``doc_id``, ``text`` and ``copy`` of every row, and the number of rows.
+
+    No hash tells repeated rows apart. Where an id has more than ``many`` rows, its repeats are
+    counted before the shuffle and made anew, numbered, in many tasks. Elsewhere ``copy`` is 0.
+    """
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "0L AS copy")
+    keyed = rows.withColumn("key", F.struct("doc_id"))
+    ids = keyed.groupBy("key").count()
+    n_rows, most = ids.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+    if most <= many:
+        return rows, n_rows
+
+    crowded = store_step(ids.where(F.col("count") > many))
+    counted = lookup(keyed, crowded, "key", "semi").groupBy("doc_id", "text").count()
+    numbers = f"explode(sequence(first, least(first + {many}, count) - 1)) AS copy"
+    copies = (
+        counted.selectExpr("*", f"explode(sequence(0, count - 1, {many})) AS first")
+        .repartition(shuffle_partitions(docs), "text", "first")
+        .selectExpr("doc_id", "text", numbers)
+    )
+    return lookup(keyed, crowded, "key", "anti").drop("key").unionByName(copies), n_rows
+
+
 def _pieces(
     batches: Iterator[pa.RecordBatch], codec: BytePairCodec, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
@@ -120,6 +150,7 @@ def _pieces(
                 "length": length,
                 "doc_tokens": doc_tokens[row],
                 "tokens": cut_bytes(tokens, 4 * np.append(0, np.cumsum(length))).cast(pa.binary()),
+                "copy": batch["copy"].take(row),
             }
         )
 

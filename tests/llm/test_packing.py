@@ -1,5 +1,5 @@
 import struct
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
@@ -60,5 +60,16 @@ def test_every_token_is_packed_once_with_little_padding(spark, codec):
     )
 
 
+def test_a_flood_of_one_row_is_spread_over_all_groups(spark, codec):
+    rows = [(None, "the same row")] * 250 + [(None, None), (None, "one")]
+    rows += [(number, "one") for number in range(48)]
+    packed = pack_documents(documents(spark, rows, "copy"), codec, CAPACITY, END, docs_per_group=30)
+    pieces = packed.collect()
+    expected = [(doc_id, len((text or "").split()) + 1) for doc_id, text in rows]
+    assert bag((piece.doc_id, piece.length) for piece in pieces) == bag(expected)
+    groups = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert len(groups) == 10 and max(groups.values()) < 45
+
+
 def test_an_empty_table_has_no_sequences(spark, codec):
     assert pack_documents(documents(spark, []), codec, CAPACITY, END).collect() == []
