@@ -17,6 +17,9 @@ from reelkin.llm.batches import count_up
 
 Merge = tuple[int, int, int]
 
+# With fewer words than this under way, a NumPy step costs more than following their arcs singly.
+_FEW_WORDS = 8
+
 
 class TokenAutomaton:
     """The tables of the automaton. All arcs with one label lead to one state, named after it."""
@@ -48,7 +51,8 @@ class TokenAutomaton:
         """The tokens of the words that ``offsets`` cuts ``symbols`` into, and the words' offsets.
 
         All words advance together, one symbol at a time. From the state at each position, the arcs
-        whose labels spell the next symbols give the state at later positions.
+        whose labels spell the next symbols give the state at later positions. The few longest words
+        go the rest of their way alone.
         """
         lengths = np.diff(offsets)
         starts, tokens = self._labels.matches(symbols, np.repeat(offsets[1:], lengths))
@@ -57,20 +61,41 @@ class TokenAutomaton:
         starts, tokens = starts[order], tokens[order]
 
         state_after = np.empty(len(symbols), np.int32)
-        for depth, (begin, end) in enumerate(pairwise([0, *np.cumsum(np.bincount(depths))])):
+        together = np.partition(np.append(lengths, [1] * _FEW_WORDS), -_FEW_WORDS)[-_FEW_WORDS]
+        steps = [0, *np.cumsum(np.bincount(depths)[:together])]
+        for depth, (begin, end) in enumerate(pairwise(steps)):
             at, labels = starts[begin:end], tokens[begin:end]
             if depth:
                 taken = self.has_arc(state_after[at - 1], labels)
                 at, labels = at[taken], labels[taken]
             state_after[at + self._lengths[labels] - 1] = labels
+        self._follow_singly(starts[steps[-1] :], tokens[steps[-1] :], state_after)
+
+        on_path = self._accepted_paths(state_after, offsets)
+        return state_after[on_path], np.append(0, np.cumsum(on_path))[offsets]
 
-        on_path = np.zeros(len(symbols), bool)
+    def _follow_singly(
+        self, starts: np.ndarray, tokens: np.ndarray, state_after: np.ndarray
+    ) -> None:
+        tables = self._gap_edges, self._columns, self._lengths, state_after
+        gap_edges, columns, lengths, states = map(memoryview, tables)
+        for at, token in zip(memoryview(starts), memoryview(tokens)):
+            if bisect_right(gap_edges, states[at - 1] * self._row_width + columns[token]) % 2 == 0:
+                states[at + lengths[token] - 1] = token
+
+    def _accepted_paths(self, state_after: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Whether a token ends at each position, found by going back from the end of each word."""
+        on_path, lengths = np.zeros(len(state_after), bool), self._lengths[state_after]
         firsts, lasts = offsets[:-1], offsets[1:] - 1
-        while (unfinished := lasts >= firsts).any():
+        while np.count_nonzero(unfinished := lasts >= firsts) >= _FEW_WORDS:
             firsts, lasts = firsts[unfinished], lasts[unfinished]
             on_path[lasts] = True
-            lasts = lasts - self._lengths[state_after[lasts]]
-        return state_after[on_path], np.append(0, np.cumsum(on_path))[offsets]
+            lasts = lasts - lengths[lasts]
+        for first, last in zip(firsts[unfinished], lasts[unfinished]):
+            while last >= first:
+                on_path[last] = True
+                last -= lengths[last]
+        return on_path
 
 
 def _apply_gadgets(

@@ -2,6 +2,7 @@ import itertools
 import json
 import random
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,16 @@ def test_every_latin_character_and_a_full_memory(pair, monkeypatch):
         assert encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_a_huge_word_takes_few_table_steps(pair):
+    codec, library = pair
+    texts = ["".join(prose(1, 20_000).split()), "a" * 50_000, prose(2, 100)]
+    has_arc = TokenAutomaton.has_arc
+    with mock.patch.object(TokenAutomaton, "has_arc", autospec=True, side_effect=has_arc) as steps:
+        ids = codec.encoder()(pa.array(texts)).to_pylist()
+    assert ids == [by_library(library, text)[0] for text in texts]
+    assert steps.call_count < 20
+
+
 def test_a_table_is_encoded_and_decoded(spark, pair):
     codec, library = pair
     rows = [*ODD_ROWS, (1, prose(1, 20_000, 30)), (2, "a" * 3000), (3, "".join(AWKWARD_PIECES))]
