@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.frames import lookup
 from reelkin.session import setting
 from reelkin.storage.folders import materialize_measured
 
@@ -29,6 +30,23 @@ def attach(docs: DataFrame, findings: DataFrame, column: str, how: str) -> tuple
     return docs.join(findings, same_document, how).drop(text_hash, doc_id), name
 
 
+def set_floods_apart(docs: DataFrame, many: int) -> tuple[DataFrame, DataFrame | None, int]:
+    """``doc_id`` and ``text`` of the ordinary rows and of the floods, and the number of all rows.
+
+    A flood is the rows of an id that has more than ``many``. Each of its texts comes once, with a
+    ``count`` taken before the shuffle. Without floods, that is None and no text is shuffled.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    keyed = rows.withColumn("key", F.struct("doc_id"))
+    ids = keyed.groupBy("key").count()
+    n_rows, most = ids.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+    if most <= many:
+        return rows, None, n_rows
+    crowded = store_step(ids.where(F.col("count") > many))
+    floods = lookup(keyed, crowded, "key", "semi").groupBy("doc_id", "text").count()
+    return lookup(keyed, crowded, "key", "anti").drop("key"), floods, n_rows
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}

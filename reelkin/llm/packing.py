@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.batches import count_up, cut_bytes, flat_bytes, use_small_batches
 from reelkin.llm.bpe import BytePairCodec
-from reelkin.llm.frames import store_step
-from reelkin.operators.frames import lookup
+from reelkin.llm.frames import set_floods_apart
 from reelkin.session import shuffle_partitions
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, tokens binary"
@@ -110,25 +109,20 @@ def training_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
 def _with_copy_numbers(docs: DataFrame, many: int) -> tuple[DataFrame, int]:
     """``doc_id``, ``text`` and ``copy`` of every row, and the number of rows.
 
-    No hash tells repeated rows apart. Where an id has more than ``many`` rows, its repeats are
-    counted before the shuffle and made anew, numbered, in many tasks. Elsewhere ``copy`` is 0.
+    No hash tells repeated rows apart, so those of a flood are made anew, numbered, in many tasks.
+    Elsewhere ``copy`` is 0.
     """
-    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "0L AS copy")
-    keyed = rows.withColumn("key", F.struct("doc_id"))
-    ids = keyed.groupBy("key").count()
-    n_rows, most = ids.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
-    if most <= many:
+    rows, floods, n_rows = set_floods_apart(docs, many)
+    rows = rows.selectExpr("*", "0L AS copy")
+    if floods is None:
         return rows, n_rows
-
-    crowded = store_step(ids.where(F.col("count") > many))
-    counted = lookup(keyed, crowded, "key", "semi").groupBy("doc_id", "text").count()
     numbers = f"explode(sequence(first, least(first + {many}, count) - 1)) AS copy"
     copies = (
-        counted.selectExpr("*", f"explode(sequence(0, count - 1, {many})) AS first")
+        floods.selectExpr("*", f"explode(sequence(0, count - 1, {many})) AS first")
         .repartition(shuffle_partitions(docs), "text", "first")
         .selectExpr("doc_id", "text", numbers)
     )
-    return lookup(keyed, crowded, "key", "anti").drop("key").unionByName(copies), n_rows
+    return rows.unionByName(copies), n_rows
 
 
 def _pieces(
