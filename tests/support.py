@@ -57,11 +57,10 @@ def write_tables(folder: Path, **tables) -> str:
 def run_sql(sql: str, data_dir: str, **results) -> pa.Table:
     """Run DuckDB SQL over the input tables in ``data_dir`` and over the named DataFrames."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         for name, result in results.items():
             database.register(name, result.toArrow())
         return database.sql(sql).to_arrow_table()
