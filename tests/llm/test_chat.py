@@ -86,7 +86,8 @@ def test_a_conversation_with_most_rows_is_numbered_in_ranges(spark):
     rows = [*huge, (1, 0, "user", "a"), (1, 1, "assistant", "b")]
     chains = as_reply_chains(frame(spark, TURNS, rows), range_rows=25)
     expected = [(None, number, row[3]) for number, row in enumerate(sorted(huge), 1)]
-    assert bag(chains["conv_id", "message_id", "text"]) == bag([*expected, (1, 1, "a"), (1, 2, "b")])
+    expected += [(1, 1, "a"), (1, 2, "b")]
+    assert bag(chains["conv_id", "message_id", "text"]) == bag(expected)
 
 
 def test_a_long_conversation_continues_in_further_rows(spark):

@@ -1,4 +1,4 @@
-"""The jobs on the sample tables, against plain Python."""
+"""The jobs on the sample tables, against plain Python and SQL."""
 
 import os
 import struct
@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from reelkin.llm import jobs
+from reelkin.llm import jobs, jobs_sql
 from reelkin.llm.bpe import tokenizer_path
-from tests.llm.corpus import bag, connected, repeated_bytes, shingle_simhash
+from tests.llm.corpus import ODD_ROWS, bag, connected, documents, repeated_bytes, shingle_simhash
 from tests.llm.test_bpe import by_library
 from tests.llm.test_quality import counted
 from tests.llm.test_sharding import assert_even_and_gapless
 from tests.llm.test_warc import indexed
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +100,18 @@ def test_archived_pages(spark, data_dir, tmp_path):
         kind = ("response",) if original == page["page_id"] else ("revisit", original)
         expected.append(indexed(page["page_id"], page["html"], *kind))
     assert bag(jobs.archived_pages(spark, data_dir, str(tmp_path))) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    "job, sql, table, columns",
+    [
+        (jobs.document_quality, jobs_sql.DOCUMENT_QUALITY_SQL, "documents", ["doc_id", "text"]),
+        (jobs.archived_pages, jobs_sql.ARCHIVED_PAGES_SQL, "pages", ["page_id", "html"]),
+    ],
+    ids=["quality", "archive"],
+)
+def test_a_job_matches_its_sql(spark, data_dir, tmp_path, job, sql, table, columns):
+    odd = documents(spark, [*ODD_ROWS, (-1, "- and so...\n• on …\r\n" * 3)]).toDF(*columns)
+    sample = jobs.read_corpus_table(spark, data_dir, table)
+    sample.unionByName(odd, allowMissingColumns=True).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert_matches_sql(job(spark, str(tmp_path)), sql, str(tmp_path))
