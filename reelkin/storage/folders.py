@@ -52,10 +52,10 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def finished_subfolders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` into which a Spark write has completed, sorted."""
-    file_system, pattern = _resolve(spark, f"{literal_path(parent)}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
+def finished_subfolders(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
+    """The matching folders in ``parent`` into which a Spark write has completed, by sorted name."""
+    file_system, glob = _resolve(spark, f"{literal_path(parent)}/{pattern}/_SUCCESS")
+    markers = file_system.globStatus(glob) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 

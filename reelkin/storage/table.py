@@ -71,6 +71,7 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
         self._bucket_by = list(bucket_by)
+        self._known_commits: list[_Commit] = []
         self._buckets_in: dict[_Commit, set[str]] = {}
         self._file_format = file_format
         self._compact_after = compact_after
@@ -141,7 +142,15 @@ class StoredTable:
         return [commit.path for commit in self._commits() if commit not in in_force]
 
     def _commits(self) -> list[_Commit]:
-        names = map(_FOLDER_NAME.fullmatch, finished_subfolders(self.spark, self.path))
+        """The finished writes. Their numbers have no gaps, so known ones are not opened again."""
+        commits = self._known_commits
+        while newer := self._finished(f"{commits[-1].number + 1:09d}-*" if commits else "*"):
+            commits = commits + newer
+        self._known_commits = commits
+        return commits
+
+    def _finished(self, pattern: str) -> list[_Commit]:
+        names = map(_FOLDER_NAME.fullmatch, finished_subfolders(self.spark, self.path, pattern))
         return [
             _Commit(int(name[1]), name[2], int(name[3] or 0), name[4], f"{self.path}/{name[0]}")
             for name in names

@@ -34,6 +34,17 @@ def test_a_label_is_appended_once(spark, tmp_path):
     assert table.read().count() == 2
 
 
+def test_an_open_table_looks_only_for_newer_writes(spark, tmp_path):
+    table, other = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    table.append(spark.range(1), "a")
+    assert table.labels() == ["a"]
+    for label in ("b", "c"):
+        other.append(spark.range(1), label)
+    with mock.patch.object(table, "_finished", wraps=table._finished) as listing:
+        assert table.labels() == ["a", "b", "c"]
+    assert [call.args[0] for call in listing.mock_calls] == [f"{n:09d}-*" for n in (2, 3, 4)]
+
+
 def test_a_stage_is_rebuilt_only_when_its_label_changes(spark, tmp_path):
     table, build = StoredTable(spark, str(tmp_path)), mock.Mock(return_value=spark.range(1))
     for label in ("a", "a", "b", "a"):
