@@ -22,9 +22,14 @@ _QUESTION = ["movie_id", "metric", "strength_gt", "depth"]
 _MOST_NAMED_MOVIES = 256
 
 
-def serving_copy(scores: DataFrame) -> DataFrame:
-    """Pairs in both directions and in order, so that Parquet statistics lead to a movie's rows."""
-    return both_directions(scores).orderBy("movie_id", "neighbor_id")
+def serving_copy(scores: DataFrame, across_files: bool = True) -> DataFrame:
+    """Pairs in both directions and in order, so that Parquet statistics lead to a movie's rows.
+
+    One order ``across_files`` takes a shuffle of all the rows. Without it each file is in order on
+    its own, and a lookup reads about a page of each.
+    """
+    rows, order = both_directions(scores), ["movie_id", "neighbor_id"]
+    return rows.orderBy(order) if across_files else rows.sortWithinPartitions(order)
 
 
 def partners_of_movies(scores: DataFrame, movies: DataFrame) -> DataFrame:

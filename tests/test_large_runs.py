@@ -48,6 +48,22 @@ def test_blocks_and_hits_get_the_same_vectors(ratings):
     assert vectors(hit_cells=10) == pytest.approx(vectors(hit_cells=1000))
 
 
+@pytest.mark.parametrize(
+    "sums", [SHARED_USERS, sums_for(METRICS, 3) | sums_for(METRICS, 3, "rating > 1", "old_")]
+)
+def test_stripes_give_the_sums_of_the_plain_join(ratings, sums):
+    striped = pair_sums(ratings, sums, 0, Pairing(heavy_rows=30, stripes=True, hit_rows=40))
+    assert "hashpartitioning(owner" in plan_of(striped)
+    assert_same_rows(striped, pair_sums(ratings, sums))
+
+
+def test_a_serving_copy_needs_no_shuffle(spark):
+    pairs = spark.range(100).selectExpr("id % 7 AS movie_a", "id + 7 AS movie_b")
+    copy = serving.serving_copy(pairs, across_files=False)
+    assert "Exchange" not in plan_of(copy)
+    assert_same_rows(copy, serving.serving_copy(pairs))
+
+
 def test_a_finished_write_leaves_no_shuffle_files(spark, tmp_path):
     blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     folders = [Path(folder.toString()) for folder in blocks.localDirs()]
