@@ -64,6 +64,17 @@ def test_a_serving_copy_needs_no_shuffle(spark):
     assert_same_rows(copy, serving.serving_copy(pairs))
 
 
+def test_votes_counted_by_user_are_those_of_each_set_of_lists(spark, ratings):
+    lists = spark.range(200).selectExpr(
+        "id div 100 AS variant", "id % 35 AS movie_id", "id % 41 AS neighbor_id", "id / 8 AS score"
+    )
+    seen = links(ratings)
+    with mock.patch.multiple(recommend, _HEAVY_USER_ROWS=30, _MOST_BROADCAST_ENTRIES=30):
+        together = recommend.recommend(seen, lists, seen, 3, per=["variant"])
+    alone = recommend.recommend(seen, lists.where("variant = 1"), seen, 3)
+    assert_same_rows(together.where("variant = 1").drop("variant"), alone)
+
+
 def test_a_finished_write_leaves_no_shuffle_files(spark, tmp_path):
     blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     folders = [Path(folder.toString()) for folder in blocks.localDirs()]
