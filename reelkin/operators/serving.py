@@ -7,12 +7,12 @@ A request has a ``request_id``, a ``movie_id``, a ``metric``, the thresholds ``s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.frames import lookup, matching_rows
+from reelkin.operators.frames import broadcast_if_few, lookup
 from reelkin.operators.neighbors import best_first, both_directions
 from reelkin.operators.ranking import LARGEST_EARLY_LIMIT, top_k
 from reelkin.operators.similarity import METRICS
 from reelkin.operators.tiles import tiled_join
-from reelkin.storage.folders import materialize
+from reelkin.storage.folders import materialize, materialize_measured
 
 # Requests that agree in these columns share one ranked list. The score threshold is not among
 # them, because it only cuts that list short.
@@ -32,13 +32,16 @@ def serving_copy(scores: DataFrame, across_files: bool = True) -> DataFrame:
     return rows.orderBy(order) if across_files else rows.sortWithinPartitions(order)
 
 
-def partners_of_movies(scores: DataFrame, movies: DataFrame) -> DataFrame:
-    """The rows of a serving copy for the values of ``movie_id`` in ``movies``."""
-    movies = movies.select("movie_id").distinct()
-    ids = [row.movie_id for row in movies.take(_MOST_NAMED_MOVIES + 1)]
-    if len(ids) > _MOST_NAMED_MOVIES:
-        return matching_rows(scores, movies)
-    return scores.where(_is_one_of(ids))
+def partners_of_movies(scores: DataFrame, movies: DataFrame, *details: Column) -> DataFrame:
+    """The rows of a serving copy for the values of ``movie_id`` in ``movies``.
+
+    ``details`` are aggregates of each movie's rows in ``movies``, to add as columns.
+    """
+    asked = movies.groupBy("movie_id").agg(F.count("*").alias("n_rows"), *details)
+    asked, n_asked = materialize_measured(asked.drop("n_rows"))
+    if n_asked <= _MOST_NAMED_MOVIES:
+        scores = scores.where(_is_one_of([row.movie_id for row in asked.collect()]))
+    return lookup(scores, broadcast_if_few(asked, n_asked), "movie_id")
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -95,7 +98,9 @@ def _is_one_of(ids: list[int]) -> Column:
 def _ranked_lists(questions: DataFrame, scores: DataFrame, longest: int) -> DataFrame:
     """A hit has many partners and many questions, so the two meet in tiles."""
     weakest = questions.agg(F.min("strength_gt")).first()[0] or 0
-    wanted = partners_of_movies(scores.where(F.col("strength") > weakest), questions)
+    own_weakest = F.min("strength_gt").alias("weakest")
+    wanted = partners_of_movies(scores.where(F.col("strength") > weakest), questions, own_weakest)
+    wanted = wanted.where("strength > weakest").drop("weakest")
     met = tiled_join(
         questions.withColumn("spread", F.xxhash64(*_QUESTION)),
         materialize(wanted).withColumn("spread", F.col("neighbor_id")),

@@ -75,6 +75,14 @@ def test_votes_counted_by_user_are_those_of_each_set_of_lists(spark, ratings):
     assert_same_rows(together.where("variant = 1").drop("variant"), alone)
 
 
+def test_partners_are_picked_without_shuffling_the_scores(spark):
+    scores = spark.range(5000).selectExpr("id % 1000 AS movie_id", "id AS neighbor_id")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        partners = serving.partners_of_movies(scores, spark.range(300).toDF("movie_id"))
+        assert "hashpartitioning" not in plan_of(partners)
+        assert partners.count() == 1500
+
+
 def test_a_finished_write_leaves_no_shuffle_files(spark, tmp_path):
     blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     folders = [Path(folder.toString()) for folder in blocks.localDirs()]
