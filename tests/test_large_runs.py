@@ -94,3 +94,14 @@ def test_a_finished_write_leaves_no_shuffle_files(spark, tmp_path):
     store(materialize(spark.range(100).repartition(2)).repartition(3), str(tmp_path))
     # The files go in the background, so a few more jobs may pass first.
     assert any(spark.range(1).collect() and shuffle_files() <= before for _ in range(50))
+
+
+def test_a_large_update_equals_a_small_one(spark, ratings, tmp_path):
+    def changed(most_picked: int):
+        table = incremental.SimilarityStore(spark, f"{tmp_path}/{most_picked}", "centered")
+        table.cover(ratings.where("rating > 1"), "first")
+        with mock.patch.object(incremental, "_MOST_PICKED_PAIRS", most_picked):
+            table.cover(ratings.where("rating < 4"), "second")
+        return table.changed_by("second")
+
+    assert_same_rows(changed(most_picked=0), changed(most_picked=10_000))
