@@ -25,7 +25,7 @@ from reelkin.operators.similarity import pair_scores
 from reelkin.plans.evaluation import HOLDOUT_FROM
 from reelkin.session import concurrently
 from reelkin.sources.tables import read_ratings, read_table
-from reelkin.storage.folders import materialize, output_folder
+from reelkin.storage.folders import discard, materialize, output_folder
 from reelkin.storage.table import for_lookups, store
 
 
@@ -140,13 +140,18 @@ def _measure(
 ) -> dict[Settings, dict]:
     """Each trial's quality over the test users of all splits."""
     variants = range(len(trials))
-    users = [ranking_quality(own, fold.wanted, variants, k) for fold, own in zip(folds, offers)]
+    # One split at a time, so that the shuffle files of only one are on disk.
+    users = [
+        materialize(ranking_quality(own, fold.wanted, variants, k).select("variant", "hit", "ndcg"))
+        for fold, own in zip(folds, offers)
+    ]
     measures = F.struct(
         F.count("*").alias("n_tested"), F.avg("hit").alias("hit_rate"), F.avg("ndcg").alias("ndcg")
     )
     results = {settings: {"n_tested": 0, "hit_rate": 0.0, "ndcg": 0.0} for settings in trials}
     for variant, result in union_all(users).groupBy("variant").agg(measures).take(len(trials)):
         results[trials[variant]] = result.asDict()
+    discard(*users)
     return results
 
 

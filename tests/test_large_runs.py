@@ -105,3 +105,12 @@ def test_a_large_update_equals_a_small_one(spark, ratings, tmp_path):
         return table.changed_by("second")
 
     assert_same_rows(changed(most_picked=0), changed(most_picked=10_000))
+
+
+def test_splits_are_measured_one_at_a_time(spark):
+    offers = frame(spark, "variant int, user_id bigint, movie_id bigint, rank int", [(0, 1, 2, 1)])
+    folds = [mock.Mock(wanted=offers.select("user_id", "movie_id"))] * 2
+    with mock.patch.object(tuning, "materialize", wraps=materialize) as writes:
+        results = tuning._measure(folds, [offers] * 2, ["only"], 10)
+    assert results == {"only": {"n_tested": 2, "hit_rate": 1.0, "ndcg": 1.0}}
+    assert writes.call_count == 2
