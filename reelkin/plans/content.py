@@ -11,6 +11,7 @@ from reelkin.operators.frames import lookup
 from reelkin.operators.pairs import attach_to_both
 from reelkin.operators.ratings import RATING_KEY, movie_counts, user_means
 from reelkin.operators.similarity import similarities
+from reelkin.operators.tiles import spread_lookup
 from reelkin.plans.presets import DEFAULT_TARGET
 from reelkin.sources.tables import read_ratings, read_table
 
@@ -66,7 +67,7 @@ def user_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's liking for each genre tag, relative to their own mean rating."""
     ratings = read_ratings(spark, data_dir)
     tags = movie_tags(read_table(spark, data_dir, "movies")).where("tag != ''")
-    tagged = ratings.select(*RATING_KEY, "rating").join(tags, "movie_id")
+    tagged = spread_lookup(ratings.select(*RATING_KEY, "rating"), "movie_id", "user_id")(tags)
     per_tag = tagged.groupBy("user_id", "tag").agg(
         F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
     )

@@ -107,6 +107,17 @@ def test_a_large_update_equals_a_small_one(spark, ratings, tmp_path):
     assert_same_rows(changed(most_picked=0), changed(most_picked=10_000))
 
 
+def test_the_rows_of_a_hit_are_looked_up_in_many_tasks(spark):
+    rows = spark.range(200_000).selectExpr("id AS user_id", "if(id < 9, id, 9) AS movie_id")
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        joined = tiles.spread_lookup(rows, "movie_id", "user_id")(spark.range(10).toDF("movie_id"))
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 100_000
+
+
 def test_splits_are_measured_one_at_a_time(spark):
     offers = frame(spark, "variant int, user_id bigint, movie_id bigint, rank int", [(0, 1, 2, 1)])
     folds = [mock.Mock(wanted=offers.select("user_id", "movie_id"))] * 2
