@@ -1,5 +1,6 @@
 """Densely linked groups of movies, by a parallel Louvain method (Blondel et al. 2008)."""
 
+from contextlib import nullcontext
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from reelkin.operators.frames import lookup
 from reelkin.operators.neighbors import both_directions
 from reelkin.operators.pairs import PAIR_KEY
+from reelkin.session import setting
 from reelkin.storage.folders import materialize, materialize_measured
 
 # A rise in modularity below this is float error.
 _NOISE = 1e-13
+# Every sweep joins several tables of all nodes. Beyond this many, none passes through the driver.
+_MOST_BROADCAST_NODES = 10_000
 
 
 def find_communities(pairs: DataFrame) -> tuple[DataFrame, float]:
@@ -26,9 +30,11 @@ def find_communities(pairs: DataFrame) -> tuple[DataFrame, float]:
     movies = _singletons(edges).selectExpr("node AS movie_id", "community", "degree")
     modularity = 0.0
     while total_weight:
-        nodes = materialize(_singletons(edges))
-        start = _modularity(edges, nodes, total_weight)
-        members, modularity = _settle(edges, nodes, total_weight, start)
+        nodes, n_nodes = materialize_measured(_singletons(edges))
+        shuffling = setting(edges.sparkSession, "spark.sql.autoBroadcastJoinThreshold", -1)
+        with shuffling if n_nodes > _MOST_BROADCAST_NODES else nullcontext():
+            start = _modularity(edges, nodes, total_weight)
+            members, modularity = _settle(edges, nodes, total_weight, start)
         if modularity == start:
             break
         edges = materialize(_merge_nodes(edges, members))

@@ -118,6 +118,20 @@ def test_the_rows_of_a_hit_are_looked_up_in_many_tasks(spark):
     assert sum(sizes) == 200_000 and max(sizes) < 100_000
 
 
+def test_the_nodes_of_a_large_graph_are_not_broadcast(spark):
+    plans, write = [], communities.materialize_measured
+
+    def recording(rows, *measure):
+        plans.append(plan_of(rows))
+        return write(rows, *measure)
+
+    pairs = frame(spark, "movie_a bigint, movie_b bigint", [(1, 2), (3, 4)])
+    with mock.patch.multiple(communities, _MOST_BROADCAST_NODES=0, materialize_measured=recording):
+        found, _ = communities.find_communities(pairs)
+    assert tuples(found) == [(1, 1, 1), (2, 1, 1), (3, 3, 1), (4, 3, 1)]
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_splits_are_measured_one_at_a_time(spark):
     offers = frame(spark, "variant int, user_id bigint, movie_id bigint, rank int", [(0, 1, 2, 1)])
     folds = [mock.Mock(wanted=offers.select("user_id", "movie_id"))] * 2
