@@ -1,18 +1,22 @@
 """Why a request for similar movies gets fewer than it asks for, and what would fill its list."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.frames import lookup
+from reelkin.operators.frames import lookup, union_all
 from reelkin.operators.ranking import top_k
 from reelkin.operators.serving import partners_of_movies
-from reelkin.operators.similarity import by_metric
+from reelkin.operators.similarity import METRICS, by_metric
 from reelkin.operators.tiles import tiled_join
 from reelkin.storage.folders import discard, materialize, materialize_measured
 
 _LIST = ["movie_id", "metric"]
 # Requests that agree in these columns have the same explanation.
 _QUESTION = [*_LIST, "score_gt", "strength_gt", "top_k"]
+# Lists up to this length are ranked apart, so that one long request does not widen their shuffle.
+_SHORT_LIST = 10
 
 
 def explain_shortfalls(valid: DataFrame, scores: DataFrame) -> DataFrame:
@@ -63,10 +67,17 @@ def _contenders(questions: DataFrame, scores: DataFrame, longest: int) -> DataFr
     asked of that movie and metric. A hit has far fewer strengths than partners, so this is what
     keeps its many questions cheap. The first of each strength has the ``tally`` of them all.
     """
-    partners = materialize(partners_of_movies(scores, questions))
-    depths = questions.groupBy(_LIST).agg(F.max("top_k").alias("depth"))
-    asked = lookup(by_metric(partners), depths, _LIST)
-    best = top_k(asked, [*_LIST, "strength"], [F.desc("score")], longest).where("rank <= depth")
+    depths = [F.expr(f"max(if(metric = '{name}', top_k, 0)) AS {name}_depth") for name in METRICS]
+    partners = materialize(partners_of_movies(scores, questions, *depths))
+    choices = " ".join(f"WHEN '{name}' THEN {name}_depth" for name in METRICS)
+    asked = by_metric(partners).selectExpr(
+        *_LIST, "neighbor_id", "score", "strength", f"CASE metric {choices} END AS depth"
+    )
+    limits, ranked_by = sorted({0, min(_SHORT_LIST, longest), longest}), [*_LIST, "strength"]
+    best = union_all(
+        top_k(asked.where(asked.depth.between(low + 1, high)), ranked_by, [F.desc("score")], high)
+        for low, high in pairwise(limits)
+    ).where("rank <= depth")
     level = ["movie_id", "strength"]
     tallied = lookup(best, partners.groupBy(level).count(), level).selectExpr(
         *_LIST, "neighbor_id", "score", "strength", "if(rank = 1, count, 0) AS tally"

@@ -139,3 +139,14 @@ def test_splits_are_measured_one_at_a_time(spark):
         results = tuning._measure(folds, [offers] * 2, ["only"], 10)
     assert results == {"only": {"n_tested": 2, "hit_rate": 1.0, "ndcg": 1.0}}
     assert writes.call_count == 2
+
+
+def test_a_long_request_does_not_lengthen_the_short_lists(spark):
+    metrics = [f"id / 100 AS {name}" for name in METRICS]
+    scores = spark.range(60).selectExpr("id % 2 movie_id", "id neighbor_id", "1 strength", *metrics)
+    asked = [(0, "cosine", 3), (1, "pearson", 25)]
+    questions = frame(spark, "movie_id bigint, metric string, top_k int", asked)
+    with mock.patch.object(shortfalls, "top_k", wraps=shortfalls.top_k) as rankings:
+        contenders = shortfalls._contenders(questions, scores, 25)
+    assert [call.args[3] for call in rankings.call_args_list] == [10, 25]
+    assert tuples(contenders.groupBy("movie_id", "metric").count()) == asked
