@@ -7,7 +7,7 @@ combined before its shuffle, and adaptive execution splits the join partition of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.frames import literal_rows, lookup
+from reelkin.operators.frames import broadcast_if_few, literal_rows, lookup
 from reelkin.operators.iteration import repeat
 from reelkin.operators.ratings import RATING_KEY
 from reelkin.storage.folders import discard, materialize, materialize_measured
@@ -61,21 +61,36 @@ def fit_biases(ratings: DataFrame, iterations: int, shrinkage: float) -> tuple[D
 
 
 def dense_core(links: DataFrame, min_degree: int) -> DataFrame:
-    """The largest set of links in which every user and every movie has at least ``min_degree``."""
-
-    def peel(links: DataFrame) -> DataFrame:
-        for kind in ("user", "movie"):
-            dense = _degrees(links, kind).where(F.col("degree") >= min_degree)
-            links = lookup(links, dense, f"{kind}_id", "semi")
-        return links.select(RATING_KEY)
-
-    links, n_links = materialize_measured(_by_user(links))
-    while True:
-        peeled, n_left = materialize_measured(peel(links))
-        discard(links)
-        if n_left == n_links:
-            return peeled
-        links, n_links = peeled, n_left
+    """The largest set of links in which every user and every movie has at least ``min_degree``.
+
+    A pass drops the weak nodes and takes their links off their neighbours' degrees. Only the
+    degrees are written again, never the links.
+    """
+
+    def of_nodes(rows: DataFrame, nodes: DataFrame, n_nodes: int, kind: str) -> DataFrame:
+        ids = nodes.where(F.col("kind") == kind).selectExpr(f"id AS {kind}_id")
+        return lookup(rows, broadcast_if_few(ids, n_nodes), f"{kind}_id", "semi")
+
+    all_links = materialize(_by_user(links.select(RATING_KEY).dropna()))
+    active = _degrees(all_links, "user").where(F.col("degree") >= min_degree)
+    links = materialize(lookup(all_links, active, "user_id", "semi"))
+    is_weak = f"degree < {min_degree}"
+    counts = f"array(count_if({is_weak}), count(*))"
+    nodes, (n_weak, n_nodes) = materialize_measured(node_degrees(links), counts)
+    while n_weak:
+        changes = nodes.where(f"NOT {is_weak}").withColumn("stays", F.lit(True))
+        for kind, other in (("user", "movie"), ("movie", "user")):
+            lost = of_nodes(links, nodes.where(is_weak), n_weak, kind)
+            changes = changes.union(lost.selectExpr(f"'{other}'", f"{other}_id", "-1L", "false"))
+        totals = changes.groupBy("kind", "id").agg(
+            F.sum("degree").alias("degree"), F.max("stays").alias("stays")
+        )
+        previous = nodes
+        nodes, (n_weak, n_nodes) = materialize_measured(totals.where("stays").drop("stays"), counts)
+        discard(previous)
+    core = materialize(of_nodes(of_nodes(links, nodes, n_nodes, "user"), nodes, n_nodes, "movie"))
+    discard(all_links, links, nodes)
+    return core
 
 
 def node_degrees(links: DataFrame) -> DataFrame:

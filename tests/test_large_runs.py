@@ -132,6 +132,16 @@ def test_the_nodes_of_a_large_graph_are_not_broadcast(spark):
     assert not any("Broadcast" in plan for plan in plans)
 
 
+def test_peeling_a_chain_does_not_write_the_links_in_every_pass(spark):
+    square = [(0, 0), (0, 1), (1, 0), (1, 1)]
+    chain = [(2, 1), (2, 2), (3, 2), (3, 3)]
+    rows = frame(spark, "user_id bigint, movie_id bigint", square + chain)
+    write = bipartite.materialize_measured
+    with mock.patch.object(bipartite, "materialize_measured", wraps=write) as passes:
+        assert tuples(bipartite.dense_core(rows, 2)) == square
+    assert not any("movie_id" in call.args[0].columns for call in passes.call_args_list)
+
+
 def test_splits_are_measured_one_at_a_time(spark):
     offers = frame(spark, "variant int, user_id bigint, movie_id bigint, rank int", [(0, 1, 2, 1)])
     folds = [mock.Mock(wanted=offers.select("user_id", "movie_id"))] * 2
