@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.operators.frames import lookup, matching_rows, union_all
+from reelkin.operators.frames import broadcast_if_few, lookup, matching_rows, union_all
 from reelkin.operators.ranking import LARGEST_EARLY_LIMIT, top_k
 from reelkin.operators.ratings import RATING_KEY, movie_counts
 from reelkin.operators.tiles import partitioned_join, partitions_for, tiled_join
@@ -425,6 +425,7 @@ def _add_deferred(
 ) -> DataFrame:
     """Complete the sums of the pairs that their deferred users could lift over the threshold."""
     slack = deferred.groupBy("movie_id").agg(F.max("slack").alias("slack"))
+    slack = broadcast_if_few(*materialize_measured(slack))
     in_reach = attach_to_both(partial, slack, "slack").where(
         f"strength + greatest(slack_a, slack_b, 0) > {strength_gt}"
     )

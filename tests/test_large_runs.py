@@ -160,3 +160,10 @@ def test_a_long_request_does_not_lengthen_the_short_lists(spark):
         contenders = shortfalls._contenders(questions, scores, 25)
     assert [call.args[3] for call in rankings.call_args_list] == [10, 25]
     assert tuples(contenders.groupBy("movie_id", "metric").count()) == asked
+
+
+def test_pairs_are_not_shuffled_to_meet_the_slack(spark, ratings):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        with mock.patch("reelkin.operators.pairs.materialize", wraps=materialize) as writes:
+            pair_sums(ratings, SHARED_USERS, 10, Pairing(heavy_rows=30))
+        assert "hashpartitioning(lookup_movie_a" not in plan_of(writes.call_args.args[0])
