@@ -142,6 +142,15 @@ def test_peeling_a_chain_does_not_write_the_links_in_every_pass(spark):
     assert not any("movie_id" in call.args[0].columns for call in passes.call_args_list)
 
 
+def test_only_the_free_places_of_the_chart_become_rows(spark):
+    page = spark.range(500).selectExpr("id AS movie_id", "int(id + 1) AS place")
+    seen = spark.range(400).selectExpr("1L AS user_id", "id AS movie_id")
+    schema = "user_id bigint, movie_id bigint, rank int, source string"
+    filled = recommend._extend(frame(spark, schema, [(1, 400, 1, "neighbors")]), page, 500, seen, 2)
+    assert rows_made_by(filled, "Generate") == 2
+    assert tuples(filled) == [(1, 400, 1, "neighbors"), (1, 401, 2, "chart")]
+
+
 def test_splits_are_measured_one_at_a_time(spark):
     offers = frame(spark, "variant int, user_id bigint, movie_id bigint, rank int", [(0, 1, 2, 1)])
     folds = [mock.Mock(wanted=offers.select("user_id", "movie_id"))] * 2
