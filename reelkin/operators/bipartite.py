@@ -1,7 +1,7 @@
 """Algorithms on the graph that links users to the movies they rated.
 
 Each pass is a join to a table with one row per user or movie, followed by a sum. The sum is
-combined before its shuffle, and adaptive execution splits the join partition of a hit.
+combined before its shuffle, and the links of a hit are dealt over many tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.operators.frames import broadcast_if_few, literal_rows, lookup
 from reelkin.operators.iteration import repeat
 from reelkin.operators.ratings import RATING_KEY
+from reelkin.operators.tiles import spread_lookup
 from reelkin.storage.folders import discard, materialize, materialize_measured
 
 
@@ -43,6 +44,7 @@ def fit_biases(ratings: DataFrame, iterations: int, shrinkage: float) -> tuple[D
     """
     cells = ratings.groupBy(RATING_KEY).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     cells, mean = materialize_measured(_by_user(cells), "coalesce(sum(total) / sum(n), 0D)")
+    with_biases = spread_lookup(cells, "movie_id", "user_id")
     left_over = F.col("total") - F.col("n") * (F.col("bias") + mean)
     fitted = (
         F.sum("n").alias("n_ratings"),
@@ -50,7 +52,7 @@ def fit_biases(ratings: DataFrame, iterations: int, shrinkage: float) -> tuple[D
     )
 
     def fit_users(movies: DataFrame) -> DataFrame:
-        return lookup(cells, movies, "movie_id").groupBy("user_id").agg(*fitted)
+        return with_biases(movies).groupBy("user_id").agg(*fitted)
 
     def refit_movies(movies: DataFrame) -> DataFrame:
         return lookup(cells, fit_users(movies), "user_id").groupBy("movie_id").agg(*fitted)

@@ -176,3 +176,10 @@ def test_pairs_are_not_shuffled_to_meet_the_slack(spark, ratings):
         with mock.patch("reelkin.operators.pairs.materialize", wraps=materialize) as writes:
             pair_sums(ratings, SHARED_USERS, 10, Pairing(heavy_rows=30))
         assert "hashpartitioning(lookup_movie_a" not in plan_of(writes.call_args.args[0])
+
+
+def test_dealing_out_a_hit_leaves_the_biases_alone(ratings):
+    with mock.patch.object(tiles, "_ROWS_PER_SHARE", 10):
+        dealt, _ = bipartite.fit_biases(ratings, 1, 5.0)
+    assert "n_shares" in plan_of(dealt)
+    assert_same_rows(dealt, bipartite.fit_biases(ratings, 1, 5.0)[0])
