@@ -16,11 +16,12 @@ from reelkin.storage.folders import discard, materialize, materialize_measured
 
 def restarting_walk(links: DataFrame, origin: int, iterations: int, damping: float) -> DataFrame:
     """Each movie's ``probability`` on a walk from movie to user to movie that restarts at one."""
-    links = materialize(links)
-    for kind in ("movie", "user"):
-        degrees = _degrees(links, kind).withColumnRenamed("degree", f"{kind}_degree")
-        links = lookup(links, degrees, f"{kind}_id")
+    links = unweighted = materialize(links)
+    for kind, other in (("movie", "user"), ("user", "movie")):
+        degrees = _degrees(unweighted, kind).withColumnRenamed("degree", f"{kind}_degree")
+        links = spread_lookup(links, f"{kind}_id", f"{other}_id")(degrees)
     links = materialize(_by_user(links))
+    with_movies = spread_lookup(links, "movie_id", "user_id")
     to_user = F.expr("sum(probability / movie_degree) AS probability")
     to_movie = F.expr(
         f"{damping}D * sum(probability / user_degree) "
@@ -28,7 +29,7 @@ def restarting_walk(links: DataFrame, origin: int, iterations: int, damping: flo
     )
 
     def walk(movies: DataFrame) -> DataFrame:
-        users = lookup(links, movies, "movie_id").groupBy("user_id").agg(to_user)
+        users = with_movies(movies).groupBy("user_id").agg(to_user)
         return lookup(links, users, "user_id").groupBy("movie_id").agg(to_movie)
 
     certain = [{"movie_id": origin, "probability": 1.0}]

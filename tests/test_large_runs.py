@@ -183,3 +183,9 @@ def test_dealing_out_a_hit_leaves_the_biases_alone(ratings):
         dealt, _ = bipartite.fit_biases(ratings, 1, 5.0)
     assert "n_shares" in plan_of(dealt)
     assert_same_rows(dealt, bipartite.fit_biases(ratings, 1, 5.0)[0])
+
+
+def test_dealing_out_a_hit_leaves_the_walk_alone(ratings):
+    with mock.patch.object(tiles, "_ROWS_PER_SHARE", 10):
+        dealt = bipartite.restarting_walk(links(ratings), 0, 2, 0.85)
+    assert_same_rows(dealt, bipartite.restarting_walk(links(ratings), 0, 2, 0.85))
