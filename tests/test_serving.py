@@ -1,8 +1,11 @@
 """Lookups read little of the stored scores, and every user's list is filled."""
 
+import pyarrow.parquet as pq
+
 from reelkin.operators.pairs import PAIR_KEY
 from reelkin.operators.recommend import fill_from_chart
 from reelkin.operators.serving import partners_of_movies, serving_copy
+from reelkin.session import setting
 from reelkin.storage.table import store
 from tests.support import frame, rows_made_by, tuples
 
@@ -29,3 +32,14 @@ def test_the_chart_is_followed_as_far_as_a_user_needs(spark):
         (user, rank, movie) for user in expected for rank, movie in enumerate(expected[user], 1)
     ]
     assert tuples(filled.where("source = 'neighbors'")) == [(2, 1000, 1, "neighbors")]
+
+
+def test_stored_scores_are_packed_tightly_unless_the_session_names_a_codec(spark, tmp_path):
+    def codec(name: str) -> str:
+        store(serving_copy(frame(spark, LINKS, [(1, 2)]).toDF(*PAIR_KEY)), str(tmp_path / name))
+        files = map(pq.read_metadata, (tmp_path / name).glob("*/*.parquet"))
+        return next(file for file in files if file.num_rows).row_group(0).column(0).compression
+
+    with setting(spark, "spark.sql.parquet.compression.codec", "snappy"):
+        assert codec("named") == "SNAPPY"
+    assert codec("unnamed") == "ZSTD"
