@@ -7,7 +7,7 @@ A request has a ``request_id``, a ``movie_id``, a ``metric``, the thresholds ``s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.frames import broadcast_if_few, lookup
+from reelkin.operators.frames import broadcast_if_few, is_one_of, lookup
 from reelkin.operators.neighbors import best_first, both_directions
 from reelkin.operators.ranking import LARGEST_EARLY_LIMIT, top_k
 from reelkin.operators.similarity import METRICS
@@ -40,7 +40,7 @@ def partners_of_movies(scores: DataFrame, movies: DataFrame, *details: Column) -
     asked = movies.groupBy("movie_id").agg(F.count("*").alias("n_rows"), *details)
     asked, n_asked = materialize_measured(asked.drop("n_rows"))
     if n_asked <= _MOST_NAMED_MOVIES:
-        scores = scores.where(_is_one_of([row.movie_id for row in asked.collect()]))
+        scores = scores.where(is_one_of("movie_id", [row.movie_id for row in asked.collect()]))
     return lookup(scores, broadcast_if_few(asked, n_asked), "movie_id")
 
 
@@ -88,13 +88,6 @@ def answer_lists(checked: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def _is_one_of(ids: list[int]) -> Column:
-    """A tree of short lists, because Parquet prunes a long one only by its least and greatest."""
-    if len(ids) <= 8:
-        return F.col("movie_id").isin(ids)
-    return _is_one_of(ids[::2]) | _is_one_of(ids[1::2])
-
-
 def _ranked_lists(questions: DataFrame, scores: DataFrame, longest: int) -> DataFrame:
     """A hit has many partners and many questions, so the two meet in tiles."""
     weakest = questions.agg(F.min("strength_gt")).first()[0] or 0
