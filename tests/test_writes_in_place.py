@@ -1,6 +1,7 @@
 """Large writes to a table with buckets take no shuffle, and read like any other."""
 
 from pathlib import Path
+from unittest import mock
 
 from reelkin.operators import incremental
 from reelkin.operators.similarity import similarities
@@ -32,3 +33,14 @@ def test_a_first_load_is_not_shuffled_into_buckets(spark, tmp_path):
     table.add(ratings, "first")
     assert not any(shuffled_into_buckets(tmp_path / name) for name in ("cosine_pairs", "cells"))
     assert_same_rows(table.similarities(), similarities(ratings, "cosine"))
+
+
+def test_a_large_update_is_not_shuffled_into_buckets(spark, tmp_path):
+    ratings = ratings_frame(spark, RATINGS)
+    table = incremental.SimilarityStore(spark, str(tmp_path), "cosine")
+    table.cover(ratings, "first")
+    rest = ratings.where("movie_id > 0 AND rating < 5")
+    with mock.patch.object(incremental, "_MOST_PICKED_PAIRS", 0):
+        table.cover(rest, "second")
+    assert not shuffled_into_buckets(tmp_path / "cosine_pairs")
+    assert_same_rows(table.similarities(), similarities(rest, "cosine"))
