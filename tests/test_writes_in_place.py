@@ -44,3 +44,12 @@ def test_a_large_update_is_not_shuffled_into_buckets(spark, tmp_path):
         table.cover(rest, "second")
     assert not shuffled_into_buckets(tmp_path / "cosine_pairs")
     assert_same_rows(table.similarities(), similarities(rest, "cosine"))
+
+
+def test_the_cells_of_a_bulk_update_are_not_shuffled_into_buckets(spark, tmp_path):
+    ratings = ratings_frame(spark, RATINGS)
+    table = incremental.SimilarityStore(spark, str(tmp_path), "cosine", bulk=True)
+    for n_movies in (2, 4, 5):
+        table.cover(ratings.where(f"movie_id < {n_movies}"), f"first_{n_movies}")
+    assert not shuffled_into_buckets(tmp_path / "cells")
+    assert_same_rows(table.similarities(), similarities(ratings, "cosine"))
