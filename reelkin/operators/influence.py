@@ -6,15 +6,33 @@ the ratings. The work is one row per listed pair and user who rated both of its
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import clean_difference
-from reelkin.operators.frames import lookup
+from reelkin.operators.frames import broadcast_if_few, lookup
 from reelkin.operators.neighbors import NeighborRule, top_neighbors, with_pair_key
-from reelkin.operators.pairs import PAIR_KEY, PairSums, co_raters_of, pair_sums, whole_cells
+from reelkin.operators.pairs import (
+    PAIR_KEY,
+    PairSums,
+    all_cells,
+    attach_to_both,
+    collapse,
+    pair_sums,
+    slim_cell,
+    with_implied,
+)
+from reelkin.operators.ratings import movie_counts
 from reelkin.operators.similarity import pivot_for, score, sums_for
-from reelkin.storage.folders import discard, materialize
+from reelkin.operators.tiles import partitions_for
+from reelkin.session import joining_in_place, shuffle_partitions
+from reelkin.storage.folders import discard, materialize, materialize_measured
+
+# The audience of a hit is cut by user into slices of about this many rows.
+_ROWS_PER_SLICE = 20_000
+_SLICE = ["movie_id", "slice"]
+# A cell in a hash table takes the memory of this many rows of an ordinary join.
+_ROWS_PER_CELL = 6
 
 
 def neighbor_influence(ratings: DataFrame, rule: NeighborRule) -> DataFrame:
@@ -44,18 +62,43 @@ def neighbor_influence(ratings: DataFrame, rule: NeighborRule) -> DataFrame:
 
 
 def _user_shares(ratings: DataFrame, totals: DataFrame, sums: PairSums) -> DataFrame:
-    """For each pair and user who rated both movies, their ``own`` part of the pair's ``sums``."""
-    movies = totals.select(F.explode(F.array(*PAIR_KEY)).alias("movie_id"))
-    cells = materialize(whole_cells(ratings, sums, movies))
-    terms = [F.expr(sql).alias(name) for name, sql in sums.terms.items()]
-    shares = co_raters_of(totals, cells).select(
-        F.col("a.movie_id").alias("movie_a"),
-        F.col("b.movie_id").alias("movie_b"),
-        "user_id",
-        F.struct(*terms).alias("own"),
+    """For each pair and user who rated both movies, their ``own`` part of the pair's ``sums``.
+
+    The cells are dealt out by movie once. Those of a pair's rarer movie then visit the task of the
+    other one and bring the sums along, which cost little because a pair's rows stay side by side.
+    """
+    spark = ratings.sparkSession
+    counts, n_rows = materialize_measured(movie_counts(ratings), "nvl(sum(n_ratings), 0)")
+    hits = F.broadcast(counts.where(F.col("n_ratings") > _ROWS_PER_SLICE))
+    partitions = max(partitions_for(spark, _ROWS_PER_CELL * n_rows), shuffle_partitions(ratings))
+    n_slices = F.expr(f"nvl(ceil(n_ratings / {_ROWS_PER_SLICE}), 1)")
+    slice_of_user = F.pmod(F.xxhash64("user_id"), n_slices)
+
+    def dealt(rows: DataFrame, place: Column) -> DataFrame:
+        sliced = rows.join(hits, "movie_id", "left").select(*rows.columns, place.alias("slice"))
+        return sliced.repartition(partitions, *_SLICE)
+
+    if sums.relative:
+        cells = dealt(all_cells(ratings, sums), slice_of_user)
+    else:
+        cells = collapse(dealt(ratings, slice_of_user), sums, ["slice"])
+    cell = F.struct(*sums.cell, *sums.relative)
+    guests = cells.select(*_SLICE, "user_id", slim_cell(sums).alias("sent"))
+    hosts = cells.select(*_SLICE, "user_id", cell.alias("host"))
+    pairs = attach_to_both(totals, counts, "n_ratings").selectExpr(
+        *PAIR_KEY, "sums", "if(n_ratings_a <= n_ratings_b, movie_a, movie_b) AS movie_id"
     )
-    shares = materialize(lookup(shares, totals, PAIR_KEY))
-    discard(cells)
+    pairs = dealt(pairs, F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    other_movie = F.expr("if(movie_id = movie_a, movie_b, movie_a) AS movie_id")
+    audiences = pairs.join(guests.hint("merge"), _SLICE)
+    visits = audiences.select(*PAIR_KEY, other_movie, "sums", "user_id", "sent.*")
+    met = dealt(visits, slice_of_user).join(hosts.hint("shuffle_hash"), [*_SLICE, "user_id"])
+    met = with_implied(met, sums).withColumn("guest", cell)
+    sides = {side: F.expr(f"if(movie_id = movie_{side}, host, guest)") for side in "ab"}
+    own = F.struct(*(F.expr(sql).alias(name) for name, sql in sums.terms.items())).alias("own")
+    with joining_in_place(spark):
+        shares = materialize(met.withColumns(sides).select(*PAIR_KEY, "user_id", own, "sums"))
+    discard(counts)
     return shares
 
 
@@ -71,6 +114,7 @@ def _without_each_user(shares: DataFrame, names: Sequence[str]) -> DataFrame:
     subtracted = shares.where(~dominates).selectExpr(*PAIR_KEY, "user_id", *rests)
 
     dominant = shares.where(dominates).selectExpr(*PAIR_KEY, "user_id AS left_out")
+    dominant = broadcast_if_few(*materialize_measured(dominant))
     others = [F.expr(f"sum(if(user_id = left_out, 0, own.{name}))") for name in names]
     added = lookup(shares, dominant, PAIR_KEY).groupBy(*PAIR_KEY, "left_out").agg(*others)
     return subtracted.union(added)

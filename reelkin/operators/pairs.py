@@ -21,7 +21,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.operators.frames import broadcast_if_few, lookup, matching_rows, union_all
@@ -166,11 +166,32 @@ def collapse(ratings: DataFrame, sums: PairSums, apart: Sequence[str] = ()) -> D
     return ratings.groupBy(*RATING_KEY, *apart).agg(*aggregates)
 
 
+def all_cells(ratings: DataFrame, sums: PairSums) -> DataFrame:
+    """Every cell, with what depends on all of its user's rows."""
+    cells = collapse(ratings, sums)
+    return _against_user_means(cells, sums) if sums.relative else cells
+
+
 def whole_cells(ratings: DataFrame, sums: PairSums, movies: DataFrame) -> DataFrame:
     """The cells of the given ``movies``, with what depends on all of their users' rows."""
     if not sums.relative:
         return collapse(matching_rows(ratings, movies), sums)
-    return matching_rows(_against_user_means(collapse(ratings, sums), sums), movies)
+    return matching_rows(all_cells(ratings, sums), movies)
+
+
+def slim_cell(sums: PairSums) -> Column:
+    """A cell as a struct for a shuffle, without the implied columns if they are as usual."""
+    stated = [name for name in (*sums.cell, *sums.relative) if name not in sums.implied]
+    return F.struct(*stated, _unusual(sums).alias("unusual"))
+
+
+def with_implied(cells: DataFrame, sums: PairSums) -> DataFrame:
+    """Restore the implied columns beside the fields of a slim cell."""
+    implied = {
+        name: F.expr(f"if(unusual IS NULL, {sql}, unusual.{name})")
+        for name, sql in sums.implied.items()
+    }
+    return cells.withColumns(implied)
 
 
 def sum_by_pair(co_rated: DataFrame, terms: Mapping[str, str]) -> DataFrame:
@@ -309,13 +330,16 @@ def _stripe_fields(sums: PairSums) -> list[str]:
     return ["movie_id", *(name for name in sums.cell if name not in sums.implied), "unusual"]
 
 
+def _unusual(sums: PairSums) -> Column:
+    is_usual = " AND ".join(f"{name} <=> ({sql})" for name, sql in sums.implied.items())
+    return F.expr(f"if({is_usual}, NULL, struct({', '.join(sums.implied)}))")
+
+
 def _stripes(light: DataFrame, hits: DataFrame, sums: PairSums) -> DataFrame:
     """An array ``all_<field>`` for each field, of one cell and then those whose pairs it owns."""
     fields = _stripe_fields(sums)
-    is_usual = " AND ".join(f"{name} <=> ({sql})" for name, sql in sums.implied.items())
-    unusual = F.expr(f"if({is_usual}, NULL, struct({', '.join(sums.implied)}))")
     cells = light.where("movie_id IS NOT NULL").join(hits, "movie_id", "left")
-    by_user = cells.withColumn("unusual", unusual).groupBy("user_id", *sums.means)
+    by_user = cells.withColumn("unusual", _unusual(sums)).groupBy("user_id", *sums.means)
     histories = by_user.agg(
         F.sort_array(F.collect_list(F.struct("is_hit", *fields))).alias("cells"),
         F.expr("int(count(*) - greatest(count(is_hit), 1)) AS n_owners"),
@@ -339,11 +363,7 @@ def _unrolled(stripes: DataFrame, sums: PairSums) -> DataFrame:
     for side, places in (("a", "0, place"), ("b", "place, 0")):
         at = f"if(all_movie_id[0] < partner, {places})"
         sent = {name: F.expr(f"all_{name}[{at}]") for name in _stripe_fields(sums)}
-        implied = {
-            name: F.expr(f"if(unusual IS NULL, {sql}, unusual.{name})")
-            for name, sql in sums.implied.items()
-        }
-        rows = _with_relative(rows.withColumns(sent).withColumns(implied), sums)
+        rows = _with_relative(with_implied(rows.withColumns(sent), sums), sums)
         cell = {f"{side}_{name}": F.col(name) for name in ("movie_id", *sums.cell, *sums.relative)}
         rows = rows.withColumns(cell | {f"movie_{side}": F.col("movie_id")})
     return rows
